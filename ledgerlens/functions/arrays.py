@@ -1,15 +1,20 @@
 """Expressions on array columns."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, element_type: str = "double") -> Column:
-    """A constant array, handed to the JVM in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested constant, handed to the JVM in one call rather than several per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def doubles(values: Sequence[float]) -> Column:
+    """A constant array of finite doubles."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
 def last_items(items: Column, length: int) -> Column:
@@ -28,6 +33,11 @@ def squared_distance(left: Column, right: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
+def per_element(aggregate: str, column: str, width: int) -> Column:
+    """A SQL aggregate such as ``avg`` of a vector column, element by element."""
+    return F.expr(f"array({', '.join(f'{aggregate}({column}[{i}])' for i in range(width))})")
+
+
 def spread_vector(column: str, width: int, prefix: str, start: int = 0) -> list[Column]:
     """One column per element of a vector, named by ``prefix`` and a number from ``start``."""
     return [F.expr(f"{column}[{i}] AS {prefix}{start + i}") for i in range(width)]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import constant
+
 # The spellings of a missing field in the CSV exports.
 MISSING_VALUES = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -78,4 +80,4 @@ def _unquote(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """``field``, or null if it is one of the spellings of a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+    return F.when(~F.array_contains(constant(MISSING_VALUES, "array<string>"), field), field)

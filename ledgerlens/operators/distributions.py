@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.binning import Axis, hexagon
-from ledgerlens.functions.numbers import clip, exact_money, exact_share
+from ledgerlens.functions.numbers import MONEY, clip, exact_share
 from ledgerlens.operators.ordering import running_totals
 from ledgerlens.operators.quantiles import CLIP_SHARE, collect_spreads, grouped_quantiles
 from ledgerlens.scratch import as_lookup, materialize
@@ -150,7 +150,7 @@ def cumulative_spend(customers: DataFrame, by: str, rank_name: str) -> DataFrame
     Adds the rank, ``customer_share`` and ``spend_share``. Ties go by customer id.
     """
     order = [F.desc(by), F.asc("customerid")]
-    ranked = running_totals(customers, order, amount=exact_money(F.col("spend_sum")))
+    ranked = running_totals(customers, order, amount=F.col("spend_sum").cast(MONEY))
     spent, all_spent = F.col("running_sum").cast("double"), F.col("group_sum").cast("double")
     return ranked.select(
         "customerid",
@@ -171,7 +171,7 @@ def pareto_point(customers: DataFrame, share: float = 0.2) -> DataFrame:
     ranked = running_totals(
         customers.select("customerid", "spend_sum"),
         [F.desc("spend_sum"), F.asc("customerid")],
-        amount=exact_money(F.col("spend_sum")),
+        amount=F.col("spend_sum").cast(MONEY),
     )
     top_spend = F.col("running_sum").cast("double")
     n_top = F.floor(exact_share(F.col("group_size"), share)) + 1

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import array_literal
-from ledgerlens.functions.numbers import days_between, exact_money
+from ledgerlens.functions.arrays import constant, doubles
+from ledgerlens.functions.numbers import days_between, sum_money
 from ledgerlens.operators.ordering import percentile_ranks
 from ledgerlens.scratch import Materialized, as_lookup, materialize
 
@@ -41,7 +41,7 @@ def invoice_sums(lines: DataFrame, *finer: Column | str) -> DataFrame:
     return lines.groupBy(F.col("customer_id").alias("customerid"), "invoice_no", *finer).agg(
         F.count("*").alias("n_lines"),
         F.count("stock_code").alias("n_items"),
-        F.sum(exact_money(F.col("line_total"))).alias("exact_spend"),
+        sum_money(F.col("line_total")).alias("exact_spend"),
         F.sum("quantity").alias("item_qty_sum"),
         F.max("invoice_ts").alias("last_date"),
     )
@@ -154,11 +154,11 @@ def approximate_rfm_scores(lines: DataFrame, favor_recent: bool = False) -> Data
         "m_rank": F.col("spend_sum"),
     }
     measures = customer_measures(lines).drop("item_qty_sum", "basket_size_mean")
-    shares = F.split(F.lit(",".join(str((i + 0.5) / _GRID_POINTS) for i in range(_GRID_POINTS))), ",")
-    sketches = [F.percentile_approx(value, shares.cast("array<double>")) for value in ranked.values()]
+    shares = doubles([(i + 0.5) / _GRID_POINTS for i in range(_GRID_POINTS)])
+    sketches = [F.percentile_approx(value, shares) for value in ranked.values()]
     n_customers, *grids = measures.agg(F.count("*"), *sketches).first()
     ranks = {
-        name: _grid_rank(value, array_literal(grid or []), max(n_customers, 1))
+        name: _grid_rank(value, doubles(grid or [0.0]), max(n_customers, 1))
         for (name, value), grid in zip(ranked.items(), grids)
     }
     return measures.withColumns(ranks).withColumn("rfm_score", rfm_score(favor_recent))
@@ -166,7 +166,7 @@ def approximate_rfm_scores(lines: DataFrame, favor_recent: bool = False) -> Data
 
 def _grid_rank(value: Column, grid: Column, n_values: int) -> Column:
     """The percentile rank of ``value``, by two binary searches in the sorted ``grid``."""
-    strides = array_literal([2**bit for bit in reversed(range(_GRID_BITS))], "int")
+    strides = constant([2**bit for bit in reversed(range(_GRID_BITS))], "array<int>")
 
     def count_while(passes) -> Column:
         def advance(seen: Column, stride: Column) -> Column:

@@ -123,5 +123,5 @@ def _value_ranks(salted: DataFrame, name: str, column: str, by: Sequence[str]) -
         *by,
         column,
         F.explode("salts").alias("_salt"),
-        (average_rank / F.col("group_size")).alias(name),
+        (average_rank / F.col("group_sum")).alias(name),
     )

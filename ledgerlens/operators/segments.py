@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import exact_money
+from ledgerlens.functions.numbers import sum_money
 from ledgerlens.operators.distributions import box_stats
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.operators.ordering import running_totals
@@ -60,7 +60,7 @@ def segment_lift(customers: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _lift(members: DataFrame) -> DataFrame:
     # Whole ten-thousandths are exact as doubles, so segments with equal means really tie.
-    units = (F.sum(exact_money(F.col("spend_sum"))) * 10_000).cast("double")
+    units = (sum_money(F.col("spend_sum")) * 10_000).cast("double")
     segments = members.groupBy(*SEGMENT).agg(
         F.count("*").alias("n_customers"), units.alias("units")
     )

@@ -33,6 +33,7 @@ class TrainingSettings:
     """Mini-batch Adam with early stopping.
 
     ``max_shards`` limits how many tasks train side by side; by default, one per core.
+    ``max_local_epochs`` lets a task run several epochs in one go while they are very short.
     """
 
     epochs: int
@@ -41,6 +42,7 @@ class TrainingSettings:
     learning_rate: float = 1e-3
     train_share: float = 0.8
     max_shards: int | None = None
+    max_local_epochs: int = 1
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class AutoencoderSettings:
     bottleneck: int = 8
     l2: float = 1e-4
     dropout: float = 0.1
-    training: TrainingSettings = TrainingSettings(epochs=200, patience=10)
+    training: TrainingSettings = TrainingSettings(epochs=200, patience=10, max_local_epochs=10)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.arrays import last_items
-from ledgerlens.functions.numbers import exact_money
+from ledgerlens.functions.numbers import sum_money
 from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.sequences import latest_purchases, purchases
 from ledgerlens.sources.outputs import OutputFolder
@@ -28,7 +28,6 @@ def maintain_customer_totals(feed: Feed, outputs: OutputFolder) -> StreamingQuer
 
     An exact invoice count has to remember every invoice, so use the RocksDB state store.
     """
-    table = totals_table(outputs)
     lines = clean_lines(feed.table(outputs.spark, "invoice_lines"))
     new_invoices = (
         lines.select("customer_id", "invoice_no", F.expr(_SALT).alias("salt"))
@@ -42,12 +41,12 @@ def maintain_customer_totals(feed: Feed, outputs: OutputFolder) -> StreamingQuer
         .groupBy(F.col("customer_id").alias("customerid"))
         .agg(
             F.count("invoice_no").alias("tx_count"),
-            F.sum(exact_money(F.col("line_total"))).cast("double").alias("spend_sum"),
+            sum_money(F.col("line_total")).cast("double").alias("spend_sum"),
             F.sum("quantity").alias("item_qty_sum"),
             F.max("invoice_ts").alias("last_date"),
         )
     )
-    return feed.start(totals, "update", table.folder, lambda changed, batch: table.add(batch, changed))
+    return feed.start_aggregation(totals, totals_table(outputs))
 
 
 def recent_purchases_table(outputs: OutputFolder) -> VersionedTable:

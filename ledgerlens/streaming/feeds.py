@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.tables import SCHEMAS
+from ledgerlens.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -52,3 +53,21 @@ class Feed:
             .foreachBatch(on_batch)
             .start()
         )
+
+    def start_aggregation(
+        self,
+        aggregates: DataFrame,
+        table: VersionedTable,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Keep ``finish(aggregates)`` in ``table``: by upserts if it has a key, else as a whole."""
+        mode, write = ("update", table.add) if table.key else ("complete", table.replace)
+
+        def store(rows: DataFrame, batch: int) -> None:
+            if table.latest_version() == batch:
+                # The result is there, but Spark only saves the state of a batch that was computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                write(batch, finish(rows))
+
+        return self.start(aggregates, mode, table.folder, store)

@@ -4,6 +4,8 @@ There is no watermark: a late line corrects its day however late it is. The stat
 per day or SKU, so it does not grow with the number of lines.
 """
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.cleaning import clean_lines
@@ -19,11 +21,8 @@ def daily_counts_table(outputs: OutputFolder) -> VersionedTable:
 
 def maintain_daily_counts(feed: Feed, outputs: OutputFolder) -> StreamingQuery:
     """Keep the lines per calendar day, without gaps."""
-    table = daily_counts_table(outputs)
     days = lines_per_day(clean_lines(feed.table(outputs.spark, "invoice_lines")))
-    return feed.start(
-        days, "complete", table.folder, lambda counts, batch: table.replace(batch, fill_calendar(counts))
-    )
+    return feed.start_aggregation(days, daily_counts_table(outputs), fill_calendar)
 
 
 def top_skus_table(outputs: OutputFolder) -> VersionedTable:
@@ -32,8 +31,5 @@ def top_skus_table(outputs: OutputFolder) -> VersionedTable:
 
 def maintain_top_skus(feed: Feed, outputs: OutputFolder, n: int = TOP_SKUS) -> StreamingQuery:
     """Keep the most frequent SKUs. All are counted, so one that enters the list late is exact."""
-    table = top_skus_table(outputs)
     skus = sku_counts(clean_lines(feed.table(outputs.spark, "invoice_lines")))
-    return feed.start(
-        skus, "complete", table.folder, lambda counts, batch: table.replace(batch, rank_skus(counts, n))
-    )
+    return feed.start_aggregation(skus, top_skus_table(outputs), partial(rank_skus, n=n))
