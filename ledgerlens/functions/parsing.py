@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import constant
+from ledgerlens.functions.text import WHITE_SPACE
 
 # The spellings of a missing field in the CSV exports.
 MISSING_VALUES = (
@@ -18,66 +18,57 @@ def _whole_value(pattern: str) -> str:
 
 _ISO_DATE = _whole_value(r"((?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)")
 _US_DATE = _whole_value(r"(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)")
-_NUMBER = _whole_value(r"([+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?)")
-_PLAIN_INTEGER = r"\A(\d{1,18})(?:\.0*+)?\z"
-_MAX_ID_DIGITS = 19
+_NUMBER = _whole_value(r"([+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)?)")
+_PLAIN_INTEGER = r"\A\d{1,18}+(?:\.0*+)?\z"
+_COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*+))'
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+def _matched(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def parse_timestamp(text: Column) -> Column:
     """The wall-clock time written as ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` or ``M/d/yyyy H:mm``."""
     month_first = F.when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2 $4"))
-    iso = F.when(text.contains("/"), month_first).otherwise(F.regexp_extract(text, _ISO_DATE, 1))
+    iso = F.when(text.contains("/"), month_first).otherwise(_matched(text, _ISO_DATE))
     return iso.try_cast("timestamp_ntz")
 
 
 def parse_number(text: Column) -> Column:
     """The finite double written in plain or exponent notation."""
-    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    number = _matched(text, _NUMBER).cast("double")
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_customer_id(text: Column) -> Column:
     """The written number rounded half to even, if that fits a bigint. No digit is lost."""
-    plain = F.regexp_extract(text, _PLAIN_INTEGER, 1).try_cast("bigint")
-    return F.coalesce(plain, F.when(text.rlike(_NUMBER), _nearest_integer(text)))
-
+    plain = F.substring_index(text, ".", 1).cast("bigint")
+    rounded = _nearest_integer(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(text.rlike(_PLAIN_INTEGER), plain).when(text.rlike(_NUMBER), rounded)
 
-def _nearest_integer(text: Column) -> Column:
-    """Exact rounding of a number of any length, which neither double nor decimal could hold.
 
-    The decimal point is moved within the digits themselves. Past the first decimal, all that
-    matters is whether anything other than zeros follows.
-    """
-    fraction = F.regexp_extract(text, _NUMBER, 3)
-    digits = F.ltrim(F.concat(F.regexp_extract(text, _NUMBER, 2), fraction), F.lit("0"))
-    exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 4).try_cast("double"), F.lit(0.0))
-    magnitude = F.length(digits) - F.length(fraction) + exponent
-    kept = magnitude.try_cast("int") + 1
-    anything_follows = F.substr(digits, kept + 1).rlike("[1-9]").cast("int").cast("string")
-    sign = F.regexp_extract(text, r"\A[^\d.-]*(-?)", 1)
-    shortened = F.concat(sign, F.rpad(digits, kept, "0"), anything_follows, F.lit("e-2"))
-    return F.when((digits == "") | (magnitude < 0), 0).when(
-        magnitude <= _MAX_ID_DIGITS,
-        F.bround(shortened.try_cast("decimal(22,2)")).try_cast("bigint"),
-    )
+def _nearest_integer(number: Column) -> Column:
+    # A cast to decimal looks at every digit, but rounds halves away from zero. The number was
+    # such a half if its digits are those of the result less a half.
+    away = number.try_cast("decimal(20,0)")
+    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+    was_half = digits == (F.abs(away) * 10 - 5).cast("string")
+    nearest = (away - F.when(was_half, away % 2).otherwise(0)).try_cast("bigint")
+    # Extreme exponents on a value near zero are more than the cast can take.
+    return F.when(F.abs(number.cast("double")) < 0.1, 0).otherwise(nearest)
 
 
 def csv_fields(record: Column) -> Column:
     """The unquoted fields of one CSV record, however many it has.
 
     ``from_csv`` wants the number of fields in advance, and here it differs from file to file.
+    In a record with quotes, the commas that separate fields first become line feeds.
     """
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    separated = F.regexp_replace(F.concat(F.lit(","), record), _COMMA_AND_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(record.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(record, ","))
 
 
 def null_if_missing(field: Column) -> Column:
     """``field``, or null if it is one of the spellings of a missing value."""
-    return F.when(~F.array_contains(constant(MISSING_VALUES, "array<string>"), field), field)
+    return F.when(~field.isin(*MISSING_VALUES), field)

@@ -23,6 +23,14 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, where equal rows give equal results in whichever batch they come.
+
+    BLAS rounds differently for a single row, so such a row is sent twice.
+    """
+    return rows @ matrix if len(rows) > 1 else (np.repeat(rows, 2, axis=0) @ matrix)[..., :1, :]
+
+
 def chunks(n_rows: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 

@@ -72,11 +72,11 @@ def type_lines(text_lines: DataFrame, numeric_ids: bool = True) -> DataFrame:
         parsers["customer_id"] = parse_customer_id
     if "line_total" in text_lines.columns:
         parsers["line_total"] = parse_number
-    parsed = F.struct(*[parse(F.col(name)).alias(name) for name, parse in parsers.items()])
+    parsed = text_lines.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
     untouched = [name for name in text_lines.columns if name not in parsers]
     # Filters cannot be pushed below ``inline``. Below a plain projection, each of the cleaning
     # rules would parse its value all over again.
-    typed = text_lines.select(*untouched, F.inline(F.array(parsed)))
+    typed = parsed.select(*untouched, F.inline(F.array(F.struct(*parsers))))
     return typed.select(*text_lines.columns).withColumnRenamed("invoice_date", "invoice_ts")
 
 

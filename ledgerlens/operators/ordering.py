@@ -21,18 +21,22 @@ def running_totals(
     order: Sequence[Column | str],
     by: Sequence[str] = (),
     amount: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` from 1 in its group, and the ``group_size``.
 
     With an ``amount``, also add its sum up to and including the row, ``running_sum``, and over
     the group, ``group_sum``. ``order`` must leave no ties, and ``by`` must hold no nulls.
+    A caller who knows ``n_rows`` saves the checkpoint that would count them.
     """
-    stored = materialize(rows.withColumn("_amount", F.lit(0) if amount is None else amount))
-    n_slices = task_count(rows.sparkSession, stored.n_rows)
+    frame = rows.withColumn("_amount", F.lit(0) if amount is None else amount)
+    if n_rows is None:
+        frame, n_rows, _ = materialize(frame)
+    n_slices = task_count(rows.sparkSession, n_rows)
     if n_slices == 1:
-        totalled = _total_one_slice(stored.frame, order, by)
+        totalled = _total_one_slice(frame, order, by)
     else:
-        totalled = _total_slices(stored.frame, order, by, n_slices)
+        totalled = _total_slices(frame, order, by, n_slices)
     sums = [] if amount is None else ["running_sum", "group_sum"]
     return totalled.select(*rows.columns, "position", "group_size", *sums)
 

@@ -40,7 +40,8 @@ def purchases(lines: DataFrame) -> DataFrame:
 def _heavy_buyers(lines: DataFrame) -> Materialized:
     """The customers with more lines than one task should sort."""
     sizes = lines.groupBy(F.col("customer_id").alias("customerid")).count()
-    return materialize(sizes.where(F.col("count") > rows_per_task(lines.sparkSession)))
+    heavy = sizes.where(F.col("count") > rows_per_task(lines.sparkSession))
+    return materialize(heavy, n_lines=F.sum("count"))
 
 
 def _positioned(bought: DataFrame, heavy: Materialized) -> list[DataFrame]:
@@ -50,7 +51,7 @@ def _positioned(bought: DataFrame, heavy: Materialized) -> list[DataFrame]:
         return [bought.withColumn("pos", pos)]
     ordinary = bought.join(as_lookup(heavy), "customerid", "left_anti")
     long = bought.join(as_lookup(heavy), "customerid", "left_semi")
-    sliced = running_totals(long, _ORDER, by=["customerid"])
+    sliced = running_totals(long, _ORDER, by=["customerid"], n_rows=heavy.stats["n_lines"])
     return [ordinary.withColumn("pos", pos), sliced.withColumnRenamed("position", "pos")]
 
 
