@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Summary = TypeVar("Summary")
 
 _FAN_IN = 32
-_SUMMARIES = "part bigint, summary binary"
+_SUMMARIES = StructType().add("part", "long").add("summary", "binary")
 
 
 def reduce_partitions(

@@ -6,12 +6,13 @@ by itself, and then shifted by the totals of the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.scratch import Materialized, as_lookup, materialize
-from ledgerlens.session import task_count
+from ledgerlens.session import concurrently, task_count
 
 _MAX_SALTS = 1024
 
@@ -31,17 +32,30 @@ def running_totals(
     """
     frame = rows.withColumn("_amount", F.lit(0) if amount is None else amount)
     if n_rows is None:
-        frame, n_rows, _ = materialize(frame)
-    n_slices = task_count(rows.sparkSession, n_rows)
+        stored = materialize(frame)
+        frame, n_slices = stored.frame, _slices_needed(stored, by)
+    else:
+        n_slices = task_count(rows.sparkSession, n_rows)
     if n_slices == 1:
-        totalled = _total_one_slice(frame, order, by)
+        totalled = _total_groups(frame, order, by)
     else:
         totalled = _total_slices(frame, order, by, n_slices)
     sums = [] if amount is None else ["running_sum", "group_sum"]
     return totalled.select(*rows.columns, "position", "group_size", *sums)
 
 
-def _total_one_slice(rows: DataFrame, order: Sequence, by: Sequence[str]) -> DataFrame:
+def _slices_needed(table: Materialized, by: Sequence[str]) -> int:
+    """Into how many slices to cut ``table``: one, if each of its groups fits a task."""
+    spark = table.frame.sparkSession
+    n_slices = task_count(spark, table.n_rows)
+    if n_slices > 1 and by:
+        (largest,) = table.frame.groupBy(*by).count().agg(F.max("count")).first()
+        if task_count(spark, largest) == 1:
+            return 1
+    return n_slices
+
+
+def _total_groups(rows: DataFrame, order: Sequence, by: Sequence[str]) -> DataFrame:
     ordered = Window.partitionBy(*by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,17 +110,16 @@ def percentile_ranks(
     Ranks start at 1 and equal values share their average rank, so 10, 20, 20, 40 give 0.25,
     0.625, 0.625, 1. ``key`` tells the rows of a group apart. No ranked value may be null.
     """
-    ranked = table.frame
-    n_tasks = task_count(ranked.sparkSession, table.n_rows)
-    if n_tasks == 1:
+    ranked, n_slices = table.frame, _slices_needed(table, by)
+    if n_slices == 1:
         return ranked.withColumns({name: _window_rank(col, by) for name, col in ranks.items()})
 
     # A value that very many rows share is counted before the shuffle, and its rank comes back
     # through a salted join.
-    salted = ranked.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(min(n_tasks, _MAX_SALTS))))
-    ranked = salted
-    for name, column in ranks.items():
-        ranked = ranked.join(_value_ranks(salted, name, column, by), [*by, column, "_salt"])
+    ranked = ranked.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(min(n_slices, _MAX_SALTS))))
+    steps = [partial(_value_ranks, ranked, name, column, by) for name, column in ranks.items()]
+    for column, by_value in zip(ranks.values(), concurrently(ranked.sparkSession, steps)):
+        ranked = ranked.join(by_value, [*by, column, "_salt"])
     return ranked.select(*table.frame.columns, *ranks)
 
 

@@ -19,11 +19,6 @@ _BITS_PER_PASS = 10
 _MAX_SORTED = 4096
 
 
-def in_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> Column:
-    """A condition on the unique ``keys`` that ``size`` random rows meet, or all if fewer."""
-    return _lowest_draws(rows, keys, random_bits(seed, F.lit("sample"), *keys), lambda _: size)
-
-
 def in_training(
     rows: DataFrame, keys: Sequence[str], share: float = 0.8, seed: int = DEFAULT_SEED
 ) -> Column:
@@ -71,7 +66,8 @@ def cap_samples(
     rows: DataFrame, keys: Sequence[str], size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A uniform sample of exactly ``size`` rows without replacement, or all if there are fewer."""
-    return rows.where(in_sample(rows, keys, size, seed))
+    draw = random_bits(seed, F.lit("sample"), *keys)
+    return rows.where(_lowest_draws(rows, keys, draw, lambda _: size))
 
 
 def shuffled_split(

@@ -14,6 +14,7 @@ from ledgerlens.errors import NotEnoughDataError
 from ledgerlens.functions.arrays import pad_left
 from ledgerlens.functions.text import normalize_text
 from ledgerlens.operators.ordering import running_totals
+from ledgerlens.operators.sampling import cap_samples
 from ledgerlens.scratch import Materialized, as_lookup, materialize
 from ledgerlens.session import rows_per_task
 from ledgerlens.settings import SequenceSettings
@@ -22,6 +23,9 @@ PADDING = 0
 UNKNOWN = 1
 FIRST_TOKEN = 2
 
+WINDOW_KEY = ("customerid", "pos")
+RUN_KEY = ("customerid", "first_pos")
+
 # A window needs two purchases before its target.
 _FIRST_TARGET = 3
 _RUN_LENGTH = 256
@@ -115,6 +119,18 @@ class TrainingWindows:
             f"tokens[i + {self.length}] AS target",
         )
 
+    def sample(self, size: int, seed: int) -> "TrainingWindows":
+        """A random draw of ``size`` windows, each as a run of its own."""
+        drawn = materialize(
+            cap_samples(self.expand(), WINDOW_KEY, size, seed).selectExpr(
+                "customerid",
+                "pos AS first_pos",
+                "1 AS n_windows",
+                "concat(context, array(target)) AS tokens",
+            )
+        )
+        return TrainingWindows(drawn.frame, drawn.n_rows, self.length)
+
 
 def training_windows(lines: DataFrame, vocabulary: Materialized, length: int = 50) -> TrainingWindows:
     """The samples of the next-SKU model. Fails if no customer has three purchases."""

@@ -48,8 +48,9 @@ def hexbin_sql(points: str, x: str, y: str, across: int, up: int, count_name: st
     return f"""
     WITH scaled AS (
         SELECT x_min - 1e-9 * (x_max - x_min) AS x0, y_min AS y0,
-            (x_max + 1e-9 * (x_max - x_min) - x0) / {across} AS dx, (y_max - y_min) / {up} AS dy,
-            ({x} - x0) / dx AS u, ({y} - y0) / dy AS v
+            x_max + 1e-9 * (x_max - x_min) - x0 AS width, y_max - y_min AS height,
+            width / {across} AS dx, height / {up} AS dy,
+            ({x} - x0) / width * {across} AS u, ({y} - y0) / height * {up} AS v
         FROM (SELECT *, {extremes(x, "x")}, {extremes(y, "y")} FROM ({points}))),
     cells AS (
         SELECT *, (u - round_even(u, 0)) ** 2 + 3 * (v - round_even(v, 0)) ** 2

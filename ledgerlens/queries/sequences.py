@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.models.sequence_model import WINDOW_KEY
 from ledgerlens.operators import sampling, sequences
+from ledgerlens.operators.sequences import WINDOW_KEY
 from ledgerlens.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions, stripped_sql
 
 SAMPLE_SIZE = 20_000
