@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import is_finite, round_money
+from ledgerlens.functions.numbers import round_money
 from ledgerlens.functions.parsing import parse_customer_id, parse_number, parse_timestamp
 from ledgerlens.functions.text import normalize_text
 
@@ -18,7 +18,8 @@ def _is_cancelled(invoice_no: Column, prefix: str = CANCELLATION_PREFIX) -> Colu
 
 
 def _is_positive(column: str) -> Column:
-    return (F.col(column) > 0) & is_finite(F.col(column).cast("double"))
+    """The upper bound also rules out NaN, which Spark ranks above everything."""
+    return F.expr(f"{column} > 0 AND {column} < double('infinity')")
 
 
 def drop_cancellations(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:

@@ -12,7 +12,6 @@ from ledgerlens.scratch import materialize
 
 _ESSENTIAL = ("tx_count", "spend_sum", "recency_days")
 _NOT_FEATURES = ("customerid", "label")
-_STATISTICS = ("min", "max", "avg", "stddev_pop")
 
 
 def tidy_features(features: DataFrame) -> DataFrame:
@@ -40,16 +39,18 @@ def standardize(features: DataFrame, columns: Sequence[str] | None = None) -> Da
     The divisor is the population deviation. Gaps count as 0, and a constant column becomes 0.
     """
     columns = list(columns or numeric_columns(features))
+    # The computed deviation of equal values can be a last digit above zero.
+    moments = "array(avg(`{0}`), if(min(`{0}`) < max(`{0}`), stddev_pop(`{0}`), 0))"
+    values = features.selectExpr("customerid", *[f"double(`{name}`)" for name in columns])
     stored = materialize(
-        features.select("customerid", *columns).fillna(0, subset=columns),
-        **{f"{stat} {name}": F.expr(f"{stat}(`{name}`)") for name in columns for stat in _STATISTICS},
+        values.toDF("customerid", *columns).fillna(0, subset=columns),
+        **{name: F.expr(moments.format(name)) for name in columns},
     )
-
-    scores = []
-    for name in columns:
-        lowest, highest, mean, deviation = (stored.stats[f"{stat} {name}"] for stat in _STATISTICS)
-        scores.append(F.lit(0.0) if lowest == highest else (F.col(name) - mean) / deviation)
-    return stored.frame.select("customerid", F.array(*scores).alias("point"))
+    scores = ", ".join(
+        f"(`{name}` - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+        for name, (mean, deviation) in zip(columns, map(stored.stats.get, columns))
+    )
+    return stored.frame.selectExpr("customerid", f"array({scores}) AS point")
 
 
 def usable_vectors(table: DataFrame, column: str, width: int) -> DataFrame:

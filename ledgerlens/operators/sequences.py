@@ -77,7 +77,10 @@ def sku_vocabulary(
     return materialize(
         purchases(lines)
         .groupBy("sku")
-        .agg(F.count("*").alias("n_lines"), F.min(F.struct("customerid", *_ORDER)).alias("first_seen"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min(F.struct("customerid", *_ORDER)).alias("first_seen"),
+        )
         .where(F.col("n_lines") >= settings.min_count)
         .orderBy(*order)
         .limit(settings.max_vocabulary)
@@ -87,7 +90,9 @@ def sku_vocabulary(
 
 def _tokens(lines: DataFrame, vocabulary: Materialized) -> DataFrame:
     known = purchases(lines).join(as_lookup(vocabulary), "sku", "left")
-    return known.select("customerid", *_ORDER, F.coalesce("token_id", F.lit(UNKNOWN)).alias("token_id"))
+    return known.select(
+        "customerid", *_ORDER, F.coalesce("token_id", F.lit(UNKNOWN)).alias("token_id")
+    )
 
 
 def encoded_sequences(lines: DataFrame, vocabulary: Materialized) -> DataFrame:
@@ -132,7 +137,9 @@ class TrainingWindows:
         return TrainingWindows(drawn.frame, drawn.n_rows, self.length)
 
 
-def training_windows(lines: DataFrame, vocabulary: Materialized, length: int = 50) -> TrainingWindows:
+def training_windows(
+    lines: DataFrame, vocabulary: Materialized, length: int = 50
+) -> TrainingWindows:
     """The samples of the next-SKU model. Fails if no customer has three purchases."""
     parts = _positioned(_tokens(lines, vocabulary), _heavy_buyers(lines))
     # Cutting runs before the union lets ordinary customers stay where their window put them.
@@ -178,7 +185,8 @@ def latest_purchases(bought: DataFrame, item: str, length: int) -> DataFrame:
         .groupBy("customerid")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, item))).alias("latest"))
     )
-    return bought.groupBy("customerid").agg(F.count("*").alias("n_lines")).join(latest, "customerid")
+    sizes = bought.groupBy("customerid").agg(F.count("*").alias("n_lines"))
+    return sizes.join(latest, "customerid")
 
 
 def last_windows(lines: DataFrame, vocabulary: Materialized, length: int = 50) -> DataFrame:

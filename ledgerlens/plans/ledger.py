@@ -35,7 +35,8 @@ def merge_updates(ledger: VersionedTable, updates: DataFrame, version: int) -> D
     """Write and return those ``updates`` that are newer than the line that they replace."""
     standing = ledger.read(before=version)
     # Any update beats a line as it was loaded, so the scan can skip all of those.
-    applied = standing.where("batch_no IS NOT NULL").selectExpr("line_seq", "batch_no AS applied_no")
+    updated = standing.where("batch_no IS NOT NULL")
+    applied = updated.selectExpr("line_seq", "batch_no AS applied_no")
     newest_first = Window.partitionBy("line_seq").orderBy(F.desc("batch_no"))
     effective = (
         updates.withColumn("age", F.row_number().over(newest_first))

@@ -54,7 +54,8 @@ def _quality_sql(members: str) -> str:
         FROM shapes JOIN middles USING (scheme) GROUP BY scheme),
     ratios AS (
         SELECT scheme, a.label,
-            max(coalesce((a.scatter + b.scatter) / nullif(list_distance(a.centroid, b.centroid), 0), 0))
+            max(coalesce(
+                (a.scatter + b.scatter) / nullif(list_distance(a.centroid, b.centroid), 0), 0))
                 AS worst
         FROM shapes a JOIN shapes b USING (scheme) GROUP BY ALL),
     distances AS (

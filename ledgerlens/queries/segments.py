@@ -64,7 +64,9 @@ FROM ({SEGMENT_MEMBERS_SQL})
 
 def quiet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments ranked by the share of their customers who have been away the longest."""
-    return segments.quiet_share(customer_measures(spark, data_dir), customer_groups(spark, data_dir))
+    return segments.quiet_share(
+        customer_measures(spark, data_dir), customer_groups(spark, data_dir)
+    )
 
 
 QUIET_SHARE_SQL = f"""
@@ -106,7 +108,8 @@ whiskers AS (
         greatest(q3, max(spend_sum) FILTER (spend_sum <= q3 + 1.5 * (q3 - q1))) AS whisker_high
     FROM boxes JOIN members USING (scheme, label)
     GROUP BY scheme, label, n_customers, q1, median, q3)
-SELECT whiskers.*, count(*) FILTER (spend_sum NOT BETWEEN whisker_low AND whisker_high) AS n_outliers
+SELECT whiskers.*,
+    count(*) FILTER (spend_sum NOT BETWEEN whisker_low AND whisker_high) AS n_outliers
 FROM whiskers JOIN members USING (scheme, label)
 GROUP BY ALL
 """
@@ -120,7 +123,8 @@ def segment_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_TOP_SKUS_SQL = f"""
 SELECT scheme, label, stock_code,
-    row_number() OVER (PARTITION BY scheme, label ORDER BY n_lines DESC, stock_code)::INT AS sku_rank,
+    row_number() OVER (PARTITION BY scheme, label ORDER BY n_lines DESC, stock_code)::INT
+        AS sku_rank,
     n_lines, n_lines / sum(n_lines) OVER (PARTITION BY scheme, label) AS line_share
 FROM (
     SELECT scheme, label, coalesce(stock_code, 'nan') AS stock_code, count(*) AS n_lines

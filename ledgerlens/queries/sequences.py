@@ -28,7 +28,8 @@ def sku_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKU_VOCABULARY_SQL = f"""
-SELECT sku, (row_number() OVER (ORDER BY count(*) DESC, min([customerid, pos])) + 1)::INT AS token_id,
+SELECT sku,
+    (row_number() OVER (ORDER BY count(*) DESC, min([customerid, pos])) + 1)::INT AS token_id,
     count(*) AS n_lines
 FROM ({PURCHASE_SEQUENCES_SQL})
 GROUP BY sku

@@ -38,7 +38,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, **aggregates: Column) -> Materialized:
+def materialize(frame: DataFrame, /, **aggregates: Column) -> Materialized:
     """Compute ``frame`` once and cut its lineage, taking ``aggregates`` in the same pass."""
     shared_folder(frame.sparkSession)
     observation = Observation()

@@ -100,7 +100,7 @@ class Settings:
 
 
 def with_overrides(settings: AnySettings, overrides: Mapping[str, Any]) -> AnySettings:
-    """``settings`` changed by nested values such as ``{"sequence": {"training": {"epochs": 3}}}``."""
+    """``settings`` changed by nested values, such as ``{"forest": {"trees": 200}}``."""
     known = {field.name: getattr(settings, field.name) for field in fields(settings)}
     if unknown := sorted(set(overrides) - set(known)):
         raise AnalysisError(f"Unknown settings {unknown}; expected some of {list(known)}")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class StoragePath:
     """The few folder operations that jobs need, through Hadoop's ``FileSystem``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self.path = getattr(spark._jvm, _PATH_CLASS)(location)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

@@ -51,18 +51,22 @@ class VersionedTable:
             return base
 
         paths = [self.folder.path(_name(_ADDED, version)) for version in added]
-        changes = self.folder.spark.read.option("basePath", self.folder.path(_ADDED)).parquet(*paths)
+        reader = self.folder.spark.read.option("basePath", self.folder.path(_ADDED))
+        changes = reader.parquet(*paths)
         if self.key and base is not None:
             base = base.join(changes, self.key, "left_anti")
         if self.key and len(added) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            aged = changes.withColumn("_age", F.row_number().over(newest_first))
+            changes = aged.where("_age = 1")
         changes = changes.drop("version", "_age")
         return changes if base is None else changes.unionByName(base)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         name = _name(kind, version)
-        return self.folder.read_table(name) if self.folder.has(name) else self.folder.write_table(name, rows)
+        if self.folder.has(name):
+            return self.folder.read_table(name)
+        return self.folder.write_table(name, rows)
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The latest finished full version, and the finished additions that follow it."""
@@ -73,7 +77,9 @@ class VersionedTable:
 
     def _begun(self, kind: str, before: int | None) -> list[int]:
         names = StoragePath(self.folder.spark, self.folder.path(kind)).child_names()
-        numbers = [int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))]
+        numbers = [
+            int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))
+        ]
         return sorted(n for n in numbers if before is None or n < before)
 
 

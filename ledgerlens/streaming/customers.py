@@ -54,7 +54,7 @@ def recent_purchases_table(outputs: OutputFolder) -> VersionedTable:
 
 
 def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) -> StreamingQuery:
-    """Keep each customer's latest purchases, with their times so that late lines find their place."""
+    """Keep each customer's latest purchases, with their times, by which late lines are placed."""
     table = recent_purchases_table(outputs)
 
     def merge(bought: DataFrame, batch: int) -> None:

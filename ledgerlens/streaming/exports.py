@@ -28,7 +28,10 @@ def maintain_clean_lines(feed: Feed, outputs: OutputFolder) -> StreamingQuery:
             tables = rejects(exports) | {CLEAN_LINES: clean_export_lines(exports)}
             concurrently(
                 outputs.spark,
-                [partial(ingested_table(outputs, name).add, batch, rows) for name, rows in tables.items()],
+                [
+                    partial(ingested_table(outputs, name).add, batch, rows)
+                    for name, rows in tables.items()
+                ],
             )
         finally:
             exports.spool.release()

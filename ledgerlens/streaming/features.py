@@ -39,7 +39,9 @@ class LiveFeatures:
             sums = self._invoices.replace(0, _sums(lines))
             self._publish(0, _per_customer(sums))
 
-        concurrently(self._folder.spark, [lambda: store_ledger(lines, self._folder), store_features])
+        concurrently(
+            self._folder.spark, [lambda: store_ledger(lines, self._folder), store_features]
+        )
 
     def maintain(self, feed: Feed) -> StreamingQuery:
         """Bring the features up to date after each batch of line updates."""
@@ -51,7 +53,8 @@ class LiveFeatures:
         applied = merge_updates(self._ledger, updates, version)
         replaced = self._ledger.read(before=version).join(applied, "line_seq", "left_semi")
         withdrawn = _sums(replaced).withColumns({name: -F.col(name) for name in _ADDITIVE})
-        touched = self._invoices.add(version, _sums(applied).union(withdrawn)).select("customerid").distinct()
+        changes = self._invoices.add(version, _sums(applied).union(withdrawn))
+        touched = changes.select("customerid").distinct()
 
         standing = (
             self._invoices.read(before=version + 1)

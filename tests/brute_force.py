@@ -88,15 +88,20 @@ def read_exports(files: dict[str, bytes], strict: bool) -> list[tuple]:
 
 def ingest_exports(files: dict[str, bytes]) -> list[tuple]:
     lines = []
-    for name, line_no, invoice, date, customer, sku, quantity, price, total in read_exports(files, False):
+    for record in read_exports(files, strict=False):
+        name, line_no, invoice, date, customer, sku, quantity, price, total = record
         invoice = "nan" if invoice is None else invoice.strip(WHITE_SPACE)
         when, who = timestamp(date), customer_id(customer)
         sold = (number(quantity) or 0) > 0 and (number(price) or 0) > 0
         if sold and when and who is not None and not invoice.startswith("C"):
             stated = "LineTotal" in header(files[name][:1000])
             total = decimal(total) if stated else decimal(quantity) * decimal(price)
-            total = None if total is None else float(total.quantize(Decimal("0.0001"), ROUND_HALF_UP))
-            lines.append((name, line_no, invoice, sku, number(quantity), when, number(price), who, total))
+            total = None if total is None else float(
+                total.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+            )
+            lines.append(
+                (name, line_no, invoice, sku, number(quantity), when, number(price), who, total)
+            )
     return lines
 
 

@@ -69,9 +69,9 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(unordered) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
+        exact = [[] if value is None else [value] for value in row if not isinstance(value, float)]
         rough = [f"{value:.6e}" for value in row if isinstance(value, float)]
-        return [(missing, type(value).__name__, 0 if missing else value) for missing, value in exact], rough
+        return exact, rough
 
     return sorted(map(tuple, unordered), key=key)
 
@@ -79,7 +79,9 @@ def in_order(unordered) -> list[tuple]:
 def assert_same_rows(actual: DataFrame, expected) -> None:
     """Equal up to the order of rows and the last digits of doubles."""
     got = rows(actual)
-    wanted = rows(expected, *actual.columns) if isinstance(expected, DataFrame) else in_order(expected)
+    if isinstance(expected, DataFrame):
+        expected = expected.select(*actual.columns).collect()
+    wanted = in_order(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"

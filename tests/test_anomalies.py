@@ -27,7 +27,9 @@ def test_planted_outliers_score_highest_whatever_the_layout(spark):
 
 
 def test_scores_are_close_to_those_of_a_much_larger_forest(spark, medium_data):
-    expected = brute_force.isolation_scores(column(customer_points(spark, medium_data), "point"), 1000)
+    expected = brute_force.isolation_scores(
+        column(customer_points(spark, medium_data), "point"), 1000
+    )
     scores = column(isolation_forest_scores(spark, medium_data), "if_score")
     assert (np.abs(scores - expected) <= 0.06).mean() >= 0.99
     assert scores.mean() == pytest.approx(expected.mean(), abs=0.01)
@@ -35,7 +37,8 @@ def test_scores_are_close_to_those_of_a_much_larger_forest(spark, medium_data):
 
 @pytest.mark.parametrize("points", [[[1.0]], [[1.0], [2.0]], [[3.0]] * 300])
 def test_without_anyone_unusual_all_score_a_half(spark, points):
-    assert column(with_isolation_scores(points_frame(spark, points)), "if_score") == pytest.approx(0.5)
+    scored = with_isolation_scores(points_frame(spark, points))
+    assert column(scored, "if_score") == pytest.approx(0.5)
 
 
 def test_ranking_exports_all_scores_and_the_top_ten_in_order(spark, small_data, outputs):
@@ -48,7 +51,9 @@ def test_ranking_exports_all_scores_and_the_top_ten_in_order(spark, small_data,
     (part,) = Path(outputs.path(jobs.TOP_LIST)).glob("*.csv")
     header, *listed = csv.reader(part.read_text().splitlines())
     assert header == [name for name in ranking[0].asDict() if name != "anomaly_rank"]
-    assert [list(map(float, row)) for row in listed] == [[row[n] for n in header] for row in ranking[:10]]
+    assert [list(map(float, row)) for row in listed] == [
+        [row[n] for n in header] for row in ranking[:10]
+    ]
 
 
 def test_evidence_on_a_worked_example(tmp_path, outputs):
@@ -56,7 +61,8 @@ def test_evidence_on_a_worked_example(tmp_path, outputs):
     score_file = tmp_path / "scores.csv"
     score_file.write_text("\n".join(["ae_mse,if_score", *usable, "NaN,0.5", "1,", "inf,high"]))
     summary = jobs.anomaly_evidence_report(str(score_file), outputs).first()
-    assert (summary.n_usable, summary.n_unusable, summary.n_agree, summary.pct_agree) == (100, 3, 2, 2.0)
+    assert (summary.n_usable, summary.n_unusable) == (100, 3)
+    assert (summary.n_agree, summary.pct_agree) == (2, 2.0)
     assert summary.if_threshold == pytest.approx(0.9603)
     for name in ("anomaly_hexbin", "error_histogram"):
         assert outputs.read_table(name).agg(F.sum("n_scores")).first()[0] == 100

@@ -103,12 +103,15 @@ def test_customer_features(lines, customers):
 
 def test_equal_spends_tie_however_they_were_added_up(spark):
     bought = [line(price=0.1), line(price=0.2), line(price=0.3, customer_id=2)]
-    assert column(features.rfm_ranks(clean_lines(ledger(spark, bought))), "m_rank").tolist() == [0.75] * 2
+    ranks = features.rfm_ranks(clean_lines(ledger(spark, bought)))
+    assert column(ranks, "m_rank").tolist() == [0.75, 0.75]
 
 
 def test_days_and_quarters_ignore_the_time_zone(spark, set_options):
     set_options({"spark.sql.session.timeZone": "America/New_York"})
-    times = [datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 31, 23, 30), datetime(2023, 10, 1, 2, 30)]
+    times = [
+        datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 31, 23, 30), datetime(2023, 10, 1, 2, 30)
+    ]
     bought = [line(invoice_ts=time, customer_id=i % 2) for i, time in enumerate(times)]
     clean = clean_lines(ledger(spark, bought))
     quarters = features.quarterly_features(clean)
@@ -118,7 +121,8 @@ def test_days_and_quarters_ignore_the_time_zone(spark, set_options):
         (date(2023, 10, 1), 0, 1, 0.0),
         (date(2023, 10, 1), 1, 1, 183.125),
     ]
-    assert rows(sales.daily_line_counts(clean).where("n_lines > 0")) == [(t.date(), 1) for t in times]
+    busy_days = sales.daily_line_counts(clean).where("n_lines > 0")
+    assert rows(busy_days) == [(time.date(), 1) for time in times]
 
 
 def test_daily_counts_and_pareto(lines, customers):
@@ -154,7 +158,8 @@ def test_a_single_line_gives_defined_results(spark):
     assert rows(standardize(customer)) == [(1, [0.0] * 6)]
     assert_same_rows(distributions.price_quantity_hexbin(lone), [(60, 34, 2.0, 3.0, 1)])
     spend = distributions.clipped_histograms(customer).where("feature = 'spend_sum'")
-    assert spend.agg(F.min("bin_low"), F.max("bin_high"), F.sum("n_customers")).first() == (5.5, 6.5, 1)
+    outline = spend.agg(F.min("bin_low"), F.max("bin_high"), F.sum("n_customers"))
+    assert outline.first() == (5.5, 6.5, 1)
 
 
 def test_the_context_report_replaces_its_tables(lines, customers, outputs):
@@ -178,11 +183,15 @@ def test_only_complete_finite_vectors_are_usable(spark):
 def test_order_quantities_are_cut_toward_zero(spark):
     items = [(1, 5, 2.9, None), (1, 5, float("nan"), "N"), (1, 5, 2.0**63, "R"), (2, 5, 1.0, "N")]
     result = order_lines(
-        small_table(spark, items, "l_orderkey int, l_partkey int, l_quantity double, l_returnflag string"),
-        small_table(spark, [(1, 7, START)], "o_orderkey int, o_custkey int, o_orderdate timestamp_ntz"),
+        small_table(
+            spark, items, "l_orderkey int, l_partkey int, l_quantity double, l_returnflag string"
+        ),
+        small_table(
+            spark, [(1, 7, START)], "o_orderkey int, o_custkey int, o_orderdate timestamp_ntz"
+        ),
         small_table(spark, [(5, 1.5)], "p_partkey int, p_retailprice double"),
     )
-    assert rows(result, "invoice_no", "quantity") == [("1", 2), ("1", None), ("C1", None)]
+    assert rows(result, "invoice_no", "quantity") == [("1", None), ("1", 2), ("C1", None)]
 
 
 @pytest.mark.parametrize("which", ["four customers", "sample"])

@@ -14,7 +14,12 @@ from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.features import customer_features
 from ledgerlens.operators.segments import cluster_profile
 from ledgerlens.plans import segmentation
-from ledgerlens.plans.full_analysis import EXPECTED_OUTPUTS, customer_overview, missing_outputs, run_analysis
+from ledgerlens.plans.full_analysis import (
+    EXPECTED_OUTPUTS,
+    customer_overview,
+    missing_outputs,
+    run_analysis,
+)
 from ledgerlens.plans.segmentation import VARIANTS, Segmentation
 from ledgerlens.settings import Settings, with_overrides
 from ledgerlens.sources.outputs import OutputFolder
@@ -72,7 +77,8 @@ def test_the_best_variant_is_presented(finished, results, outputs):
     assert set(shown.variant) == {best.variant.name}
     assert (len(shown), shown.n_customers.sum()) == (best.k, features.count())
     assert np.average(shown.lift, weights=shown.n_customers) == pytest.approx(1)
-    assert np.average(shown.share_quiet, weights=shown.n_customers) == pytest.approx(shown.baseline[0])
+    quiet = np.average(shown.share_quiet, weights=shown.n_customers)
+    assert quiet == pytest.approx(shown.baseline[0])
 
     tied = [replace(result, silhouette=0.5) for result in reversed(results)]
     assert segmentation.best_variant(tied).variant.name == "features"
@@ -115,7 +121,8 @@ def test_outputs_of_other_inputs_are_not_reused(spark, finished, outputs, tmp_pa
         run_analysis(spark, deliver(ODD_FILES, tmp_path / "other"), outputs.location, SETTINGS)
     assert outputs.read_table("customer_features").count() == 3
     assert "kmeans_labels" in missing_outputs(outputs)
-    assert {path.name for path in Path(outputs.path("_replaced")).iterdir()} >= set(EXPECTED_OUTPUTS)
+    set_aside = {path.name for path in Path(outputs.path("_replaced")).iterdir()}
+    assert set_aside >= set(EXPECTED_OUTPUTS)
 
 
 def test_segmenting_by_sequence_needs_training_windows(spark, outputs):

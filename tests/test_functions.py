@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.arrays import last_items, pad_left
 from ledgerlens.functions.binning import Axis
 from ledgerlens.functions.numbers import clip, round_money, safe_log10, sum_money
-from ledgerlens.functions.parsing import csv_fields, parse_customer_id, parse_number, parse_timestamp
+from ledgerlens.functions.parsing import (
+    csv_fields,
+    parse_customer_id,
+    parse_number,
+    parse_timestamp,
+)
 from ledgerlens.functions.text import WHITE_SPACE, drop_invalid_utf8, normalize_text
 from ledgerlens.session import small_table
 from tests import brute_force
@@ -107,7 +112,8 @@ def test_only_undecodable_bytes_are_dropped(apply):
 @given(st.lists(st.lists(st.tuples(st.text('a ,"\\'), st.booleans()), min_size=1), min_size=20))
 def test_csv_fields_undo_quoting(apply, records):
     def written(field, quote_anyway):
-        return '"' + field.replace('"', '""') + '"' if quote_anyway or set(field) & set(',"') else field
+        quoted = '"' + field.replace('"', '""') + '"'
+        return quoted if quote_anyway or set(field) & set(',"') else field
 
     lines = [",".join(written(*field) for field in record) for record in records]
     assert apply(csv_fields, lines) == [[field for field, _ in record] for record in records]
@@ -128,7 +134,8 @@ def test_money_is_rounded_half_up_as_in_decimal(spark):
 def test_money_sums_are_exact(spark):
     amounts = ["0.1", "0.2", "99999999999.9999", "-0.0003", "2.5", "0.5"] * 1000
     frame = small_table(spark, [(float(amount),) for amount in amounts], "amount double")
-    assert frame.repartition(7).agg(sum_money(F.col("amount"))).first()[0] == sum(map(Decimal, amounts))
+    (total,) = frame.repartition(7).agg(sum_money(F.col("amount"))).first()
+    assert total == sum(map(Decimal, amounts))
 
 
 def test_values_on_edges_fall_into_the_same_bins_as_in_numpy(apply):
@@ -147,5 +154,6 @@ def test_logarithm_and_clipping_keep_nulls(apply):
 
 def test_arrays_keep_their_last_items(apply):
     arrays = [[], [7], [1, 2, 3, 4]]
-    assert apply(lambda a: pad_left(a, 3), arrays, "array<int>") == [[0, 0, 0], [0, 0, 7], [2, 3, 4]]
+    padded = apply(lambda a: pad_left(a, 3), arrays, "array<int>")
+    assert padded == [[0, 0, 0], [0, 0, 7], [2, 3, 4]]
     assert apply(lambda a: last_items(a, 3), arrays, "array<int>") == [[], [7], [2, 3, 4]]

@@ -39,7 +39,9 @@ def test_percentile_ranks_average_ties(spark, skewed, either_size):
     overall = percentile_ranks(table, {"rank": "amount"}, "id")
     grouped = percentile_ranks(table, {"rank": "amount"}, "id", by=["grp"])
     assert column(overall, "rank", "id") == pytest.approx(skewed.amount.rank(pct=True))
-    assert column(grouped, "rank", "id") == pytest.approx(skewed.groupby("grp").amount.rank(pct=True))
+    assert column(grouped, "rank", "id") == pytest.approx(
+        skewed.groupby("grp").amount.rank(pct=True)
+    )
 
 
 def test_quantiles_match_numpy(spark, skewed, either_size):
@@ -66,7 +68,9 @@ def test_a_large_ordering_is_spread_evenly_despite_ties(spark, set_options):
 
 def test_only_tables_counted_as_small_are_broadcast(spark, set_options):
     set_options({BROADCAST_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    small, large = (spark.range(100).join(as_lookup(materialize(spark.range(n))), "id") for n in (10, 11))
+    small, large = (
+        spark.range(100).join(as_lookup(materialize(spark.range(n))), "id") for n in (10, 11)
+    )
     assert "Broadcast" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
 
@@ -104,4 +108,5 @@ def test_a_sample_is_uniform_and_independent_of_layout(spark):
 @pytest.mark.parametrize(("n", "n_training"), [(1, 0), (4, 3), (5, 4), (99, 79)])
 def test_the_tail_split_holds_out_the_highest_ids(spark, either_size, n, n_training):
     split = tail_split(spark.range(n).selectExpr("id * 7 - 20 AS customerid"))
-    assert column(split, "split").tolist() == ["train"] * n_training + ["validation"] * (n - n_training)
+    expected = ["train"] * n_training + ["validation"] * (n - n_training)
+    assert column(split, "split").tolist() == expected

@@ -12,7 +12,8 @@ from tests.helpers import buying, ledger, rows
 def test_a_small_example(spark):
     lines = ledger(spark, buying({1: ["B", " A", "A\xa0", "B"], 2: ["A", None, "B"], 3: [" "]}))
     vocabulary = sequences.sku_vocabulary(lines, SequenceSettings(min_count=2))
-    assert [sku for *_, sku in rows(sequences.purchase_sequences(lines))] == [*"BAABA", "nan", "B", ""]
+    skus = [sku for *_, sku in rows(sequences.purchase_sequences(lines))]
+    assert skus == [*"BAABA", "nan", "B", ""]
     assert rows(vocabulary.frame) == [("A", 3, 3), ("B", 2, 3)]
     assert rows(sequences.training_windows(lines, vocabulary, 3).expand()) == [
         (1, 3, [0, 2, 3], 3),
@@ -37,7 +38,8 @@ def test_windows_continue_across_runs_and_slices(spark, either_size, length):
     expected = []
     for customer, skus in bought.items():
         tokens = [0] * length + [ids.get(sku, 1) for sku in skus]
-        expected += [(customer, i + 1, tokens[i : i + length], tokens[i + length]) for i in range(2, len(skus))]
+        for i in range(2, len(skus)):
+            expected.append((customer, i + 1, tokens[i : i + length], tokens[i + length]))
     windows = sequences.training_windows(lines, vocabulary, length)
     assert rows(windows.expand()) == expected
     assert windows.n_windows == len(expected)

@@ -7,14 +7,22 @@ import duckdb
 import pytest
 
 from ledgerlens.errors import NotEnoughDataError
-from ledgerlens.queries import anomalies, cleaning, clustering, customers, sales, segments, sequences
+from ledgerlens.queries import (
+    anomalies,
+    cleaning,
+    clustering,
+    customers,
+    sales,
+    segments,
+    sequences,
+)
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in (cleaning, customers, sales, segments, clustering, sequences, anomalies)
     for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    if hasattr(module, f"{name.upper()}_SQL") and query.__module__ == module.__name__
 ]
 
 NEED_DATA = (clustering.best_scheme_labels, sequences.next_token_windows)
@@ -49,7 +57,7 @@ def damaged_data(small_data, tmp_path_factory) -> str:
     def damage(table, filled, may_repeat):
         key = ", ".join(filled)
         columns = [
-            name if name in filled else f"if(hash({key}, '{name}') % 23 > 0, {name}, NULL) AS {name}"
+            f"if({name in filled} OR hash({key}, '{name}') % 23 > 0, {name}, NULL) AS {name}"
             for name in table.columns
         ]
         holed = table.project(", ".join(columns))
@@ -61,7 +69,9 @@ def damaged_data(small_data, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def empty_data(small_data, tmp_path_factory) -> str:
-    return _copy_tables(small_data, tmp_path_factory.mktemp("empty"), lambda table, *_: table.limit(0))
+    return _copy_tables(
+        small_data, tmp_path_factory.mktemp("empty"), lambda table, *_: table.limit(0)
+    )
 
 
 def check(spark, query, sql, data_dir):
