@@ -94,7 +94,7 @@ def rfm_ranks(lines: DataFrame) -> DataFrame:
 def rfm_score(favor_recent: bool = False) -> Column:
     """The weighted sum of ``r_rank``, ``f_rank`` and ``m_rank``.
 
-    The standard score turns the recency rank round, so that a longer absence scores higher.
+    The standard score reverses the recency rank, so that a longer absence scores higher.
     """
     recency = F.col("r_rank") if favor_recent else 1 - F.col("r_rank")
     r_weight, f_weight, m_weight = RFM_WEIGHTS

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import KEPT, OUTCOMES, with_outcome
+from ledgerlens.session import rows_per_task
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 
+_TASKS_PER_BUCKET = 16
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
+
 
 def audit_cleaning(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Quarantine the lines that cleaning removes, and count the lines of every outcome."""
@@ -24,9 +28,15 @@ def ledger_table(outputs: OutputFolder) -> VersionedTable:
 
 
 def store_ledger(lines: DataFrame, outputs: OutputFolder) -> VersionedTable:
-    """Store ``lines`` as the ledger, unless one is stored already. Their ``batch_no`` is null."""
+    """Store ``lines`` as the ledger, unless one is stored already. Their ``batch_no`` is null.
+
+    A large ledger is shuffled into buckets this once, rather than again with every merge.
+    """
     fields = [name for name in lines.columns if name != "line_seq"]
     ledger = ledger_table(outputs)
+    n_buckets = lines.count() // (_TASKS_PER_BUCKET * rows_per_task(outputs.spark))
+    if n_buckets >= _MIN_BUCKETS:
+        ledger.use_buckets(min(n_buckets, _MAX_BUCKETS))
     ledger.replace(0, lines.select("line_seq", F.lit(None).cast("int").alias("batch_no"), *fields))
     return ledger
 

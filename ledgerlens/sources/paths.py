@@ -13,6 +13,10 @@ class StoragePath:
         self.path = getattr(spark._jvm, _PATH_CLASS)(location)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self.file_system.makeQualified(self.path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import MissingInputError
+from ledgerlens.sources.buckets import read_bucketed, write_bucketed
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.paths import StoragePath
 
 _FULL, _ADDED = "full", "added"
 _MAX_PENDING = 16
+_NUMBERED = re.compile(r"[a-z]+=(\d+)")
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,7 @@ class VersionedTable:
     """The latest ``full/version=N`` folder, plus the ``added/version=N`` folders after it.
 
     With a ``key``, an added row replaces the earlier row of that key; without, it is appended.
+    Upserts are folded into a new full version once 16 of them have piled up.
     A version counts once Spark has marked it as finished, and is never written twice. So readers
     see no partial change, and a step that is repeated after a failure takes effect once.
     """
@@ -26,6 +29,14 @@ class VersionedTable:
     folder: OutputFolder
     key: str | None = None
 
+    def use_buckets(self, n_buckets: int) -> None:
+        """Bucket the full versions by the key, so that applying changes never shuffles them.
+
+        This has to be decided before the first write, and holds for good.
+        """
+        if self.latest_version() is None and not self._n_buckets(_FULL):
+            self._storage(f"_layout/buckets={n_buckets}").make_folder()
+
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         return self._write(_FULL, version, rows)
@@ -44,7 +55,7 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
         full, added = self._parts(before)
-        base = None if full is None else self.folder.read_table(_name(_FULL, full))
+        base = None if full is None else self._read(_FULL, full)
         if not added:
             if base is None:
                 raise MissingInputError(f"Nothing has been written to {self.folder.location}")
@@ -63,10 +74,22 @@ class VersionedTable:
         return changes if base is None else changes.unionByName(base)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
-        name = _name(kind, version)
-        if self.folder.has(name):
-            return self.folder.read_table(name)
-        return self.folder.write_table(name, rows)
+        name, n_buckets = _name(kind, version), self._n_buckets(kind)
+        if not self.folder.has(name):
+            if not n_buckets:
+                return self.folder.write_table(name, rows)
+            self.folder.set_aside(name)
+            write_bucketed(rows, self.folder.path(name), self.key, n_buckets)
+        return self._read(kind, version)
+
+    def _read(self, kind: str, version: int) -> DataFrame:
+        name, n_buckets = _name(kind, version), self._n_buckets(kind)
+        if n_buckets:
+            return read_bucketed(self.folder.spark, self.folder.path(name), self.key, n_buckets)
+        return self.folder.read_table(name)
+
+    def _n_buckets(self, kind: str) -> int:
+        return max(self._numbers("_layout"), default=0) if kind == _FULL and self.key else 0
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The latest finished full version, and the finished additions that follow it."""
@@ -76,11 +99,15 @@ class VersionedTable:
         return full, [n for n in later if self.folder.has(_name(_ADDED, n))]
 
     def _begun(self, kind: str, before: int | None) -> list[int]:
-        names = StoragePath(self.folder.spark, self.folder.path(kind)).child_names()
-        numbers = [
-            int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))
-        ]
-        return sorted(n for n in numbers if before is None or n < before)
+        return [n for n in self._numbers(kind) if before is None or n < before]
+
+    def _numbers(self, parent: str) -> list[int]:
+        """The numbers of the subfolders named like ``version=3``, in order."""
+        matches = map(_NUMBERED.fullmatch, self._storage(parent).child_names())
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _storage(self, name: str) -> StoragePath:
+        return StoragePath(self.folder.spark, self.folder.path(name))
 
 
 def _name(kind: str, version: int) -> str:

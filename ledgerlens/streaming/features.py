@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.features import features_from_sums, invoice_sums, roll_up
 from ledgerlens.plans.ledger import ledger_table, merge_updates, store_ledger
+from ledgerlens.scratch import as_lookup, materialize
 from ledgerlens.session import concurrently
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
@@ -54,7 +55,7 @@ class LiveFeatures:
         replaced = self._ledger.read(before=version).join(applied, "line_seq", "left_semi")
         withdrawn = _sums(replaced).withColumns({name: -F.col(name) for name in _ADDITIVE})
         changes = self._invoices.add(version, _sums(applied).union(withdrawn))
-        touched = changes.select("customerid").distinct()
+        touched = as_lookup(materialize(changes.select("customerid").distinct()))
 
         standing = (
             self._invoices.read(before=version + 1)
