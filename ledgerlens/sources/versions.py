@@ -1,33 +1,36 @@
 """A table that changes over time, kept as plain Parquet folders with a number."""
 
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.errors import MissingInputError
 from ledgerlens.sources.buckets import read_bucketed, write_bucketed
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.paths import StoragePath
 
-_FULL, _ADDED = "full", "added"
+_FULL, _ADDED, _LAYOUT = "full", "added", "_layout"
 _MAX_PENDING = 16
 _NUMBERED = re.compile(r"[a-z]+=(\d+)")
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """The latest ``full/version=N`` folder, plus the ``added/version=N`` folders after it.
 
     With a ``key``, an added row replaces the earlier row of that key; without, it is appended.
     Upserts are folded into a new full version once 16 of them have piled up.
+
     A version counts once Spark has marked it as finished, and is never written twice. So readers
     see no partial change, and a step that is repeated after a failure takes effect once.
     """
 
-    folder: OutputFolder
-    key: str | None = None
+    def __init__(self, folder: OutputFolder, key: str | None = None):
+        self.folder = folder
+        self.key = key
+        # Once known, the schema saves every later read the job that would infer it.
+        self._schema: StructType | None = None
 
     def use_buckets(self, n_buckets: int) -> None:
         """Bucket the full versions by the key, so that applying changes never shuffles them.
@@ -35,7 +38,7 @@ class VersionedTable:
         This has to be decided before the first write, and holds for good.
         """
         if self.latest_version() is None and not self._n_buckets(_FULL):
-            self._storage(f"_layout/buckets={n_buckets}").make_folder()
+            self._storage(f"{_LAYOUT}/buckets={n_buckets}").make_folder()
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -43,7 +46,7 @@ class VersionedTable:
 
     def add(self, version: int, rows: DataFrame) -> DataFrame:
         """Upsert or append ``rows``, and return them as written."""
-        written = self._write(_ADDED, version, rows)
+        written = self._write(_ADDED, version, rows).drop("version")
         if self.key and len(self._parts(version + 1)[1]) >= _MAX_PENDING:
             self.replace(version, self.read(before=version + 1))
         return written
@@ -55,56 +58,58 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version."""
         full, added = self._parts(before)
-        base = None if full is None else self._read(_FULL, full)
+        if full is None and not added:
+            raise MissingInputError(f"Nothing has been written to {self.folder.location}")
         if not added:
-            if base is None:
-                raise MissingInputError(f"Nothing has been written to {self.folder.location}")
-            return base
-
-        paths = [self.folder.path(_name(_ADDED, version)) for version in added]
-        reader = self.folder.spark.read.option("basePath", self.folder.path(_ADDED))
-        changes = reader.parquet(*paths)
-        if self.key and base is not None:
-            base = base.join(changes, self.key, "left_anti")
+            return self._read(_FULL, [full])
+
+        changes = standing = self._read(_ADDED, added)
         if self.key and len(added) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
             aged = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = aged.where("_age = 1")
-        changes = changes.drop("version", "_age")
-        return changes if base is None else changes.unionByName(base)
+            standing = aged.where("_age = 1")
+        standing = standing.drop("version", "_age")
+        if full is None:
+            return standing
+        base = self._read(_FULL, [full])
+        return standing.unionByName(base.join(changes, self.key, "left_anti") if self.key else base)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
-        name, n_buckets = _name(kind, version), self._n_buckets(kind)
+        name = _name(kind, version)
+        self._schema = rows.schema
         if not self.folder.has(name):
-            if not n_buckets:
-                return self.folder.write_table(name, rows)
             self.folder.set_aside(name)
-            write_bucketed(rows, self.folder.path(name), self.key, n_buckets)
-        return self._read(kind, version)
-
-    def _read(self, kind: str, version: int) -> DataFrame:
-        name, n_buckets = _name(kind, version), self._n_buckets(kind)
-        if n_buckets:
-            return read_bucketed(self.folder.spark, self.folder.path(name), self.key, n_buckets)
-        return self.folder.read_table(name)
+            if n_buckets := self._n_buckets(kind):
+                write_bucketed(rows, self.folder.path(name), self.key, n_buckets)
+            else:
+                rows.write.parquet(self.folder.path(name))
+        return self._read(kind, [version])
+
+    def _read(self, kind: str, versions: list[int]) -> DataFrame:
+        """One full version, or added ones with their number in the column ``version``."""
+        spark = self.folder.spark
+        paths = [self.folder.path(_name(kind, version)) for version in versions]
+        if n_buckets := self._n_buckets(kind):
+            return read_bucketed(spark, *paths, self.key, n_buckets)
+        self._schema = self._schema or spark.read.parquet(paths[-1]).schema
+        options = {"basePath": self.folder.path(_ADDED)} if kind == _ADDED else {}
+        return spark.read.schema(self._schema).options(**options).parquet(*paths)
 
     def _n_buckets(self, kind: str) -> int:
-        return max(self._numbers("_layout"), default=0) if kind == _FULL and self.key else 0
+        return max(self._numbers(_LAYOUT), default=0) if kind == _FULL and self.key else 0
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The latest finished full version, and the finished additions that follow it."""
-        newest_first = reversed(self._begun(_FULL, before))
+        newest_first = reversed(self._numbers(_FULL, before))
         full = next((n for n in newest_first if self.folder.has(_name(_FULL, n))), None)
-        later = [n for n in self._begun(_ADDED, before) if full is None or n > full]
+        later = [n for n in self._numbers(_ADDED, before) if full is None or n > full]
         return full, [n for n in later if self.folder.has(_name(_ADDED, n))]
 
-    def _begun(self, kind: str, before: int | None) -> list[int]:
-        return [n for n in self._numbers(kind) if before is None or n < before]
-
-    def _numbers(self, parent: str) -> list[int]:
+    def _numbers(self, parent: str, before: int | None = None) -> list[int]:
         """The numbers of the subfolders named like ``version=3``, in order."""
         matches = map(_NUMBERED.fullmatch, self._storage(parent).child_names())
-        return sorted(int(match[1]) for match in matches if match)
+        numbers = sorted(int(match[1]) for match in matches if match)
+        return [n for n in numbers if before is None or n < before]
 
     def _storage(self, name: str) -> StoragePath:
         return StoragePath(self.folder.spark, self.folder.path(name))
