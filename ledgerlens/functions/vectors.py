@@ -40,21 +40,23 @@ def map_vectors(
     column: str,
     kernel: Callable[[np.ndarray], Sequence[np.ndarray]],
     results: str,
+    keep: bool = False,
     chunk_rows: int = 256,
 ) -> DataFrame:
-    """Replace a vector column by the columns ``results`` that ``kernel`` computes from a matrix.
+    """Add the columns ``results`` that ``kernel`` computes from a vector column as a matrix.
 
-    The kernel sees chunks that are small enough for its working set to stay in the CPU cache.
+    The vector column is dropped unless ``keep`` is set. The kernel sees chunks that are small
+    enough for its working set to stay in the CPU cache.
     """
-    kept = [field for field in frame.schema if field.name != column]
+    kept = [field for field in frame.schema if keep or field.name != column]
     schema = StructType(kept + StructType.fromDDL(results).fields)
-    names = schema.names
+    names, kept_names = schema.names, [field.name for field in kept]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch[column])
             pieces = [kernel(matrix[rows]) for rows in chunks(len(matrix), chunk_rows)]
             computed = [to_arrow(np.concatenate(parts)) for parts in zip(*pieces)]
-            yield pa.record_batch(batch.drop_columns(column).columns + computed, names=names)
+            yield pa.record_batch(batch.select(kept_names).columns + computed, names=names)
 
     return frame.mapInArrow(apply, schema)

@@ -60,10 +60,10 @@ def reduce_partitions(
     return merged(rows) if rows else None
 
 
-def add_up(left: Summary, right: Summary) -> Summary:
-    """Merge two summaries that are equally nested lists and dicts of numbers and arrays."""
-    if isinstance(left, dict):
-        return {name: add_up(value, right[name]) for name, value in left.items()}
+def add_up(left: Summary | None, right: Summary | None) -> Summary | None:
+    """Merge two summaries that are equally nested lists of numbers and arrays."""
+    if left is None or right is None:
+        return right if left is None else left
     if isinstance(left, (list, tuple)):
         return [add_up(a, b) for a, b in zip(left, right, strict=True)]
     return left + right

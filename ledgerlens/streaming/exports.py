@@ -22,7 +22,7 @@ def maintain_clean_lines(feed: Feed, outputs: OutputFolder) -> StreamingQuery:
     """Ingest every arriving file exactly once. A refused file is reported and stops nothing."""
 
     def ingest(text: DataFrame, batch: int) -> None:
-        exports = parse_exports(text)
+        exports = parse_exports(text, feed.folder)
         try:
             log_refusals(exports)
             tables = rejects(exports) | {CLEAN_LINES: clean_export_lines(exports)}
