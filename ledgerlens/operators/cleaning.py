@@ -44,6 +44,11 @@ def with_line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_total", round_money(total))
 
 
+def sold_items(lines: DataFrame) -> DataFrame:
+    """The lines that sell something, with their totals, whoever bought it and whenever."""
+    return with_line_total(drop_cancellations(keep_positive(lines)))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The typed lines that are real sales to known customers, with their totals.
 
@@ -51,16 +56,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     all stay, and other columns pass through.
     """
     numbered = lines.withColumn("invoice_no", normalize_text(F.col("invoice_no")))
-    return _sales(numbered)
+    return sold_items(drop_null_keys(numbered))
 
 
 def clean_lines_loosely(lines: DataFrame) -> DataFrame:
     """Like ``clean_lines``, with invoice numbers left as written and totals always recomputed."""
-    return _sales(lines.drop("line_total"))
-
-
-def _sales(lines: DataFrame) -> DataFrame:
-    return with_line_total(drop_cancellations(keep_positive(drop_null_keys(lines))))
+    return sold_items(drop_null_keys(lines.drop("line_total")))
 
 
 def type_lines(text_lines: DataFrame, numeric_ids: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import constant, doubles
 from ledgerlens.functions.numbers import days_between, sum_money
+from ledgerlens.operators.cleaning import drop_null_keys, sold_items
 from ledgerlens.operators.ordering import percentile_ranks
 from ledgerlens.scratch import Materialized, as_lookup, materialize
 
@@ -39,12 +40,17 @@ def invoice_baskets(lines: DataFrame) -> DataFrame:
 def invoice_sums(lines: DataFrame, *finer: Column | str) -> DataFrame:
     """What the clean lines add up to per customer and invoice, and per ``finer`` keys."""
     return lines.groupBy(F.col("customer_id").alias("customerid"), "invoice_no", *finer).agg(
+        *_line_sums(), F.max("invoice_ts").alias("last_date")
+    )
+
+
+def _line_sums() -> list[Column]:
+    return [
         F.count("*").alias("n_lines"),
         F.count("stock_code").alias("n_items"),
         sum_money(F.col("line_total")).alias("exact_spend"),
         F.sum("quantity").alias("item_qty_sum"),
-        F.max("invoice_ts").alias("last_date"),
-    )
+    ]
 
 
 def roll_up(sums: DataFrame, keys: Sequence[str], tx_count: Column) -> DataFrame:
@@ -79,6 +85,21 @@ def customer_features(lines: DataFrame, favor_recent: bool = False) -> DataFrame
     return features_from_sums(customer_sums(lines), favor_recent)
 
 
+def features_from_orders(
+    items: DataFrame, heads: DataFrame, favor_recent: bool = False
+) -> DataFrame:
+    """``customer_features`` from uncleaned order items and one head per ``order_key``.
+
+    Items are cleaned and summed per order before they meet their heads. That shrinks the join,
+    even for a huge order, and lets it reuse the shuffle of the sum.
+    """
+    orders = sold_items(items).groupBy("order_key").agg(*_line_sums())
+    invoices = orders.join(drop_null_keys(heads), "order_key").withColumnsRenamed(
+        {"customer_id": "customerid", "invoice_ts": "last_date"}
+    )
+    return features_from_sums(roll_up(invoices, ["customerid"], F.count("*")), favor_recent)
+
+
 def features_from_sums(sums: DataFrame, favor_recent: bool = False) -> DataFrame:
     """``customer_features`` from ``customer_sums`` that were computed or stored earlier."""
     ranked = percentile_ranks(_measured(sums), _RANKED, "customerid")

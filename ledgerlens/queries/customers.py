@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.arrays import spread_vector
 from ledgerlens.operators import features, sampling
-from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.scaling import standardize
 from ledgerlens.queries.cleaning import (
     CLEAN_TRANSACTIONS_SQL,
     UPSERT_LINE_UPDATES_SQL,
     clean_transactions,
 )
-from ledgerlens.sources.orders import order_lines
+from ledgerlens.sources.orders import order_heads, order_items
 from ledgerlens.sources.tables import read_table
 
 
@@ -144,8 +143,10 @@ SELECT period AS quarter_start, {_FEATURES} FROM ({_ranked_sql(_LINES_TO_QUARTER
 
 def features_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer features from separate tables of orders, order lines and products."""
-    tables = [read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")]
-    return features.customer_features(clean_lines(order_lines(*tables)))
+    items = order_items(
+        read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part")
+    )
+    return features.features_from_orders(items, order_heads(read_table(spark, data_dir, "orders")))
 
 
 FEATURES_FROM_ORDERS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Invoice lines from a warehouse that keeps orders, order lines and products apart."""
+"""Invoices from a warehouse that keeps orders, order lines and products in separate tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,22 +6,26 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import CANCELLATION_PREFIX
 
 
-def order_lines(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
-    """One typed, uncleaned line per order line whose order and product are known.
+def order_items(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """What was sold under each ``order_key``, for the order lines whose product is known.
 
     A returned line becomes a cancellation.
     """
     prefix = F.when(F.col("l_returnflag") == "R", CANCELLATION_PREFIX).otherwise("")
     quantity = F.col("l_quantity")
-    return (
-        lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .select(
-            F.concat(prefix, F.col("l_orderkey").cast("string")).alias("invoice_no"),
-            F.col("l_partkey").cast("string").alias("stock_code"),
-            F.when(quantity < 2.0**63, quantity.try_cast("bigint")).alias("quantity"),
-            F.col("o_orderdate").cast("timestamp_ntz").alias("invoice_ts"),
-            F.col("p_retailprice").cast("double").alias("price"),
-            F.col("o_custkey").cast("bigint").alias("customer_id"),
-        )
+    return lineitem.join(part, F.col("l_partkey") == F.col("p_partkey")).select(
+        F.col("l_orderkey").alias("order_key"),
+        F.concat(prefix, F.col("l_orderkey").cast("string")).alias("invoice_no"),
+        F.col("l_partkey").cast("string").alias("stock_code"),
+        F.when(quantity < 2.0**63, quantity.try_cast("bigint")).alias("quantity"),
+        F.col("p_retailprice").cast("double").alias("price"),
+    )
+
+
+def order_heads(orders: DataFrame) -> DataFrame:
+    """Who placed each ``order_key`` and when. Joined to ``order_items``, it gives invoice lines."""
+    return orders.select(
+        F.col("o_orderkey").alias("order_key"),
+        F.col("o_orderdate").cast("timestamp_ntz").alias("invoice_ts"),
+        F.col("o_custkey").cast("bigint").alias("customer_id"),
     )

@@ -156,7 +156,7 @@ def lstm_state(weights: dict[str, np.ndarray], context) -> np.ndarray:
     output = cell = np.zeros(len(weights["seq_recurrent"]))
     for token in filter(None, context):
         gates = weights["seq_embedding"][token] @ weights["seq_input"] + weights["seq_bias"][0]
-        i, f, g, o = np.split(gates + output @ weights["seq_recurrent"], 4)
+        i, f, g, o = (gates + output @ weights["seq_recurrent"]).reshape(4, -1)
         cell = sigmoid(f) * cell + sigmoid(i) * np.tanh(g)
         output = sigmoid(o) * np.tanh(cell)
     return output

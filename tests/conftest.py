@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlens.session import BROADCAST_ROWS, ROWS_PER_TASK, build_session
+from ledgerlens.session import build_session
 from ledgerlens.sources.outputs import OutputFolder
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     # Two attempts per task, so that tests can make the first one fail.
@@ -60,10 +62,7 @@ def set_options(spark):
 
 @pytest.fixture
 def as_if_huge(set_options):
-    """Makes small inputs take the paths of large ones: sliced orderings and no broadcasts."""
-    set_options(
-        {ROWS_PER_TASK: "40", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    set_options(AS_IF_HUGE)
 
 
 @pytest.fixture(params=["small", "huge"])

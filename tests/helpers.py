@@ -10,11 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.vectors import to_matrix
-from ledgerlens.session import small_table
+from ledgerlens.session import BROADCAST_ROWS, ROWS_PER_TASK, small_table
 from ledgerlens.sources.tables import SCHEMAS
 
 START = datetime(2023, 1, 1, 10)
 
+# Options that send small inputs down the paths of large ones: sliced orderings, no broadcasts.
+AS_IF_HUGE = {
+    ROWS_PER_TASK: "40",
+    BROADCAST_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def line(**changes) -> dict:
     """A valid ledger line, with ``changes``."""
@@ -76,9 +83,9 @@ def in_order(unordered) -> list[tuple]:
     return sorted(map(tuple, unordered), key=key)
 
 
-def assert_same_rows(actual: DataFrame, expected) -> None:
+def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Equal up to the order of rows and the last digits of doubles."""
-    got = rows(actual)
+    got = rows(actual) if isinstance(actual, DataFrame) else in_order(actual)
     if isinstance(expected, DataFrame):
         expected = expected.select(*actual.columns).collect()
     wanted = in_order(expected)
