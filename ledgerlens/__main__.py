@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1 if missing else 0
         overview = run_analysis(spark, arguments.exports, arguments.output, settings)
         overview.orderBy("anomaly_rank").show(10)
-    except AnalysisError as error:
+    except (AnalysisError, FileNotFoundError, json.JSONDecodeError) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     return 0

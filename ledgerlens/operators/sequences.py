@@ -88,8 +88,8 @@ def sku_vocabulary(
     )
 
 
-def _tokens(lines: DataFrame, vocabulary: Materialized) -> DataFrame:
-    known = purchases(lines).join(as_lookup(vocabulary), "sku", "left")
+def _encoded(bought: DataFrame, vocabulary: Materialized) -> DataFrame:
+    known = bought.join(as_lookup(vocabulary), "sku", "left")
     return known.select(
         "customerid", *_ORDER, F.coalesce("token_id", F.lit(UNKNOWN)).alias("token_id")
     )
@@ -97,7 +97,7 @@ def _tokens(lines: DataFrame, vocabulary: Materialized) -> DataFrame:
 
 def encoded_sequences(lines: DataFrame, vocabulary: Materialized) -> DataFrame:
     """``purchase_sequences`` with token ids for SKUs. All rare SKUs share one id."""
-    parts = _positioned(_tokens(lines, vocabulary), _heavy_buyers(lines))
+    parts = _positioned(_encoded(purchases(lines), vocabulary), _heavy_buyers(lines))
     return reduce(DataFrame.union, [part.select("customerid", "pos", "token_id") for part in parts])
 
 
@@ -141,7 +141,7 @@ def training_windows(
     lines: DataFrame, vocabulary: Materialized, length: int = 50
 ) -> TrainingWindows:
     """The samples of the next-SKU model. Fails if no customer has three purchases."""
-    parts = _positioned(_tokens(lines, vocabulary), _heavy_buyers(lines))
+    parts = _positioned(_encoded(purchases(lines), vocabulary), _heavy_buyers(lines))
     # Cutting runs before the union lets ordinary customers stay where their window put them.
     runs = reduce(DataFrame.union, [_cut_runs(part, length) for part in parts])
     stored = materialize(runs, n_windows=F.sum("n_windows"))
@@ -172,26 +172,28 @@ def _cut_runs(tokens: DataFrame, length: int) -> DataFrame:
     )
 
 
-def latest_purchases(bought: DataFrame, item: str, length: int) -> DataFrame:
-    """Per customer, ``n_lines`` and the ``latest`` lines as structs of order and ``item``.
+def latest_purchases(
+    lines: DataFrame, length: int, vocabulary: Materialized | None = None
+) -> DataFrame:
+    """Per customer, ``n_lines`` and the ``latest`` of them, oldest first.
 
-    Spark applies the rank limit before the shuffle, so each task sends on at most ``length``
-    lines of any customer.
+    Each is a struct of the ordering columns and the ``sku``, or with a vocabulary its
+    ``token_id``. Spark applies the rank limit before the shuffle, so each task sends on at most
+    ``length`` lines of any customer.
     """
-    newest_first = Window.partitionBy("customerid").orderBy(*map(F.desc, _ORDER))
-    latest = (
-        bought.withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= length)
-        .groupBy("customerid")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, item))).alias("latest"))
-    )
+    bought = purchases(lines)
+    age = F.row_number().over(Window.partitionBy("customerid").orderBy(*map(F.desc, _ORDER)))
+    newest, item = bought.withColumn("age", age).where(F.col("age") <= length), "sku"
+    if vocabulary is not None:
+        newest, item = _encoded(newest, vocabulary), "token_id"
+    latest = F.sort_array(F.collect_list(F.struct(*_ORDER, item))).alias("latest")
     sizes = bought.groupBy("customerid").agg(F.count("*").alias("n_lines"))
-    return sizes.join(latest, "customerid")
+    return sizes.join(newest.groupBy("customerid").agg(latest), "customerid")
 
 
 def last_windows(lines: DataFrame, vocabulary: Materialized, length: int = 50) -> DataFrame:
     """Each customer's latest tokens as a left-padded ``context``, and their ``n_tokens`` in all."""
-    return latest_purchases(_tokens(lines, vocabulary), "token_id", length).select(
+    return latest_purchases(lines, length, vocabulary).select(
         "customerid",
         F.col("n_lines").alias("n_tokens"),
         pad_left(F.col("latest.token_id"), length, PADDING).alias("context"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.arrays import last_items
 from ledgerlens.functions.numbers import sum_money
 from ledgerlens.operators.cleaning import clean_lines
-from ledgerlens.operators.sequences import latest_purchases, purchases
+from ledgerlens.operators.sequences import latest_purchases
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 from ledgerlens.streaming.feeds import Feed
@@ -57,8 +57,8 @@ def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) ->
     """Keep each customer's latest purchases, with their times, by which late lines are placed."""
     table = recent_purchases_table(outputs)
 
-    def merge(bought: DataFrame, batch: int) -> None:
-        changed = latest_purchases(bought, "sku", length)
+    def merge(lines: DataFrame, batch: int) -> None:
+        changed = latest_purchases(lines, length)
         if table.latest_version(before=batch) is not None:
             known = table.read(before=batch).selectExpr(
                 "customerid", "n_lines AS n_earlier", "latest AS earlier"
@@ -71,7 +71,9 @@ def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) ->
             )
         table.add(batch, changed)
 
-    bought = purchases(clean_lines(feed.table(outputs.spark, "invoice_lines")))
+    # Spark does not prune columns across ``foreachBatch``.
+    needed = ("customer_id", "invoice_ts", "line_seq", "stock_code")
+    bought = clean_lines(feed.table(outputs.spark, "invoice_lines")).select(*needed)
     return feed.start(bought, "append", table.folder, merge)
 
 
