@@ -77,8 +77,8 @@ def _replacements(line: str, cipher: Feistel, kinds: Collection[str]) -> list[tu
     found, taken = [], bytearray(len(line))
     for kind, (pattern, rewriter) in FORMATS.items():
         for match in re.finditer(pattern, line) if kind in kinds else ():
-            start, end = match.span()
-            if not any(taken[start:end]) and (pseudonym := rewriter(match[0], cipher)):
+            start, end = match.span(match.lastindex or 0)
+            if not any(taken[start:end]) and (pseudonym := rewriter(line[start:end], cipher)):
                 taken[start:end] = b"\1" * (end - start)
                 found.append((start, end, kind, pseudonym))
     return sorted(found)

@@ -161,10 +161,7 @@ def _email(value: str, cipher: Feistel) -> str:
 
 def _secret(value: str, cipher: Feistel) -> str | None:
     """The value assigned to a key, token or password. One without a digit is taken for a word."""
-    assignment, token = re.fullmatch(r"(.*[ :=\"'])(.*)", value).groups()
-    if not _digits(token):
-        return None
-    return assignment + _permute_characters(token, _TOKEN_CLASSES, cipher, "secret")
+    return _permute_characters(value, _TOKEN_CLASSES, cipher, "secret") if _digits(value) else None
 
 
 def _access_key(value: str, cipher: Feistel) -> str:
@@ -177,12 +174,13 @@ def _alone(pattern: str) -> str:
     return rf"(?<![0-9A-Za-z])(?<![0-9][-./])(?:{pattern})(?![0-9]|[-./][0-9])"
 
 
-# Each format's pattern and rewriter. Where matches overlap, the format listed first has the text.
+# Each format's pattern and rewriter. A group, if the pattern has one, marks the value within the
+# match. Where values overlap, the format listed first has the text.
 FORMATS = {
     "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     "access_key": (_alone("AKIA[0-9A-Z]{16}"), _access_key),
     "secret": (
-        r"(?i:key|token|secret|password)[\"']? ?[:=] ?[\"']?[0-9A-Za-z_+/-]{16,512}",
+        r"(?i:key|token|secret|password)[\"']? ?[:=] ?[\"']?([0-9A-Za-z_+/-]{16,512})",
         _secret,
     ),
     "iban": (_alone(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?"), _iban),
