@@ -3,11 +3,15 @@
 Unlike ``rand``, they do not change with the order of rows, the partitioning or a retried task.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_GAMMA, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
 
 def random_bits(seed: int, *keys: Column | str) -> Column:
     """A bigint that is uniform over its whole range."""
@@ -17,3 +21,20 @@ def random_bits(seed: int, *keys: Column | str) -> Column:
 def random_fraction(seed: int, *keys: Column | str) -> Column:
     """A double that is uniform from 0 up to but excluding 1."""
     return F.shiftrightunsigned(random_bits(seed, *keys), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble of unsigned 64-bit values."""
+    mixed = values + np.uint64(_GAMMA)
+    mixed ^= mixed >> 30
+    mixed *= _FIRST
+    mixed ^= mixed >> 27
+    mixed *= _SECOND
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def random_fractions(salts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Within a task: a uniform fraction for every salt (rows) and integer key (columns)."""
+    bits = mix(salts[:, None] + mix(keys.astype(np.uint64)))
+    return (bits >> (64 - _DOUBLE_BITS)) / 2.0**_DOUBLE_BITS

@@ -59,6 +59,7 @@ class Spool:
     """A DataFrame written to Parquet, for intermediate data that later passes read in part.
 
     The spool makes its own folder, which lasts until ``release`` or the end of the application.
+    As a context manager it gives its ``frame``, and releases itself on exit.
     """
 
     def __init__(self, frame: DataFrame, partition_by: str | None = None):
@@ -69,6 +70,12 @@ class Spool:
         self._folder.file_system.deleteOnExit(self._folder.path)
         self.frame = spark.read.schema(frame.schema).parquet(folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.frame
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Give the space back. ``frame`` cannot be read afterwards."""
         self._folder.file_system.delete(self._folder.path, True)
