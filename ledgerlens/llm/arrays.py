@@ -6,19 +6,7 @@ A ragged array is a flat array of values with ``bounds``: row i is ``bounds[i]:b
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GAMMA, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of unsigned 64-bit values."""
-    mixed = values + np.uint64(_GAMMA)
-    mixed ^= mixed >> 30
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    mixed ^= mixed >> 31
-    return mixed
+from ledgerlens.functions.draws import mix
 
 
 def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ledgerlens.llm.arrays import mix
+from ledgerlens.functions.draws import mix
 
 DIGEST_BYTES = 32
 

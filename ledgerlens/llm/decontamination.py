@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import AnalysisError
-from ledgerlens.llm.arrays import mix, owners, to_lists
+from ledgerlens.functions.draws import mix
+from ledgerlens.llm.arrays import owners, to_lists
 from ledgerlens.llm.bitsets import gather_bits, slot_column, slots
 from ledgerlens.llm.documents import (
     ROW_KEY,

@@ -72,9 +72,8 @@ def fit_language_filters(
     They take ``2 ** slot_bits`` bits per language, and more than 256 languages are refused.
     Repeated rows count each time. A language whose texts have no letter is not learned.
     """
-    counts = Spool(_ngram_counts(labelled, settings.order))
-    try:
-        totals = counts.frame.groupBy("lang").agg(F.sum("n").alias("total"))
+    with Spool(_ngram_counts(labelled, settings.order)) as counts:
+        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         ranked = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
         if len(ranked) > MAX_LANGUAGES:
             raise AnalysisError(f"The column lang has more than {MAX_LANGUAGES} values")
@@ -82,7 +81,7 @@ def fit_language_filters(
         languages = small_table(labelled.sparkSession, numbered, "no int, lang string, total long")
         rate = F.col("n") / F.col("total")
         members = (
-            counts.frame.join(F.broadcast(languages), "lang")
+            counts.join(F.broadcast(languages), "lang")
             .where(rate >= settings.min_rate)
             .withColumn("share", rate / F.max(rate).over(Window.partitionBy("ngram")))
             .where(F.col("share") >= settings.min_share)
@@ -92,8 +91,6 @@ def fit_language_filters(
         bit = F.col("slot") * (8 * mask_bytes) + F.col("no")
         bits = members.select("no", slot.alias("slot")).select(bit.alias("bit"))
         masks = gather_bits(bits, 8 * mask_bytes << settings.slot_bits).reshape(-1, mask_bytes)
-    finally:
-        counts.release()
     return LanguageFilters([row.lang for row in ranked], masks, settings)
 
 

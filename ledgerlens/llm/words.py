@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerlens.llm.arrays import at_every_byte, bounds_of, mix, ranges
+from ledgerlens.functions.draws import mix
+from ledgerlens.llm.arrays import at_every_byte, bounds_of, ranges
 
 _SPACE = ord(" ")
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
