@@ -142,7 +142,7 @@ def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Featurizer:
-    """Turns texts into the damped counts of the chosen words, relative to the text's length."""
+    """Turns texts into how often they have each chosen word per hundred words."""
 
     def __init__(self, slots: np.ndarray):
         self._slots, self._column_of = slots, None
@@ -156,8 +156,8 @@ class _Featurizer:
         known = np.flatnonzero(columns)
         cells, counts = tally(words.text_of(known) << 16 | columns[known] - 1)
         row = cells >> 16
-        # Between presence and density: one word weighs less in a book, but a passage still shows.
-        value = (1 + np.log(counts)) * (100 / (words.counts[row] + 25)) ** 0.75
+        # A damped density: a text says the same if it is repeated, and a passage still shows.
+        value = (100 * counts / (words.counts[row] + 25)) ** 0.75
         return SparseRows(row, cells & 0xFFFF, value, len(texts))
 
 
