@@ -10,6 +10,7 @@ import heapq
 import re
 import sys
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ _LOCKSTEP_SYMBOLS = 48
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceVocabulary:
     """Lookup tables of a model. The id ``len(surfaces)`` stands for a character without a piece."""
 
@@ -102,11 +103,16 @@ class PieceVocabulary:
         """The text of every list of ids. Each byte that is not UTF-8 becomes U+FFFD."""
         ids, bounds = from_lists(id_lists)
         surfaces = self.surfaces.take(ids)
-        joined = pc.binary_join(to_lists(surfaces, bounds), b"").to_pylist()
-        visible = np.append(np.flatnonzero(pc.binary_length(surfaces)), len(ids))
-        first = visible[np.searchsorted(visible, bounds[:-1])]
-        has_prefix = np.append(self.opens_word[ids], False)[first]
-        return [_as_text(raw[len(self.prefix) * bool(cut) :]) for raw, cut in zip(joined, has_prefix)]
+        is_visible = pc.binary_length(surfaces).to_numpy() > 0
+        # A control id shows nothing, but the bytes on either side of it form no character.
+        cuts = np.union1d(bounds, np.flatnonzero(~is_visible))
+        parts = list(map(_as_text, pc.binary_join(to_lists(surfaces, cuts), b"").to_pylist()))
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
+        has_prefix = np.append(self.opens_word[ids], False)[visible[visible.searchsorted(bounds)]]
+        return [
+            "".join(parts[first:end])[len(self.prefix) * bool(cut) :]
+            for (first, end), cut in zip(pairwise(cuts.searchsorted(bounds)), has_prefix)
+        ]
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         sizes = pc.utf8_length(segments).to_numpy()

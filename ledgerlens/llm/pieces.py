@@ -24,7 +24,7 @@ _SLICE_BYTES = 6 << 20
 _NORMALIZATION_PROBE = "  Two  spaces,\ta ﬁne café Ａ\n"
 
 
-@dataclass
+@dataclass(repr=False)
 class PieceModel:
     """A model file's content. One in ``check_every`` texts of a batch is checked; 1 checks all."""
 
