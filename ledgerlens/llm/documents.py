@@ -88,9 +88,18 @@ def finish_step(frame: DataFrame) -> Spool:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def lookup(narrow: DataFrame) -> DataFrame:
+    """``narrow`` stored and counted, as the side of a join in which a key may be hot.
+
+    Few rows are broadcast. Otherwise Spark splits the hot partitions of the join, which it cannot
+    do while one side is still the output of an aggregate.
+    """
+    return as_lookup(materialize(narrow))
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not a ``row_key`` of ``unwanted``."""
-    keys = as_lookup(materialize(unwanted.select("row_key").distinct()))
+    keys = lookup(unwanted.select("row_key").distinct())
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
 
 

@@ -16,8 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens.llm.cuckoo import CuckooFilter, LiveDigests
-from ledgerlens.llm.documents import kept_once, row_key, text_bytes, without_rows
-from ledgerlens.scratch import Spool, as_lookup, materialize
+from ledgerlens.llm.documents import (
+    finish_step,
+    kept_once,
+    lookup,
+    row_key,
+    text_bytes,
+    texts_by_key,
+    without_rows,
+)
+from ledgerlens.scratch import Spool, materialize
 from ledgerlens.session import small_table, task_count
 
 _SHARDS = "shard int, filter binary, digests array<binary>, copies array<long>"
@@ -117,7 +125,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows all count in ``group_size`` and share their verdict. A row without an id is kept
     only if its group has no id at all.
     """
-    groups = as_lookup(materialize(_copies(docs).distinct()))
+    groups = lookup(_copies(docs).distinct())
     rows = docs.select(row_key(docs).alias("row_key"), F.sha2(text_bytes(docs), 256).alias("sha"))
     keep_id = F.coalesce("keep_id", "row_key.doc_id")
     return rows.join(groups, "row_key", "left").select(
@@ -137,7 +145,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_known(arrivals: DataFrame, index: DigestIndex, corpus: DataFrame) -> DataFrame:
     """The rows of ``arrivals`` whose text is not in ``corpus``, the documents of ``index``."""
-    hits = as_lookup(materialize(index.probe(arrivals)))
+    hits = lookup(index.probe(arrivals))
     known = _content(arrivals, hits).join(_content(corpus, hits), ["digest", "text"], "left_semi")
     return without_rows(arrivals, known)
 
@@ -148,19 +156,18 @@ def _digest(text: Column) -> Column:
 
 def _content(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """``digest``, ``row_key`` and ``text`` of the documents whose digest was hit."""
-    texts = docs.select(row_key(docs).alias("row_key"), text_bytes(docs).alias("text"))
-    return texts.withColumn("digest", _digest(F.col("text"))).join(hits, "digest", "left_semi")
+    texts = texts_by_key(docs).withColumn("digest", _digest(F.col("text")))
+    return texts.join(hits, "digest", "left_semi")
 
 
 def _copies(docs: DataFrame) -> DataFrame:
     """``row_key``, ``keep_id`` and ``group_size`` of the rows whose digest occurs more than once."""
     spark = docs.sparkSession
     _, hits = DigestIndex.empty(spark, task_count(spark, docs.count(), _MIN_SHARD_ROWS)).insert(docs)
-    suspects = Spool(_content(docs, as_lookup(materialize(hits))))
-    groups = suspects.frame.groupBy("digest", "text").agg(
-        F.max("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    verified = suspects.frame.join(groups, ["digest", "text"])
-    copies = materialize(verified.select("row_key", "keep_id", "group_size")).frame
-    suspects.release()
-    return copies
+    verdict = F.max("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    with (
+        finish_step(_content(docs, lookup(hits))) as suspects,
+        finish_step(suspects.groupBy("digest", "text").agg(*verdict)) as groups,
+    ):
+        verified = suspects.join(groups, ["digest", "text"])
+        return materialize(verified.select("row_key", "keep_id", "group_size")).frame
