@@ -3,13 +3,13 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 import numpy as np
 
-# What the classifier sees of a block. ``furniture``: markup around it names a menu, an advert or
-# the like. ``article``: 1 inside article markup, -1 outside, 0 if the page has none. ``core``: it
-# lies in the element that directly holds most of the page's prose.
+# What the classifier sees of a block. ``section_level`` is the level of the last heading up to
+# it, 0 without one, and -1 before the page's headline.
 FEATURES = (
     "words",
     "link_density",
@@ -18,11 +18,25 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "heading_level",
-    "furniture",
-    "article",
-    "core",
+    "region",
+    "section_level",
 )
 
+
+class Region(IntEnum):
+    """What the markup around a block says, from the least to the most like an article.
+
+    The core of a page is the element that holds most of its prose, or the headline before that.
+    The article is known to end where its markup does, or a core that has the headline.
+    """
+
+    FURNITURE = 0
+    OUTSIDE_ARTICLE = 1
+    OUTSIDE_CORE = 2
+    UNSTRUCTURED = 3
+    CORE = 4
+
+
 # HTML elements by the part that they play in a page.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt "
@@ -34,10 +48,20 @@ _UNSEEN = frozenset(
     "video".split()
 )
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
-_CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _PARAGRAPHS = frozenset([*_HEADINGS, *"blockquote dd dl dt li ol p pre ul".split()])
+_WHOLE_PAGE = frozenset(["", "html", "body", "main"])
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
+# The open elements that a start tag ends.
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
 # Words by which classes, ids and roles commonly name the parts of a page that are not its article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comment(?:s|list)?|complementary|consent"
@@ -88,8 +112,10 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag("p")
             if not self._open[-1].unseen:
                 self._end_block()
-        if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag):
+        if tag == "a":
             self.handle_endtag(tag)
+        while self._open[-1].tag in _ENDS.get(tag, ()):
+            self._pop()
         parent = self._open[-1]
         element = _Element(tag, len(self.texts))
         if tag in _INLINE or tag in _PARAGRAPHS:
@@ -172,19 +198,34 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
 
     furniture = within(_true_furniture(reader.marked, prose * (heading_level == 0), heading_level))
     article = within(e for e in reader.marked if e.tag == "article") & ~furniture
-    if not article.any():
-        article = within(e for e in reader.marked if e.tag == "main")
-    zone = 2 * article - int(article.any())
+    marked = article if article.any() else within(e for e in reader.marked if e.tag == "main")
+    outside = ~marked & marked.any()
+    eligible = ~furniture & ~outside
+    is_headline = (heading_level == 1) & eligible
+    core = _core(reader.holders, prose * eligible, is_headline)
+    outside |= ~core & ~article & (is_headline & core).any()
+    unstructured = np.full(n_blocks, core.all() and not reader.marked)
+    region = np.select([furniture, outside, ~core & ~article, unstructured, True], list(Region))
+
+    own = np.column_stack([words, 1 - prose / words])
+    beside = np.vstack([np.zeros(2), own, np.zeros(2)])
+    section_level = heading_level[np.maximum.accumulate(np.arange(n_blocks) * (heading_level > 0))]
+    section_level[: is_headline.argmax()] = -1
+    hints = [heading_level, region, section_level]
+    return reader.texts, np.column_stack([own, beside[:-2], beside[2:], *hints])
+
+
+def _core(holders: list[_Element], prose: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
     held: Counter[tuple[int, int]] = Counter()
-    for holder, n_words in zip(reader.holders, (prose * ~furniture * (zone >= 0)).tolist()):
+    for holder, n_words in zip(holders, prose.tolist()):
         held[holder.first, holder.end] += n_words
-
-    features = np.zeros((n_blocks, len(FEATURES)))
-    features[:, 0], features[:, 1] = words, 1 - prose / words
-    features[1:, 2:4], features[:-1, 4:6] = features[:-1, :2], features[1:, :2]
-    features[:, 6], features[:, 7], features[:, 8] = heading_level, furniture, zone
-    features[slice(*max(held, key=held.get)), 9] = 1
-    return reader.texts, features
+    first, end = max(held, key=held.get)
+    core = np.zeros(len(holders), bool)
+    core[first:end] = True
+    for headline in np.flatnonzero(is_headline[:first])[-1:]:
+        if holders[headline].tag not in _WHOLE_PAGE:
+            core[headline : holders[headline].end] = True
+    return core
 
 
 def _without_unfinished_end(html: str) -> str:
@@ -203,6 +244,6 @@ def _true_furniture(marked: list[_Element], prose: np.ndarray, heading_level: np
     def wraps_article(element: _Element) -> bool:
         has_headline = headlines_before[element.end] > headlines_before[element.first]
         has_most = 2 * (prose_before[element.end] - prose_before[element.first]) > prose_before[-1]
-        return element.tag in ("html", "body", "main") or (has_headline and has_most)
+        return element.tag in _WHOLE_PAGE or (has_headline and has_most)
 
     return [element for element in marked if element.furniture and not wraps_article(element)]

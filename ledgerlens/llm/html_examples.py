@@ -1,8 +1,8 @@
 """A small table of made-up pages with their main text, to train on where no better one exists.
 
-The pages combine the usual parts of a site in three styles of markup: with semantic elements, with
-named ``div`` elements, and with no hints at all. Only the amount and the linking of their text
-matter to the classifier, so the words are numbered fillers.
+The pages combine the usual parts of a site in four styles of markup: with semantic elements, with
+named ``div`` elements, with unnamed ones, and flat, with no structure at all. Only the amount and
+the linking of their text matter to the classifier, so the words are numbered fillers.
 """
 
 import random
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import small_table
 
-_STYLES = ("semantic", "named", "bare")
+_STYLES = ("semantic", "named", "bare", "flat")
 
 
-def example_pages(spark: SparkSession, n_pages: int = 450, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text``, which has the article's blocks as its lines."""
     chance = random.Random(seed)
     pages = [_Page(chance, _STYLES[no % len(_STYLES)]).build() for no in range(n_pages)]
@@ -25,6 +25,8 @@ def example_pages(spark: SparkSession, n_pages: int = 450, seed: int = 0) -> Dat
 class _Page:
     def __init__(self, chance: random.Random, style: str):
         self._chance, self._style = chance, style
+        self._has_hints = style in ("semantic", "named")
+        self._clutter = chance.choice([0.0, 0.4, 0.7, 0.9])
         self._block_numbers = count()
         self._main_text: list[str] = []
 
@@ -37,7 +39,7 @@ class _Page:
         return f"<html><body>{before}{story}{after}</body></html>", "\n".join(self._main_text)
 
     def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._chance.random() < 0.6)
+        return "".join(part() for part in parts if self._chance.random() < self._clutter)
 
     def _words(self, fewest: int, most: int) -> str:
         n_words = round(fewest * (most / fewest) ** self._chance.random())
@@ -45,6 +47,8 @@ class _Page:
 
     def _part(self, tag: str, name: str, content: str) -> str:
         """A part of the page in its style. Outside the article, some parts give no hint."""
+        if self._style == "flat":
+            return content if content.startswith("<") else f"<p>{content}</p>"
         if self._style == "bare" or (self._style == "semantic" and not name):
             return f"<div>{content}</div>"
         tag = tag if self._style == "semantic" else "div"
@@ -66,9 +70,14 @@ class _Page:
         return f"<{tag}>{link} {' '.join(words[n_linked:])}</{tag}>"
 
     def _article(self) -> str:
-        headline = self._content("h1", 1, 14) if self._chance.random() < 0.9 else ""
-        body = self._content("p", 2 if self._style == "semantic" else 40, 200)
-        for _ in range(self._chance.randint(0, 12)):
+        headline = self._content("h1", 1, 14) if self._chance.random() < 0.8 else ""
+        n_sections = self._chance.choice([0, 0, 0, 1, 2, 3])
+        sections = "".join(f"<div>{self._section()}</div>" for _ in range(n_sections))
+        return self._part("article", "story", headline + (sections or self._section()))
+
+    def _section(self) -> str:
+        body = self._content("p", 1 if self._style == "semantic" else 20, 200)
+        for _ in range(self._chance.randint(0, 9)):
             draw = self._chance.random()
             if draw < 0.1:
                 body += self._content("h2", 1, 9) + self._content("p", 5, 200)
@@ -76,19 +85,17 @@ class _Page:
                 body += "<ul>" + "".join(self._content("li", 1, 20) for _ in range(3)) + "</ul>"
             elif draw < 0.2:
                 body += self._links(1, 10)
-            elif draw < 0.28 and self._style != "bare":
+            elif draw < 0.28 and self._has_hints:
                 body += self._part("aside", "promo", self._words(2, 60))
             else:
                 body += self._content("p", 1, 300)
-        if self._chance.random() < 0.3:
-            body = f"<div>{body}</div>"
-        return self._part("article", "story", headline + body)
+        return body
 
     def _notice(self) -> str:
         return self._outer("div", "cookie-notice", f'{self._words(6, 40)} <a href="/">w w</a>')
 
     def _masthead(self) -> str:
-        tag = self._chance.choice(["h1", "p"]) if self._style != "bare" else "p"
+        tag = self._chance.choice(["h1", "p"]) if self._has_hints else "p"
         return self._part("header", "header", f"<{tag}>{self._words(1, 6)}</{tag}>")
 
     def _menu(self) -> str:
@@ -105,11 +112,12 @@ class _Page:
         return self._outer("form", "newsletter", f"<p>{self._words(3, 25)}</p><input>")
 
     def _comments(self) -> str:
+        longest = 400 if self._has_hints else 60
         comments = "".join(
-            f"<div><p>{self._words(1, 6)}</p><p>{self._words(2, 60)}</p></div>"
+            f"<div><p>{self._words(1, 6)}</p><p>{self._words(2, longest)}</p></div>"
             for _ in range(self._chance.randint(1, 4))
         )
-        return self._outer("section", "comments", f"<h3>{self._words(1, 3)}</h3>{comments}")
+        return self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{comments}")
 
     def _footer(self) -> str:
         return self._outer("footer", "footer", self._links(1, 3) + self._words(3, 40))

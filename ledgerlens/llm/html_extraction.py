@@ -12,7 +12,7 @@ from ledgerlens.llm.html_blocks import FEATURES, text_blocks
 
 
 def fit_block_classifier(
-    examples: DataFrame, max_blocks: int = 200_000, max_depth: int = 8, min_leaf: int = 20
+    examples: DataFrame, max_blocks: int = 200_000, max_depth: int = 10, min_leaf: int = 5
 ) -> Tree:
     """Grow the tree on pages with ``html`` and their ``main_text``, one block of it per line.
 
