@@ -218,7 +218,7 @@ def context_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.context_report(
         clean_transactions(spark, data_dir),
         customer_measures(spark, data_dir),
-        OutputFolder.fresh(spark, "context_report"),
+        OutputFolder.of_job(spark, "context_report"),
     )
 
 

@@ -1,7 +1,8 @@
 """The folder in which a job keeps its named results."""
 
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,15 +13,20 @@ from ledgerlens.scratch import fresh_folder
 from ledgerlens.session import concurrently
 from ledgerlens.sources.paths import StoragePath
 
+OUTPUT_ROOT = "spark.ledgerlens.outputRoot"
 REPLACED = "_replaced"
+INCOMING = "_incoming"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class OutputFolder:
     """One subfolder per result, holding Parquet or CSV part files.
 
-    Writing a name again replaces its content. Nothing is ever deleted: whatever stood there,
-    finished or not, is kept under ``_replaced`` for the owner's retention rules to deal with.
+    Writing a name again replaces its content, but only once the new content is complete, so a
+    failed write leaves the earlier one in place. Whatever stood there is never deleted; it is kept
+    under ``_replaced`` for the owner's retention rules to deal with.
     """
 
     spark: SparkSession
@@ -31,6 +37,20 @@ class OutputFolder:
         """A new, empty output folder inside the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, purpose))
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, job: str) -> "OutputFolder":
+        """The job's own folder under ``spark.ledgerlens.outputRoot``, where reruns replace outputs.
+
+        Without that option, every run gets a fresh folder. Either way the place is logged.
+        """
+        if root := spark.conf.get(OUTPUT_ROOT, None):
+            outputs = cls(spark, root).subfolder(job)
+            logger.info("%s writes to %s", job, outputs.location)
+        else:
+            outputs = cls.fresh(spark, job)
+            logger.warning("%s is not set, so %s writes to %s", OUTPUT_ROOT, job, outputs.location)
+        return outputs
+
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
 
@@ -43,8 +63,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as Parquet and return the written table."""
-        self.set_aside(name)
-        frame.write.parquet(self.path(name))
+        self._swap_in(name, frame.write.parquet)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -54,8 +73,7 @@ class OutputFolder:
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as CSV with a header and return the written rows."""
-        self.set_aside(name)
-        frame.write.csv(self.path(name), header=True, escape='"')
+        self._swap_in(name, partial(frame.write.csv, header=True, escape='"'))
         return self.read_csv(name, frame.schema)
 
     def read_table(self, name: str) -> DataFrame:
@@ -69,3 +87,9 @@ class OutputFolder:
         earlier = StoragePath(self.spark, self.path(name))
         if earlier.exists():
             earlier.move_to(self.path(f"{REPLACED}/{name}/{uuid.uuid4().hex}"))
+
+    def _swap_in(self, name: str, write: Callable[[str], None]) -> None:
+        incoming = self.path(f"{INCOMING}/{uuid.uuid4().hex}")
+        write(incoming)
+        self.set_aside(name)
+        StoragePath(self.spark, incoming).move_to(self.path(name))

@@ -1,8 +1,13 @@
 """Paths on whichever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_TEXT_CLASS = "org.apache.hadoop.io.Text"
+_CODECS_CLASS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+_LINE_READER_CLASS = "org.apache.hadoop.util.LineReader"
 
 
 class StoragePath:
@@ -20,12 +25,38 @@ class StoragePath:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below this path."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def child_names(self) -> list[str]:
         """The names of the entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The qualified path and the size of this file, or of all in and below this folder."""
+        pending = [self.path]
+        while pending:
+            for status in self.file_system.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getLen()
+
+    def first_line(self, max_bytes: int = 1 << 20) -> bytes:
+        """The first line of this file, which may be compressed."""
+        jvm = self._spark._jvm
+        codec = getattr(jvm, _CODECS_CLASS)(self.file_system.getConf()).getCodec(self.path)
+        stream, line = self.file_system.open(self.path), getattr(jvm, _TEXT_CLASS)()
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            getattr(jvm, _LINE_READER_CLASS)(stream).readLine(line, max_bytes, max_bytes)
+        finally:
+            stream.close()
+        return bytes(line.copyBytes())
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 

@@ -114,3 +114,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run ``frame``, which must not be adaptive, and count the rows that leave its file scans."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
