@@ -1,6 +1,6 @@
 """Settings of the analysis. The defaults are those of the standard run."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any, TypeVar
 
@@ -11,6 +11,18 @@ AnySettings = TypeVar("AnySettings")
 DEFAULT_SEED = 1337
 
 
+@dataclass(frozen=True)
+class ExportSettings:
+    """How CSV exports become clean lines.
+
+    ``date_formats``, such as ``d.M.yyyy H:mm``, are tried in order instead of the standard ones.
+    ``keep_extras`` keeps the columns that the analysis does not use, such as the country.
+    """
+
+    date_formats: Sequence[str] = ()
+    keep_extras: bool = False
+
+
 @dataclass(frozen=True)
 class ClusteringSettings:
     """The K-means sweep.
@@ -32,8 +44,8 @@ class ClusteringSettings:
 class TrainingSettings:
     """Mini-batch Adam with early stopping.
 
-    ``max_shards`` limits how many tasks train side by side; by default, one per core.
-    ``max_local_epochs`` lets a task run several epochs in one go while they are very short.
+    ``shards`` is how many tasks train side by side. By default it grows with the square root of the
+    number of batches. It shapes the model, so it never depends on the cluster.
     """
 
     epochs: int
@@ -41,8 +53,7 @@ class TrainingSettings:
     batch_size: int = 256
     learning_rate: float = 1e-3
     train_share: float = 0.8
-    max_shards: int | None = None
-    max_local_epochs: int = 1
+    shards: int | None = None
 
 
 @dataclass(frozen=True)
@@ -52,7 +63,7 @@ class AutoencoderSettings:
     bottleneck: int = 8
     l2: float = 1e-4
     dropout: float = 0.1
-    training: TrainingSettings = TrainingSettings(epochs=200, patience=10, max_local_epochs=10)
+    training: TrainingSettings = TrainingSettings(epochs=200, patience=10)
 
 
 @dataclass(frozen=True)
@@ -93,6 +104,7 @@ class Settings:
 
     seed: int = DEFAULT_SEED
     favor_recent: bool = False
+    exports: ExportSettings = ExportSettings()
     clustering: ClusteringSettings = ClusteringSettings()
     autoencoder: AutoencoderSettings = AutoencoderSettings()
     sequence: SequenceSettings = SequenceSettings()

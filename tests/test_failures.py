@@ -46,8 +46,8 @@ def test_training_repeats_itself_after_retries(spark):
         "customerid", "point AS values", "if(customerid < 300, 'train', 'validation') AS split"
     )
     statistics = {"ae_mean": np.zeros((1, 6)), "ae_variance": np.ones((1, 6))}
-    loss = autoencoder.ReconstructionLoss(statistics, np.empty((0, 6)), 0.0, 1e-4, 0.1)
-    settings = TrainingSettings(epochs=1, patience=1, batch_size=8, max_shards=2)
+    loss = autoencoder.ReconstructionLoss(statistics, 1e-4, 0.1)
+    settings = TrainingSettings(epochs=1, patience=1, batch_size=8, shards=2)
 
     def trained(expand):
         examples = Examples(units, ["customerid"], 400, expand)
