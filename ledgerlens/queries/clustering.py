@@ -96,9 +96,14 @@ SELECT scheme, n_customers, n_labels, silhouette FROM ({_SCHEME_QUALITY})
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean silhouette of each grouping within 0.01, at a cost that grows linearly."""
+    """The mean silhouette of each grouping within 0.01, at a cost that grows linearly.
+
+    The number of members scored and the standard error are written to a side table.
+    """
     tolerance = ClusteringSettings().silhouette_tolerance
-    return quality.silhouette(_labelled_customers(spark, data_dir), tolerance)
+    measured = quality.silhouette_with_precision(_labelled_customers(spark, data_dir), tolerance)
+    outputs = OutputFolder.of_job(spark, "approx_silhouette")
+    return outputs.write_table(segmentation.SILHOUETTE_PRECISION, measured).drop(*quality.PRECISION)
 
 
 def segment_davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def best_scheme_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.export_best_scheme(
         customer_features(spark, data_dir),
         customer_groups(spark, data_dir),
-        OutputFolder.fresh(spark, "best_scheme_labels"),
+        OutputFolder.of_job(spark, "best_scheme_labels"),
     )
 
 
@@ -142,7 +147,7 @@ LEFT JOIN customer_groups USING (customerid, scheme)
 """
 
 
-def _standard_start(spark: SparkSession, data_dir: str) -> stored_centres.Start:
+def standard_start(spark: SparkSession, data_dir: str) -> stored_centres.Start:
     table = read_table(spark, data_dir, "start_centres")
     (start,) = stored_centres.load_starts(table.where(f"k = {STANDARD_K} AND start_no = 0"))
     return start
@@ -150,7 +155,7 @@ def _standard_start(spark: SparkSession, data_dir: str) -> stored_centres.Start:
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's nearest stored centre, without fitting anything."""
-    start = _standard_start(spark, data_dir)
+    start = standard_start(spark, data_dir)
     assigned = kmeans.assign_clusters(customer_points(spark, data_dir), start.centres, start.labels)
     return assigned.select("customerid", "label", "distance")
 
@@ -166,7 +171,7 @@ FROM ({CUSTOMER_POINTS_SQL}), LATERAL (
 
 def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments from refining the stored centres, so that they keep their numbers."""
-    start = _standard_start(spark, data_dir)
+    start = standard_start(spark, data_dir)
     return stored_centres.cluster_from(customer_points(spark, data_dir), start)
 
 
@@ -182,9 +187,16 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.assign_clusters(points, kmeans.fit_kmeans(points, STANDARD_K)).drop("point")
 
 
+def _swept(points: DataFrame, job: str) -> sweep.Sweep:
+    """A sweep whose silhouettes' precision is written to a side table."""
+    result, outputs = sweep.kmeans_sweep(points), OutputFolder.of_job(points.sparkSession, job)
+    outputs.write_table(segmentation.SILHOUETTE_PRECISION, result.precision.coalesce(1))
+    return result
+
+
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and three quality measures for 2 to 10 customer segments, with the best marked."""
-    return sweep.kmeans_sweep(customer_points(spark, data_dir)).metrics
+    return _swept(customer_points(spark, data_dir), "kmeans_sweep").metrics
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +206,7 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of stored embeddings, their number chosen by silhouette."""
-    result = sweep.kmeans_sweep(_embeddings(spark, data_dir))
+    result = _swept(_embeddings(spark, data_dir), "embedding_segments")
     return result.segments.select(
         F.col("customerid").alias("vec_id"),
         F.col("label").alias("cluster_no"),
@@ -224,13 +236,13 @@ FROM ({_quality_sql(_LABELLED_EMBEDDINGS)})
 
 def segment_by_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment customers on their features, and export labels, metrics and profiles."""
-    outputs = OutputFolder.fresh(spark, "segment_by_features")
+    outputs = OutputFolder.of_job(spark, "segment_by_features")
     return segmentation.segment_by_features(customer_features(spark, data_dir), outputs).customers()
 
 
 def segment_by_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the autoencoder, segment customers on its embeddings, and export the results."""
-    outputs = OutputFolder.fresh(spark, "segment_by_autoencoder")
+    outputs = OutputFolder.of_job(spark, "segment_by_autoencoder")
     result = segmentation.segment_by_autoencoder(customer_features(spark, data_dir), outputs)
     return result.customers(with_embedding=True)
 
@@ -240,14 +252,14 @@ def segment_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     result = segmentation.segment_by_sequence(
         clean_transactions(spark, data_dir),
         customer_features(spark, data_dir),
-        OutputFolder.fresh(spark, "segment_by_sequence"),
+        OutputFolder.of_job(spark, "segment_by_sequence"),
     )
     return result.customers(with_embedding=True)
 
 
 def present_best_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend lift and re-engagement risk for the best of the three segmentations."""
-    outputs = OutputFolder.fresh(spark, "present_best_variant")
+    outputs = OutputFolder.of_job(spark, "present_best_variant")
     features = materialize(customer_features(spark, data_dir)).frame
     results = segmentation.segment_all(clean_transactions(spark, data_dir), features, outputs)
     return segmentation.present_best_variant(results, features, outputs)
@@ -255,7 +267,7 @@ def present_best_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the silhouette of each segmentation depends on the random start."""
-    outputs = OutputFolder.fresh(spark, "seed_stability")
+    outputs = OutputFolder.of_job(spark, "seed_stability")
     features = materialize(customer_features(spark, data_dir)).frame
     results = segmentation.segment_all(clean_transactions(spark, data_dir), features, outputs)
     return segmentation.seed_stability(results, outputs)
