@@ -7,8 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,4)"
+# The most that one amount counts for in a sum. Ten billion of these still fit ``MONEY``.
+MAX_AMOUNT = 1e24
 
 _UNITS = 10_000
+_PLACE_VALUES = (2**54, 2**27, 1)
 # Below this amount a double has digits to spare after the fourth decimal.
 _PLAIN_AMOUNT = 1e10
 # Just more than the relative error of a product of two doubles.
@@ -33,12 +36,19 @@ def round_money(amount: Column) -> Column:
 def sum_money(amount: Column) -> Column:
     """The exact decimal sum of four-decimal doubles, which no order of rows can change.
 
-    Whole amounts and ten-thousandths are added up apart. Both are integers, so nothing is lost,
-    and the aggregation runs about twice as fast as it would on decimals. Nulls count as 0.
+    An amount is split, without loss, into three integer places and its ten-thousandths. These are
+    added up apart and joined in decimal, which is about twice as fast as adding decimals. Nulls
+    and NaN count as 0. Anything beyond ``MAX_AMOUNT``, infinity included, counts as that much.
     """
-    whole = F.rint(amount)
-    units = F.sum(F.rint((amount - whole) * _UNITS).cast("bigint"))
-    return F.zeroifnull(F.sum(whole).cast(MONEY) + units * F.lit(Decimal(1) / _UNITS))
+    huge = F.when(~F.isnan(amount), F.signum(amount) * MAX_AMOUNT)
+    held = F.when(F.abs(amount) <= MAX_AMOUNT, amount).otherwise(huge)
+    whole, higher = F.lit(0), F.lit(0.0)
+    for value in _PLACE_VALUES:
+        rounded = F.rint(held * (1 / value))
+        place = F.sum((rounded - higher * (1 / value)).cast("bigint"))
+        whole, higher = whole + place * F.lit(Decimal(value)), rounded * float(value)
+    units = F.sum(F.rint((held - higher) * _UNITS).cast("bigint"))
+    return F.zeroifnull(whole.cast(MONEY) + units * F.lit(Decimal(1) / _UNITS))
 
 
 def safe_log10(value: Column) -> Column:

@@ -1,8 +1,12 @@
 """Text to timestamps, numbers, ids and CSV fields. What cannot be read becomes null."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import AnalysisError
 from ledgerlens.functions.text import WHITE_SPACE
 
 # The spellings of a missing field in the CSV exports.
@@ -21,19 +25,53 @@ _US_DATE = _whole_value(r"(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)")
 _NUMBER = _whole_value(r"([+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)?)")
 _PLAIN_INTEGER = r"\A\d{1,18}+(?:\.0*+)?\z"
 _COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*+))'
+_OPEN_QUOTE = r'(?:\A|,)"(?:[^"]++|"")*+\z|\A(?:[^"]++|"")*+"(?![^,])'
+
+# The fields that a date format may have, and the digits that each stands for.
+_FORMAT_FIELDS = {"yyyy": r"(?!0000)\d{4}"} | {
+    letter * width: rf"\d{{{width},2}}" for letter in "MdHms" for width in (1, 2)
+}
 
 
 def _matched(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The wall-clock time written as ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` or ``M/d/yyyy H:mm``."""
+def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The wall-clock time by the first of ``formats`` that gives one; see ``parse_by_format``.
+
+    Without formats, ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` and ``M/d/yyyy H:mm`` are read.
+    """
+    if formats:
+        return F.coalesce(*[parse_by_format(text, layout) for layout in formats])
     month_first = F.when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2 $4"))
     iso = F.when(text.contains("/"), month_first).otherwise(_matched(text, _ISO_DATE))
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_by_format(text: Column, layout: str) -> Column:
+    """The time that the whole of ``text``, less padding, states in a layout like ``d/M/yyyy H:mm``.
+
+    ``yyyy`` is four digits. ``M``, ``d``, ``H``, ``m`` and ``s`` are one or two, or doubled exactly
+    two. Absent parts of the time are 0, and a date that does not exist is null. Spark's own parser
+    would apply the session's time zone, and fails on texts that its older version read.
+    """
+    pattern, groups = "", {}
+    for token in re.findall(r"y+|M+|d+|H+|m+|s+|.", layout):
+        if token in _FORMAT_FIELDS and token[0] not in groups:
+            groups[token[0]] = f"${len(groups) + 1}"
+            pattern += f"({_FORMAT_FIELDS[token]})"
+        elif token == "T" or not (token.isascii() and token.isalpha()):
+            pattern += re.escape(token)
+        else:
+            raise AnalysisError(f"Cannot use {token!r} in the date format {layout!r}")
+    if not groups.keys() >= set("yMd"):
+        raise AnalysisError(f"The date format {layout!r} needs a year, a month and a day")
+    iso = "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "0") | groups)
+    whole = _whole_value(pattern)
+    return F.when(text.rlike(whole), F.regexp_replace(text, whole, iso)).try_cast("timestamp_ntz")
+
+
 def parse_number(text: Column) -> Column:
     """The finite double written in plain or exponent notation."""
     number = _matched(text, _NUMBER).cast("double")
@@ -69,6 +107,12 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(record, ","))
 
 
+def has_open_quote(record: Column) -> Column:
+    """Whether a line starts or ends within a quoted field, as around a quoted line break."""
+    n_quotes = F.octet_length(record) - F.octet_length(F.replace(record, F.lit('"')))
+    return (n_quotes % 2 == 1) & record.rlike(_OPEN_QUOTE)
+
+
 def null_if_missing(field: Column) -> Column:
     """``field``, or null if it is one of the spellings of a missing value."""
     return F.when(~field.isin(*MISSING_VALUES), field)

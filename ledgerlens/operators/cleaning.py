@@ -1,10 +1,18 @@
 """From raw invoice lines to real sales to known customers. Nothing here shuffles."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import round_money
-from ledgerlens.functions.parsing import parse_customer_id, parse_number, parse_timestamp
+from ledgerlens.functions.parsing import (
+    parse_by_format,
+    parse_customer_id,
+    parse_number,
+    parse_timestamp,
+)
 from ledgerlens.functions.text import normalize_text
 
 CANCELLATION_PREFIX = "C"
@@ -64,12 +72,24 @@ def clean_lines_loosely(lines: DataFrame) -> DataFrame:
     return sold_items(drop_null_keys(lines.drop("line_total")))
 
 
-def type_lines(text_lines: DataFrame, numeric_ids: bool = True) -> DataFrame:
+def with_date_format(text_lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Add ``invoice_ts`` and ``format_no``: which format, from 1, first read ``invoice_date``."""
+    readings = F.array(*[parse_by_format(F.col("invoice_date"), layout) for layout in formats])
+    numbers = [F.when(F.col("_read")[i].isNotNull(), i + 1) for i in range(len(formats))]
+    format_no = F.coalesce(*numbers)
+    added = {"invoice_ts": F.element_at("_read", format_no), "format_no": format_no}
+    return text_lines.withColumn("_read", readings).withColumns(added).drop("_read")
+
+
+def type_lines(
+    text_lines: DataFrame, numeric_ids: bool = True, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Parse the numbers of lines that landed as text, and ``invoice_date`` into ``invoice_ts``.
 
     Without ``numeric_ids`` the customer id stays text, so that ids like ``WALKIN-17`` survive.
     """
-    parsers = {"invoice_date": parse_timestamp, "quantity": parse_number, "price": parse_number}
+    parse_date = partial(parse_timestamp, formats=date_formats)
+    parsers = {"invoice_date": parse_date, "quantity": parse_number, "price": parse_number}
     if numeric_ids:
         parsers["customer_id"] = parse_customer_id
     if "line_total" in text_lines.columns:

@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.parsing import parse_customer_id, parse_number, parse_timestamp
-from ledgerlens.operators.cleaning import clean_lines, clean_lines_loosely, type_lines
+from ledgerlens.operators.cleaning import (
+    clean_lines,
+    clean_lines_loosely,
+    type_lines,
+    with_date_format,
+)
 from ledgerlens.plans import ledger
 from ledgerlens.sources.exports import archived_headers
 from ledgerlens.sources.headers import EXACT, TOLERANT, resolve_headers
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.tables import read_table
 
+# The date formats that ``parse_dates_by_formats`` tries, in order, unless the option lists others.
+DATE_FORMATS_OPTION = "spark.ledgerlens.dateFormats"
+DATE_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "d/M/yyyy H:mm", "yyyy-MM-dd HH:mm",
+    "yyyy-MM-dd",
+)
+
 
 def stripped_sql(column: str) -> str:
     """SQL for ``column`` without surrounding Unicode white space."""
@@ -51,6 +63,35 @@ FROM (SELECT row_seq, {stripped_sql("invoice_date")} AS text FROM staged_lines)
 """
 
 
+def parse_dates_by_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamp of every staged line by a list of formats, and which of them read it."""
+    formats = spark.conf.get(DATE_FORMATS_OPTION, "|".join(DATE_FORMATS)).split("|")
+    dated = with_date_format(read_table(spark, data_dir, "staged_lines"), formats)
+    return dated.select("row_seq", "invoice_ts", "format_no")
+
+
+_DATE_READINGS = ", ".join(
+    f"if(regexp_full_match(text, '{shape}'), try_strptime(text, '{layout}'), NULL)"
+    for shape, layout in [
+        (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
+        (r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d", "%m/%d/%Y %H:%M:%S"),
+        (r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "%m/%d/%Y %H:%M"),
+        (r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "%d/%m/%Y %H:%M"),
+        (r"\d{4}-\d\d-\d\d \d\d:\d\d", "%Y-%m-%d %H:%M"),
+        (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    ]
+)
+
+PARSE_DATES_BY_FORMATS_SQL = f"""
+WITH dates AS (SELECT row_seq, {stripped_sql("invoice_date")} AS text FROM staged_lines),
+tried AS (
+    SELECT row_seq, [{_DATE_READINGS}] AS readings,
+        list_position(list_transform(readings, lambda ts: ts IS NOT NULL), true) AS format_no
+    FROM dates)
+SELECT row_seq, readings[format_no] AS invoice_ts, format_no FROM tried
+"""
+
+
 def parse_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity, price and customer id of every staged line, null where unreadable."""
     staged = read_table(spark, data_dir, "staged_lines")
@@ -131,7 +172,7 @@ WHERE invoice_no NOT LIKE 'C%' AND customer_id IS NOT NULL AND invoice_ts IS NOT
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ledger lines each cleaning rule removes. The removed lines are quarantined."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return ledger.audit_cleaning(lines, OutputFolder.fresh(spark, "cleaning_audit"))
+    return ledger.audit_cleaning(lines, OutputFolder.of_job(spark, "cleaning_audit"))
 
 
 CLEANING_AUDIT_SQL = f"""
@@ -158,7 +199,7 @@ def upsert_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.upsert_line_updates(
         read_table(spark, data_dir, "invoice_lines"),
         read_table(spark, data_dir, "line_updates"),
-        OutputFolder.fresh(spark, "upsert_line_updates"),
+        OutputFolder.of_job(spark, "upsert_line_updates"),
     )
 
 

@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import AnalysisError
 from ledgerlens.functions.arrays import last_items, pad_left
 from ledgerlens.functions.binning import Axis
-from ledgerlens.functions.numbers import clip, round_money, safe_log10, sum_money
+from ledgerlens.functions.numbers import MAX_AMOUNT, clip, round_money, safe_log10, sum_money
 from ledgerlens.functions.parsing import (
     csv_fields,
     parse_customer_id,
@@ -138,6 +139,34 @@ def test_money_sums_are_exact(spark):
     assert total == sum(map(Decimal, amounts))
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [
+        ([1e16, 1.0, 1.0, 1.0, 1.0], 10**16 + 4),
+        ([2.0**70, 0.25, -(2.0**70), 2.0**27 + 0.5], Decimal(2**27) + Decimal("0.75")),
+        ([1e35, float("inf"), float("nan"), None, 1.0], 2 * int(MAX_AMOUNT) + 1),
+    ],
+)
+def test_huge_amounts_add_up_exactly_or_saturate(spark, amounts, total):
+    for ordered in (amounts, amounts[::-1]):
+        frame = small_table(spark, zip(ordered), "amount double").coalesce(1)
+        assert frame.agg(sum_money(round_money(F.col("amount")))).first()[0] == total
+
+
+def test_dates_are_read_by_the_first_format_that_fits(apply):
+    expected = {
+        "3/4/2022 9:05": datetime(2022, 3, 4, 9, 5),
+        "\xa027/11/2022 9:05 ": datetime(2022, 11, 27, 9, 5),
+        "12/1/2010 08:26:00": datetime(2010, 12, 1, 8, 26),
+        "01.02.2023": datetime(2023, 2, 1),
+    } | dict.fromkeys(["1.2.2023", "01x02x2023", "30/2/2022 9:05", "3/4/2022 24:00", "", None])
+    formats = ["M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "d/M/yyyy H:mm", "dd.MM.yyyy"]
+    assert apply(lambda text: parse_timestamp(text, formats), expected) == list(expected.values())
+    for unusable in ("yy-MM-dd", "HH:mm", "yyyy-MM-dd z"):
+        with pytest.raises(AnalysisError, match="date format"):
+            parse_timestamp(F.lit(""), [unusable])
+
+
 def test_values_on_edges_fall_into_the_same_bins_as_in_numpy(apply):
     axis = Axis(0.1, 7.3, 60)
     edges = np.array(axis.edges())
