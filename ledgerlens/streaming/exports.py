@@ -6,35 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.exports import CLEAN_LINES, clean_export_lines, log_refusals, rejects
-from ledgerlens.session import concurrently
-from ledgerlens.sources.exports import parse_exports, with_origin
+from ledgerlens.session import concurrently, small_table
+from ledgerlens.sources.deliveries import Export, list_exports
+from ledgerlens.sources.exports import parse_exports
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 from ledgerlens.streaming.feeds import Feed
 
+TAKEN_EXPORTS = "taken_exports"
+
 
 def ingested_table(outputs: OutputFolder, name: str = CLEAN_LINES) -> VersionedTable:
-    """The clean lines so far, or by name the refused files or overlong records."""
+    """The clean lines so far, or by name the refused files or the records set aside."""
     return VersionedTable(outputs.subfolder(f"live_{name}"))
 
 
 def maintain_clean_lines(feed: Feed, outputs: OutputFolder) -> StreamingQuery:
-    """Ingest every arriving file exactly once. A refused file is reported and stops nothing."""
-
-    def ingest(text: DataFrame, batch: int) -> None:
-        exports = parse_exports(text, feed.folder)
-        try:
+    """Ingest every arriving export exactly once. A refused one is reported and stops nothing.
+
+    The stream only announces arrivals. Each batch takes the exports in the folder that no earlier
+    batch took, so one that comes in parts is read whole, and a hidden one, which the stream cannot
+    see, is reported with the next batch.
+    """
+    spark, taken = outputs.spark, ingested_table(outputs, TAKEN_EXPORTS)
+    tables: dict[str, VersionedTable] = {}
+
+    def claim(batch: int) -> list[Export]:
+        """Written down first, so that a batch that is repeated takes the same exports."""
+        listed = {export.name: export for export in list_exports(spark, feed.folder)}
+        new = small_table(spark, zip(listed), "file_name string").coalesce(1)
+        if taken.latest_version(before=batch) is not None:
+            new = new.join(taken.read(before=batch), "file_name", "left_anti")
+        if feed.max_files_per_batch:
+            names = sorted(name for (name,) in new.collect())
+            later = set([name for name in names if listed[name].files][feed.max_files_per_batch :])
+            new = small_table(spark, zip(set(names) - later), "file_name string")
+        return [listed[name] for (name,) in taken.add(batch, new).collect()]
+
+    def ingest(_arrivals: DataFrame, batch: int) -> None:
+        with parse_exports(spark, claim(batch)) as exports:
             log_refusals(exports)
-            tables = rejects(exports) | {CLEAN_LINES: clean_export_lines(exports)}
-            concurrently(
-                outputs.spark,
-                [
-                    partial(ingested_table(outputs, name).add, batch, rows)
-                    for name, rows in tables.items()
-                ],
-            )
-        finally:
-            exports.spool.release()
-
-    text = with_origin(feed.reader(outputs.spark).text(feed.folder))
-    return feed.start(text, "append", ingested_table(outputs).folder, ingest)
+            results = rejects(exports) | {CLEAN_LINES: clean_export_lines(exports)}
+            steps = [
+                partial(tables.setdefault(name, ingested_table(outputs, name)).add, batch, rows)
+                for name, rows in results.items()
+            ]
+            concurrently(spark, steps)
+
+    arrivals = feed.reader(spark).text(feed.folder)
+    return feed.start(arrivals, "append", ingested_table(outputs).folder, ingest)
