@@ -1,10 +1,10 @@
 """Jobs on the typed ledger: accounting for removed lines, and merging updates into it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import KEPT, OUTCOMES, with_outcome
-from ledgerlens.session import rows_per_task
+from ledgerlens.session import rows_per_task, small_table
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 
@@ -16,11 +16,18 @@ _MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
 
 
 def audit_cleaning(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Quarantine the lines that cleaning removes, and count the lines of every outcome."""
-    judged = with_outcome(lines)
+    """Quarantine the lines that cleaning removes, counting every outcome in the same scan."""
+    seen = Observation()
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
+    judged = with_outcome(lines).observe(seen, *counts)
     outputs.write_table(QUARANTINE, judged.where(F.col("outcome") != KEPT))
-    counts = judged.agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES])
-    return counts.unpivot([], list(OUTCOMES), "outcome", "n_lines")
+    return small_table(outputs.spark, seen.get.items(), "outcome string, n_lines bigint")
+
+
+def as_loaded(lines: DataFrame) -> DataFrame:
+    """The lines with a null ``batch_no``, which any update beats."""
+    fields = [name for name in lines.columns if name != "line_seq"]
+    return lines.select("line_seq", F.lit(None).cast("int").alias("batch_no"), *fields)
 
 
 def ledger_table(outputs: OutputFolder) -> VersionedTable:
@@ -28,22 +35,22 @@ def ledger_table(outputs: OutputFolder) -> VersionedTable:
 
 
 def store_ledger(lines: DataFrame, outputs: OutputFolder) -> VersionedTable:
-    """Store ``lines`` as the ledger, unless one is stored already. Their ``batch_no`` is null.
+    """Store ``lines`` as the ledger, unless one is stored already.
 
     A large ledger is shuffled into buckets this once, rather than again with every merge.
     """
-    fields = [name for name in lines.columns if name != "line_seq"]
     ledger = ledger_table(outputs)
+    if ledger.latest_version() is not None:
+        return ledger
     n_buckets = lines.count() // (_TASKS_PER_BUCKET * rows_per_task(outputs.spark))
     if n_buckets >= _MIN_BUCKETS:
         ledger.use_buckets(min(n_buckets, _MAX_BUCKETS))
-    ledger.replace(0, lines.select("line_seq", F.lit(None).cast("int").alias("batch_no"), *fields))
+    ledger.replace(0, as_loaded(lines))
     return ledger
 
 
-def merge_updates(ledger: VersionedTable, updates: DataFrame, version: int) -> DataFrame:
-    """Write and return those ``updates`` that are newer than the line that they replace."""
-    standing = ledger.read(before=version)
+def newer_updates(updates: DataFrame, standing: DataFrame) -> DataFrame:
+    """The newest of the ``updates`` of each line, if it is newer than the ``standing`` line."""
     # Any update beats a line as it was loaded, so the scan can skip all of those.
     updated = standing.where("batch_no IS NOT NULL")
     applied = updated.selectExpr("line_seq", "batch_no AS applied_no")
@@ -54,7 +61,13 @@ def merge_updates(ledger: VersionedTable, updates: DataFrame, version: int) -> D
         .join(applied, "line_seq", "left")
         .where("applied_no IS NULL OR batch_no > applied_no")
     )
-    return ledger.add(version, effective.select(*standing.columns))
+    return effective.select(*standing.columns)
+
+
+def with_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """The loaded ``lines`` as they stand after ``updates``, without storing anything."""
+    loaded = as_loaded(lines)
+    return newer_updates(updates, loaded).unionByName(loaded.join(updates, "line_seq", "left_anti"))
 
 
 def upsert_line_updates(lines: DataFrame, updates: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -63,5 +76,5 @@ def upsert_line_updates(lines: DataFrame, updates: DataFrame, outputs: OutputFol
     Only the lines that change are written. Updates that come again, or out of order, do no harm.
     """
     ledger = store_ledger(lines, outputs)
-    merge_updates(ledger, updates, ledger.latest_version() + 1)
+    ledger.add(ledger.latest_version() + 1, newer_updates(updates, ledger.read()))
     return ledger.read()

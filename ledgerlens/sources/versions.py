@@ -1,6 +1,7 @@
-"""A table that changes over time, kept as plain Parquet folders with a number."""
+"""A table that changes over time, kept as a few plain Parquet folders."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,109 +12,145 @@ from ledgerlens.sources.buckets import read_bucketed, write_bucketed
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.paths import StoragePath
 
-_FULL, _ADDED, _LAYOUT = "full", "added", "_layout"
-_MAX_PENDING = 16
-_NUMBERED = re.compile(r"[a-z]+=(\d+)")
+_MAX_PARTS = 12
+_PART_NAME = re.compile(r"versions=(\d+)-(\d+)")
+_LAYOUT = "_layout"
 
 
-class VersionedTable:
-    """The latest ``full/version=N`` folder, plus the ``added/version=N`` folders after it.
+class _Part(NamedTuple):
+    """The folder with the changes of the versions ``first`` to ``last``; from 0, the whole table."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"versions={self.first}-{self.last}"
 
-    With a ``key``, an added row replaces the earlier row of that key; without, it is appended.
-    Upserts are folded into a new full version once 16 of them have piled up.
+
+class VersionedTable:
+    """With a ``key``, an added row replaces the earlier row of that key; without, it is appended.
 
     A version counts once Spark has marked it as finished, and is never written twice. So readers
     see no partial change, and a step that is repeated after a failure takes effect once.
+
+    When twelve folders have piled up, the newest are merged, as far back as the next is no larger
+    than they are together; a large table is thus rewritten only when its changes rival it. The
+    table can be read as it is and as it was one version earlier. Folders that neither needs are
+    removed if this object wrote them. ``obsolete_folders`` names those of earlier runs.
+
+    ``sorted_by`` lays the rows out in ranges of a column, so that filters on it skip the rest.
     """
 
-    def __init__(self, folder: OutputFolder, key: str | None = None):
+    def __init__(self, folder: OutputFolder, key: str | None = None, sorted_by: str | None = None):
         self.folder = folder
         self.key = key
+        self._sorted_by = sorted_by
+        self._written: set[_Part] = set()
         # Once known, the schema saves every later read the job that would infer it.
         self._schema: StructType | None = None
 
     def use_buckets(self, n_buckets: int) -> None:
-        """Bucket the full versions by the key, so that applying changes never shuffles them.
+        """Bucket the whole table by the key, so that applying changes never shuffles it.
 
         This has to be decided before the first write, and holds for good.
         """
-        if self.latest_version() is None and not self._n_buckets(_FULL):
+        if self.latest_version() is None and not self._storage(_LAYOUT).exists():
             self._storage(f"{_LAYOUT}/buckets={n_buckets}").make_folder()
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(_FULL, version, rows)
+        written = self._write(_Part(0, version), rows)
+        self._retire()
+        return written
 
     def add(self, version: int, rows: DataFrame) -> DataFrame:
         """Upsert or append ``rows``, and return them as written."""
-        written = self._write(_ADDED, version, rows).drop("version")
-        if self.key and len(self._parts(version + 1)[1]) >= _MAX_PENDING:
-            self.replace(version, self.read(before=version + 1))
+        written = self._write(_Part(version, version), rows)
+        parts = self._parts(before=version + 1)
+        if len(parts) >= _MAX_PARTS:
+            sizes = [self._storage(part.name).size() for part in parts]
+            n_merged = _MAX_PARTS // 2 + 1
+            while n_merged < len(parts) and sizes[-n_merged - 1] <= sum(sizes[-n_merged:]):
+                n_merged += 1
+            self._write(_Part(parts[-n_merged].first, version), self._combine(parts[-n_merged:]))
+        self._retire()
         return written
 
     def latest_version(self, before: int | None = None) -> int | None:
-        full, added = self._parts(before)
-        return added[-1] if added else full
+        parts = self._parts(before)
+        return parts[-1].last if parts else None
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood ``before`` a version."""
-        full, added = self._parts(before)
-        if full is None and not added:
+        """The current rows, or the rows as they stood ``before`` the latest or a later version."""
+        if not (parts := self._parts(before)):
             raise MissingInputError(f"Nothing has been written to {self.folder.location}")
-        if not added:
-            return self._read(_FULL, [full])
-
-        changes = standing = self._read(_ADDED, added)
-        if self.key and len(added) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("version"))
+        return self._combine(parts)
+
+    def obsolete_folders(self) -> list[str]:
+        """What earlier runs wrote and nothing reads any more, for the owner to delete."""
+        return [self.folder.path(part.name) for part in self._obsolete()]
+
+    def _combine(self, parts: list[_Part]) -> DataFrame:
+        base = self._read(parts[0])
+        if len(parts) == 1:
+            return base
+        paths = [self.folder.path(part.name) for part in parts[1:]]
+        changes = standing = self.folder.spark.read.schema(base.schema).parquet(*paths)
+        if self.key and len(paths) > 1:
+            version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("long")
+            newest_first = Window.partitionBy(self.key).orderBy(version.desc())
             aged = changes.withColumn("_age", F.row_number().over(newest_first))
-            standing = aged.where("_age = 1")
-        standing = standing.drop("version", "_age")
-        if full is None:
-            return standing
-        base = self._read(_FULL, [full])
+            standing = aged.where("_age = 1").drop("_age")
         return standing.unionByName(base.join(changes, self.key, "left_anti") if self.key else base)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
-        name = _name(kind, version)
+    def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
         self._schema = rows.schema
-        if not self.folder.has(name):
-            self.folder.set_aside(name)
-            if n_buckets := self._n_buckets(kind):
-                write_bucketed(rows, self.folder.path(name), self.key, n_buckets)
+        if not self.folder.has(part.name):
+            self.folder.set_aside(part.name)
+            path = self.folder.path(part.name)
+            if n_buckets := self._n_buckets(part):
+                write_bucketed(rows, path, self.key, n_buckets)
             else:
-                rows.write.parquet(self.folder.path(name))
-        return self._read(kind, [version])
-
-    def _read(self, kind: str, versions: list[int]) -> DataFrame:
-        """One full version, or added ones with their number in the column ``version``."""
-        spark = self.folder.spark
-        paths = [self.folder.path(_name(kind, version)) for version in versions]
-        if n_buckets := self._n_buckets(kind):
-            return read_bucketed(spark, *paths, self.key, n_buckets)
-        self._schema = self._schema or spark.read.parquet(paths[-1]).schema
-        options = {"basePath": self.folder.path(_ADDED)} if kind == _ADDED else {}
-        return spark.read.schema(self._schema).options(**options).parquet(*paths)
-
-    def _n_buckets(self, kind: str) -> int:
-        return max(self._numbers(_LAYOUT), default=0) if kind == _FULL and self.key else 0
-
-    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The latest finished full version, and the finished additions that follow it."""
-        newest_first = reversed(self._numbers(_FULL, before))
-        full = next((n for n in newest_first if self.folder.has(_name(_FULL, n))), None)
-        later = [n for n in self._numbers(_ADDED, before) if full is None or n > full]
-        return full, [n for n in later if self.folder.has(_name(_ADDED, n))]
-
-    def _numbers(self, parent: str, before: int | None = None) -> list[int]:
-        """The numbers of the subfolders named like ``version=3``, in order."""
-        matches = map(_NUMBERED.fullmatch, self._storage(parent).child_names())
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [n for n in numbers if before is None or n < before]
+                (rows.orderBy(self._sorted_by) if self._sorted_by else rows).write.parquet(path)
+            self._written.add(part)
+        return self._read(part)
+
+    def _read(self, part: _Part) -> DataFrame:
+        spark, path = self.folder.spark, self.folder.path(part.name)
+        if n_buckets := self._n_buckets(part):
+            return read_bucketed(spark, path, self.key, n_buckets)
+        self._schema = self._schema or spark.read.parquet(path).schema
+        return spark.read.schema(self._schema).parquet(path)
+
+    def _n_buckets(self, part: _Part) -> int:
+        names = self._storage(_LAYOUT).child_names() if self.key and part.first == 0 else []
+        return int(names[0].removeprefix("buckets=")) if names else 0
+
+    def _stored(self) -> list[_Part]:
+        """All folders, the newest first, and of equally new ones the most comprehensive."""
+        matches = map(_PART_NAME.fullmatch, self._storage("").child_names())
+        parts = [_Part(*map(int, match.groups())) for match in matches if match]
+        return sorted(parts, key=lambda part: (-part.last, part.first))
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The fewest finished folders that make up the table, oldest first."""
+        chain: list[_Part] = []
+        for part in self._stored():
+            if (before is None or part.last < before) and self.folder.has(part.name):
+                chain, before = [part, *chain], part.first
+        return chain
+
+    def _obsolete(self) -> list[_Part]:
+        latest = self.latest_version() or 0
+        needed = self._parts(before=latest)
+        return [part for part in self._stored() if part.last < latest and part not in needed]
+
+    def _retire(self) -> None:
+        for part in self._written.intersection(self._obsolete()) if len(self._written) > 1 else ():
+            own = self._storage(part.name)
+            own.file_system.delete(own.path, True)
+            self._written.remove(part)
 
     def _storage(self, name: str) -> StoragePath:
         return StoragePath(self.folder.spark, self.folder.path(name))
-
-
-def _name(kind: str, version: int) -> str:
-    return f"{kind}/version={version}"

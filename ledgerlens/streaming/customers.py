@@ -1,56 +1,79 @@
 """Per-customer tables kept current from a stream of invoice lines.
 
-A batch writes only the customers that it changes. No line is dropped for being late.
+A batch reads and writes only the customers that it changes. No line is dropped for being late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.arrays import last_items
-from ledgerlens.functions.numbers import sum_money
 from ledgerlens.operators.cleaning import clean_lines
+from ledgerlens.operators.features import TOTALS, invoice_sums, roll_up
 from ledgerlens.operators.sequences import latest_purchases
+from ledgerlens.scratch import materialize
+from ledgerlens.session import concurrently
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 from ledgerlens.streaming.feeds import Feed
+from ledgerlens.streaming.touched import Touched
+
+_INVOICE = ["invoice_no", "customerid"]
+
+
+def _customer_table(outputs: OutputFolder, name: str) -> VersionedTable:
+    return VersionedTable(outputs.subfolder(name), key="customerid", sorted_by="customerid")
 
-# Lines booked close together share a salt, so an ordinary invoice has one, and a huge one many.
-_SALT = "pmod(line_seq DIV 4096, 1024)"
+
+def _arriving_sales(feed: Feed, outputs: OutputFolder, *needed: str) -> DataFrame:
+    """Spark does not prune columns across ``foreachBatch``, so each stream names its own."""
+    lines = clean_lines(feed.table(outputs.spark, "invoice_lines"))
+    return lines.select("customer_id", "invoice_ts", "stock_code", *needed)
 
 
 def totals_table(outputs: OutputFolder) -> VersionedTable:
-    return VersionedTable(outputs.subfolder("live_customer_totals"), key="customerid")
+    return _customer_table(outputs, "live_customer_totals")
+
+
+def invoices_table(outputs: OutputFolder) -> VersionedTable:
+    return VersionedTable(outputs.subfolder("live_invoices"), sorted_by="invoice_no")
 
 
 def maintain_customer_totals(feed: Feed, outputs: OutputFolder) -> StreamingQuery:
     """Keep every customer's invoices, spend, units and latest purchase.
 
-    An exact invoice count has to remember every invoice, so use the RocksDB state store.
+    An exact count has to remember every invoice. Each is stored once, in the order of the numbers,
+    where a batch of recent invoices finds its own in a narrow range.
     """
-    lines = clean_lines(feed.table(outputs.spark, "invoice_lines"))
-    new_invoices = (
-        lines.select("customer_id", "invoice_no", F.expr(_SALT).alias("salt"))
-        .dropDuplicates()
-        .dropDuplicates(["customer_id", "invoice_no"])
-        .select("customer_id", "invoice_no")
-    )
-    totals = (
-        lines.select("customer_id", "line_total", "quantity", "invoice_ts")
-        .unionByName(new_invoices, allowMissingColumns=True)
-        .groupBy(F.col("customer_id").alias("customerid"))
-        .agg(
-            F.count("invoice_no").alias("tx_count"),
-            sum_money(F.col("line_total")).cast("double").alias("spend_sum"),
-            F.sum("quantity").alias("item_qty_sum"),
-            F.max("invoice_ts").alias("last_date"),
-        )
-    )
-    return feed.start_aggregation(totals, totals_table(outputs))
+    totals, invoices = totals_table(outputs), invoices_table(outputs)
+
+    def merge(lines: DataFrame, batch: int) -> None:
+        spark = lines.sparkSession
+        sums = materialize(invoice_sums(lines)).frame
+        new_invoices, parts = sums.select(*_INVOICE), sums
+        if totals.latest_version(before=batch) is not None:
+            numbers, customers = concurrently(spark, [partial(Touched, sums, c) for c in _INVOICE])
+            known = numbers.rows_of(invoices.read(before=batch))
+            new_invoices = new_invoices.join(known, _INVOICE, "left_anti")
+            earlier = customers.rows_of(totals.read(before=batch))
+            parts = sums.unionByName(earlier, allowMissingColumns=True)
+        counted = invoices.add(batch, new_invoices).withColumn("tx_count", F.lit(1))
+        parts = parts.unionByName(counted, allowMissingColumns=True)
+        totals.add(batch, roll_up(parts, ["customerid"], F.sum("tx_count")))
+
+    sales = _arriving_sales(feed, outputs, "invoice_no", "quantity", "line_total")
+    return feed.start(sales, "append", totals.folder, merge)
+
+
+def live_totals(outputs: OutputFolder) -> DataFrame:
+    """Per customer, the totals so far."""
+    return totals_table(outputs).read().select("customerid", *TOTALS)
 
 
 def recent_purchases_table(outputs: OutputFolder) -> VersionedTable:
-    return VersionedTable(outputs.subfolder("live_recent_purchases"), key="customerid")
+    return _customer_table(outputs, "live_recent_purchases")
 
 
 def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) -> StreamingQuery:
@@ -58,11 +81,10 @@ def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) ->
     table = recent_purchases_table(outputs)
 
     def merge(lines: DataFrame, batch: int) -> None:
-        changed = latest_purchases(lines, length)
+        changed = materialize(latest_purchases(lines, length)).frame
         if table.latest_version(before=batch) is not None:
-            known = table.read(before=batch).selectExpr(
-                "customerid", "n_lines AS n_earlier", "latest AS earlier"
-            )
+            known = Touched(changed, "customerid").rows_of(table.read(before=batch))
+            known = known.selectExpr("customerid", "n_lines AS n_earlier", "latest AS earlier")
             together = F.sort_array(F.coalesce(F.concat("earlier", "latest"), "latest"))
             changed = changed.join(known, "customerid", "left").select(
                 "customerid",
@@ -71,10 +93,7 @@ def maintain_recent_skus(feed: Feed, outputs: OutputFolder, length: int = 50) ->
             )
         table.add(batch, changed)
 
-    # Spark does not prune columns across ``foreachBatch``.
-    needed = ("customer_id", "invoice_ts", "line_seq", "stock_code")
-    bought = clean_lines(feed.table(outputs.spark, "invoice_lines")).select(*needed)
-    return feed.start(bought, "append", table.folder, merge)
+    return feed.start(_arriving_sales(feed, outputs, "line_seq"), "append", table.folder, merge)
 
 
 def recent_skus(outputs: OutputFolder) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The ledger is summed once, per customer, invoice and time of sale. A batch appends to those sums
 what its lines add, and the negative of what the lines that they replace had added. The customers
-it touches are then totalled again from their sums, not their lines. Recency and ranks depend on
-everybody, so they are redone from the one row per customer.
+it touches are then totalled again from their sums, not their lines. The ledger is stored in order
+of line and the sums in order of customer, so a batch reads only its parts of both. Recency and
+ranks depend on everybody, so they are redone from the one row per customer.
 """
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.operators.features import features_from_sums, invoice_sums, roll_up
-from ledgerlens.plans.ledger import ledger_table, merge_updates, store_ledger
-from ledgerlens.scratch import as_lookup, materialize
+from ledgerlens.plans.ledger import as_loaded, newer_updates
+from ledgerlens.scratch import materialize
 from ledgerlens.session import concurrently
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 from ledgerlens.streaming.feeds import Feed
+from ledgerlens.streaming.touched import Touched
 
 _ADDITIVE = ("n_lines", "n_items", "exact_spend", "item_qty_sum")
+_LINE_FIELDS = (
+    "line_seq", "batch_no", "invoice_no", "stock_code", "quantity", "invoice_ts", "price",
+    "customer_id",
+)
 
 
 class LiveFeatures:
@@ -28,48 +34,53 @@ class LiveFeatures:
     def __init__(self, outputs: OutputFolder, favor_recent: bool = False):
         self._folder = outputs.subfolder("live_features")
         self._favor_recent = favor_recent
-        self._ledger = ledger_table(self._folder)
-        self._invoices = VersionedTable(self._folder.subfolder("invoice_sums"))
-        self._customers = VersionedTable(self._folder.subfolder("customer_sums"))
-        self.features = VersionedTable(self._folder.subfolder("customer_features"))
+        within = self._folder.subfolder
+        self._ledger = VersionedTable(within("ledger"), key="line_seq", sorted_by="line_seq")
+        self._invoices = VersionedTable(within("invoice_sums"), sorted_by="customerid")
+        self._customers = VersionedTable(within("customer_sums"), key="customerid")
+        self.features = VersionedTable(within("customer_features"))
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the loaded ledger and its features, unless that has been done."""
-
-        def store_features() -> None:
-            sums = self._invoices.replace(0, _sums(lines))
+        if self.features.latest_version() is None:
+            _, sums = concurrently(
+                self._folder.spark,
+                [
+                    lambda: self._ledger.add(0, as_loaded(lines).select(*_LINE_FIELDS)),
+                    lambda: self._invoices.add(0, _sums(lines)),
+                ],
+            )
             self._publish(0, _per_customer(sums))
 
-        concurrently(
-            self._folder.spark, [lambda: store_ledger(lines, self._folder), store_features]
-        )
-
     def maintain(self, feed: Feed) -> StreamingQuery:
         """Bring the features up to date after each batch of line updates."""
-        updates = feed.table(self._folder.spark, "line_updates")
+        updates = feed.table(self._folder.spark, "line_updates").select(*_LINE_FIELDS)
         return feed.start(updates, "append", self._folder, self._apply)
 
     def _apply(self, updates: DataFrame, batch: int) -> None:
         version = batch + 1
-        applied = merge_updates(self._ledger, updates, version)
-        replaced = self._ledger.read(before=version).join(applied, "line_seq", "left_semi")
+        earlier = Touched(updates, "line_seq").rows_of(self._ledger.read(before=version))
+        earlier = materialize(earlier).frame
+        applied = self._ledger.add(version, newer_updates(updates, earlier))
+        replaced = earlier.join(applied, "line_seq", "left_semi")
         withdrawn = _sums(replaced).withColumns({name: -F.col(name) for name in _ADDITIVE})
         changes = self._invoices.add(version, _sums(applied).union(withdrawn))
-        touched = as_lookup(materialize(changes.select("customerid").distinct()))
 
+        stands = F.col("n_lines") > 0
         standing = (
-            self._invoices.read(before=version + 1)
-            .join(touched, "customerid", "left_semi")
+            Touched(changes, "customerid")
+            .rows_of(self._invoices.read(before=version + 1))
             .groupBy("customerid", "invoice_no", "last_date")
             .agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
-            .where("n_lines > 0")
+            .withColumns({name: F.when(stands, F.col(name)) for name in ("invoice_no", "last_date")})
         )
-        untouched = self._customers.read(before=version).join(touched, "customerid", "left_anti")
-        self._publish(version, untouched.unionByName(_per_customer(standing)))
+        self._publish(version, _per_customer(standing))
 
-    def _publish(self, version: int, customers: DataFrame) -> None:
-        stored = self._customers.replace(version, customers)
-        self.features.replace(version, features_from_sums(stored, self._favor_recent))
+    def _publish(self, version: int, changed: DataFrame) -> None:
+        """A customer whose lines are all gone stays among the sums, with no invoice."""
+        self._customers.add(version, changed)
+        buyers = self._customers.read(before=version + 1).where("tx_count > 0")
+        self.features.replace(version, features_from_sums(buyers, self._favor_recent))
 
 
 def _sums(lines: DataFrame) -> DataFrame:
