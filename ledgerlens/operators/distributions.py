@@ -115,7 +115,11 @@ def price_quantity_hexbin(
     lines: DataFrame, share: float = CLIP_SHARE, grid_size: int = 60
 ) -> DataFrame:
     """Density of lines over capped price and quantity. One scan serves the caps and the cells."""
-    pairs = lines.groupBy("price", "quantity").count()
+    return hexbin_of_pairs(lines.groupBy("price", "quantity").count(), share, grid_size)
+
+
+def hexbin_of_pairs(pairs: DataFrame, share: float = CLIP_SHARE, grid_size: int = 60) -> DataFrame:
+    """``price_quantity_hexbin`` from the ``count`` of lines per ``price`` and ``quantity``."""
     capped, ranges = _clipped(pairs, ["price", "quantity"], share, weight="count")
     cells = hexbin(capped, "price", "quantity", ranges, grid_size, weight="count")
     return cells.withColumnRenamed("n_rows", "n_lines")

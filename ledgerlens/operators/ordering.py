@@ -6,13 +6,12 @@ by itself, and then shifted by the totals of the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.scratch import Materialized, as_lookup, materialize
-from ledgerlens.session import concurrently, task_count
+from ledgerlens.session import task_count
 
 _MAX_SALTS = 1024
 
@@ -114,13 +113,19 @@ def percentile_ranks(
     if n_slices == 1:
         return ranked.withColumns({name: _window_rank(col, by) for name, col in ranks.items()})
 
-    # A value that very many rows share is counted before the shuffle, and its rank comes back
+    # All measures are ranked in one pass, each in a field of its own because their types differ. A
+    # value that very many rows share is counted before the shuffle, and its rank comes back
     # through a salted join.
-    ranked = ranked.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(min(n_slices, _MAX_SALTS))))
-    steps = [partial(_value_ranks, ranked, name, column, by) for name, column in ranks.items()]
-    for column, by_value in zip(ranks.values(), concurrently(ranked.sparkSession, steps)):
-        ranked = ranked.join(by_value, [*by, column, "_salt"])
-    return ranked.select(*table.frame.columns, *ranks)
+    def only(measure: str) -> Column:
+        fields = [F.when(F.lit(name == measure), F.col(ranks[name])).alias(name) for name in ranks]
+        return F.struct(F.lit(measure).alias("_measure"), F.struct(*fields).alias("_value"))
+
+    salt = F.pmod(F.xxhash64(key), F.lit(min(n_slices, _MAX_SALTS)))
+    stacked = ranked.select(*by, key, salt.alias("_salt"), F.inline(F.array(*map(only, ranks))))
+    by_value = _value_ranks(stacked, [*by, "_measure"], len(ranks) * table.n_rows)
+    own = [F.max(F.when(F.col("_measure") == name, F.col("_rank"))).alias(name) for name in ranks]
+    found = stacked.join(by_value, [*by, "_measure", "_value", "_salt"]).groupBy(*by, key).agg(*own)
+    return ranked.join(found, [*by, key]).select(*ranked.columns, *ranks)
 
 
 def _window_rank(column: str, by: Sequence[str]) -> Column:
@@ -130,15 +135,15 @@ def _window_rank(column: str, by: Sequence[str]) -> Column:
     return (first_tied + last_tied) / 2 / F.count("*").over(group)
 
 
-def _value_ranks(salted: DataFrame, name: str, column: str, by: Sequence[str]) -> DataFrame:
-    """The rank of each distinct value, once for every salt with which the value occurs."""
-    values = salted.groupBy(*by, column).agg(
+def _value_ranks(salted: DataFrame, by: Sequence[str], at_most: int) -> DataFrame:
+    """The ``_rank`` of each distinct ``_value``, once for every salt with which it occurs."""
+    values = salted.groupBy(*by, "_value").agg(
         F.count("*").alias("ties"), F.collect_set("_salt").alias("salts")
     )
     average_rank = F.col("running_sum") - (F.col("ties") - 1) / 2
-    return running_totals(values, [column], by, F.col("ties")).select(
+    return running_totals(values, ["_value"], by, F.col("ties"), n_rows=at_most).select(
         *by,
-        column,
+        "_value",
         F.explode("salts").alias("_salt"),
-        (average_rank / F.col("group_sum")).alias(name),
+        (average_rank / F.col("group_sum")).alias("_rank"),
     )

@@ -15,7 +15,7 @@ from ledgerlens.functions.arrays import pad_left
 from ledgerlens.functions.text import normalize_text
 from ledgerlens.operators.ordering import running_totals
 from ledgerlens.operators.sampling import cap_samples
-from ledgerlens.scratch import Materialized, as_lookup, materialize
+from ledgerlens.scratch import Materialized, Spool, as_lookup, materialize
 from ledgerlens.session import rows_per_task
 from ledgerlens.settings import SequenceSettings
 
@@ -41,6 +41,11 @@ def purchases(lines: DataFrame) -> DataFrame:
     )
 
 
+def spool_purchases(lines: DataFrame) -> Spool:
+    """The four columns that sequences need, for jobs that would scan the ledger several times."""
+    return Spool(lines.select("customer_id", *_ORDER, "stock_code"))
+
+
 def _heavy_buyers(lines: DataFrame) -> Materialized:
     """The customers with more lines than one task should sort."""
     sizes = lines.groupBy(F.col("customer_id").alias("customerid")).count()
@@ -70,18 +75,30 @@ def sku_vocabulary(
 ) -> Materialized:
     """``sku``, ``token_id`` and ``n_lines`` of the frequent SKUs, most frequent first.
 
-    Ties go to the SKU that comes first when the sequences are read in customer order.
+    Ties go to the SKU that comes first when the sequences are read in customer order. Counts and
+    first customers come from a hash aggregate. Only where both tie are lines put in order, and
+    only those of that customer.
     """
-    order = [F.desc("n_lines"), F.asc("first_seen")]
+    bought = purchases(lines)
+    rivals = Window.partitionBy("n_lines", "customerid")
+    counted = materialize(
+        bought.groupBy("sku")
+        .agg(F.count("*").alias("n_lines"), F.min("customerid").alias("customerid"))
+        .where(F.col("n_lines") >= settings.min_count)
+        .withColumn("is_tied", F.count("*").over(rivals) > 1),
+        n_tied=F.count_if("is_tied"),
+    )
+    tied = Materialized(counted.frame.where("is_tied"), counted.stats["n_tied"], {})
+    first_seen = (
+        bought.where(F.lit(tied.n_rows > 0))
+        .join(as_lookup(tied), ["sku", "customerid"], "left_semi")
+        .groupBy("sku")
+        .agg(F.min(F.struct(*_ORDER)).alias("first_seen"))
+    )
+    order = [F.desc("n_lines"), "customerid", "first_seen"]
     token_id = F.row_number().over(Window.orderBy(*order)) + (FIRST_TOKEN - 1)
     return materialize(
-        purchases(lines)
-        .groupBy("sku")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min(F.struct("customerid", *_ORDER)).alias("first_seen"),
-        )
-        .where(F.col("n_lines") >= settings.min_count)
+        counted.frame.join(first_seen, "sku", "left")
         .orderBy(*order)
         .limit(settings.max_vocabulary)
         .select("sku", token_id.alias("token_id"), "n_lines")

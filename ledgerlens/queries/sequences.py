@@ -54,8 +54,8 @@ _PADDED = "list_concat(list_resize([0], 50, 0), tokens)[-50:] AS context"
 
 def next_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of the next-SKU model: each purchase with up to 50 purchases before it."""
-    lines = clean_transactions(spark, data_dir)
-    return sequences.training_windows(lines, sequences.sku_vocabulary(lines)).expand()
+    with sequences.spool_purchases(clean_transactions(spark, data_dir)) as lines:
+        return sequences.training_windows(lines, sequences.sku_vocabulary(lines)).expand()
 
 
 NEXT_TOKEN_WINDOWS_SQL = f"""
