@@ -1,14 +1,17 @@
 """Feature tables as model input: complete, numeric and on one scale."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerlens.functions.numbers import is_finite
+from ledgerlens.functions.parsing import parse_number
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.scratch import materialize
+from ledgerlens.session import small_table
 
 _ESSENTIAL = ("tx_count", "spend_sum", "recency_days")
 _NOT_FEATURES = ("customerid", "label")
@@ -17,11 +20,11 @@ _NOT_FEATURES = ("customerid", "label")
 def tidy_features(features: DataFrame) -> DataFrame:
     """Make a feature table from elsewhere usable.
 
-    The features become doubles. Customers without a readable invoice count, spend or recency
-    are dropped, and any other gap becomes 0.
+    The features become doubles, null where they are no finite number. Customers without an invoice
+    count, spend or recency are dropped. Other gaps stay; ``standardize`` takes them as 0.
     """
-    numeric = features.withColumns({name: F.col(name).try_cast("double") for name in FEATURES})
-    return numeric.dropna(subset=_ESSENTIAL).fillna(0.0, subset=FEATURES)
+    numbers = {name: parse_number(F.col(name).cast("string")) for name in FEATURES}
+    return features.withColumns(numbers).dropna(subset=_ESSENTIAL)
 
 
 def numeric_columns(table: DataFrame, exclude: Sequence[str] = _NOT_FEATURES) -> list[str]:
@@ -33,24 +36,50 @@ def numeric_columns(table: DataFrame, exclude: Sequence[str] = _NOT_FEATURES) ->
     ]
 
 
-def standardize(features: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``customerid`` and ``point``: the vector of z-scores of ``columns``, by default all numeric.
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and the population deviation of each column, in the order of the coordinates."""
 
-    The divisor is the population deviation. Gaps count as 0, and a constant column becomes 0.
-    """
-    columns = list(columns or numeric_columns(features))
+    moments: dict[str, Sequence[float]]
+
+    @classmethod
+    def load(cls, table: DataFrame) -> "Scaling":
+        return cls({row.measure: (row.mean, row.deviation) for row in sorted(table.collect())})
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        rows = [(place, name, *own) for place, (name, own) in enumerate(self.moments.items())]
+        return small_table(spark, rows, "place int, measure string, mean double, deviation double")
+
+    def apply(self, features: DataFrame) -> DataFrame:
+        """``customerid`` and ``point``. Gaps count as 0, and a column that was constant becomes 0."""
+        scores = ", ".join(
+            f"(`{name}` - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+            for name, (mean, deviation) in self.moments.items()
+        )
+        values = _complete(features, list(self.moments))
+        return values.selectExpr("customerid", f"array({scores}) AS point")
+
+
+def _complete(features: DataFrame, columns: list[str]) -> DataFrame:
+    values = features.selectExpr("customerid", *[f"double(`{name}`)" for name in columns])
+    return values.toDF("customerid", *columns).fillna(0, subset=columns)
+
+
+def fit_scaling(features: DataFrame, columns: Sequence[str]) -> tuple[Scaling, DataFrame]:
+    """The scaling of ``columns``, and their values as stored by the pass that measured it."""
     # The computed deviation of equal values can be a last digit above zero.
     moments = "array(avg(`{0}`), if(min(`{0}`) < max(`{0}`), stddev_pop(`{0}`), 0))"
-    values = features.selectExpr("customerid", *[f"double(`{name}`)" for name in columns])
     stored = materialize(
-        values.toDF("customerid", *columns).fillna(0, subset=columns),
+        _complete(features, list(columns)),
         **{name: F.expr(moments.format(name)) for name in columns},
     )
-    scores = ", ".join(
-        f"(`{name}` - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
-        for name, (mean, deviation) in zip(columns, map(stored.stats.get, columns))
-    )
-    return stored.frame.selectExpr("customerid", f"array({scores}) AS point")
+    return Scaling({name: stored.stats[name] for name in columns}), stored.frame
+
+
+def standardize(features: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``customerid`` and ``point``: the vector of z-scores of ``columns``, by default all numeric."""
+    scaling, values = fit_scaling(features, columns or numeric_columns(features))
+    return scaling.apply(values)
 
 
 def usable_vectors(table: DataFrame, column: str, width: int) -> DataFrame:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.models.isolation_forest import with_isolation_scores
 from ledgerlens.operators import anomalies
+from ledgerlens.operators.cleaning import clean_lines
+from ledgerlens.operators.features import customer_sums, features_from_sums
 from ledgerlens.plans import anomalies as anomaly_jobs
+from ledgerlens.plans import saved_models
+from ledgerlens.plans.ledger import with_updates
+from ledgerlens.queries.clustering import standard_start
 from ledgerlens.queries.customers import (
     CUSTOMER_FEATURES_SQL,
     customer_features,
@@ -48,7 +53,19 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank all customers, and export the scores and the ten most unusual."""
     features = materialize(customer_features(spark, data_dir)).frame
-    return anomaly_jobs.rank_anomalies(features, OutputFolder.fresh(spark, "rank_anomalies"))
+    return anomaly_jobs.rank_anomalies(features, OutputFolder.of_job(spark, "rank_anomalies"))
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the models on the loaded ledger, then score the customers of the updated one."""
+    outputs = OutputFolder.of_job(spark, "score_with_saved_models")
+    models, start = outputs.subfolder("models"), standard_start(spark, data_dir)
+    saved_models.fit_models(customer_features(spark, data_dir), start, models)
+    updated = with_updates(
+        read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "line_updates")
+    )
+    features = features_from_sums(customer_sums(clean_lines(updated)))
+    return saved_models.score_with_models(features, models, outputs)
 
 
 def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +145,7 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_jobs.export_top_anomalies(
         _delivered(spark, data_dir),
         customer_measures(spark, data_dir),
-        OutputFolder.fresh(spark, "top_anomalies"),
+        OutputFolder.of_job(spark, "top_anomalies"),
     )
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import segments
-from ledgerlens.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions
+from ledgerlens.operators import comparisons, segments
+from ledgerlens.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions, stripped_sql
 from ledgerlens.queries.customers import (
     CUSTOMER_FEATURES_SQL,
     customer_features,
@@ -133,3 +133,52 @@ FROM (
     GROUP BY 1, 2, 3)
 QUALIFY sku_rank <= 15
 """
+
+
+def habit_variety_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each segment's customers rebuy the same SKUs, and how many different ones."""
+    lines = clean_transactions(spark, data_dir)
+    return comparisons.habit_variety_report(lines, customer_groups(spark, data_dir))
+
+
+HABIT_VARIETY_REPORT_SQL = f"""
+WITH bought AS (
+    SELECT customer_id AS customerid, coalesce({stripped_sql("stock_code")}, 'nan') AS sku,
+        invoice_ts > min(invoice_ts) OVER (PARTITION BY customerid, sku) AS is_rebuy
+    FROM ({CLEAN_TRANSACTIONS_SQL})),
+habits AS (
+    SELECT customerid, avg(is_rebuy::INT) AS habit, count(DISTINCT sku) AS variety
+    FROM bought GROUP BY customerid),
+members AS (
+    SELECT *, avg(habit) OVER (PARTITION BY scheme) AS baseline_habit
+    FROM habits JOIN customer_groups USING (customerid) WHERE label IS NOT NULL)
+SELECT scheme, label, count(*) AS n_customers, avg(habit) AS mean_habit,
+    avg(variety) AS mean_variety, baseline_habit
+FROM members GROUP BY ALL
+"""
+
+
+def segmentation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments of every two groupings coincide, and how far the two agree beyond chance."""
+    buyers = clean_transactions(spark, data_dir).selectExpr("customer_id AS customerid").distinct()
+    return comparisons.segmentation_overlap(buyers, customer_groups(spark, data_dir))
+
+
+SEGMENTATION_OVERLAP_SQL = f"""
+WITH members AS ({SEGMENT_MEMBERS_SQL}),
+counts AS (
+    SELECT a.scheme AS scheme_a, b.scheme AS scheme_b, a.label AS label_a, b.label AS label_b,
+        grouping(a.label, b.label) AS level, count(*) AS n, n * (n - 1) / 2 AS n_pairs
+    FROM members a JOIN members b ON a.customerid = b.customerid AND a.scheme < b.scheme
+    GROUP BY a.scheme, b.scheme, CUBE (a.label, b.label)),
+pairs AS (
+    SELECT scheme_a, scheme_b, sum(n_pairs) FILTER (level = 0) AS s,
+        sum(n_pairs) FILTER (level = 1) AS a, sum(n_pairs) FILTER (level = 2) AS b,
+        a * b / nullif(sum(n_pairs) FILTER (level = 3), 0) AS e
+    FROM counts GROUP BY scheme_a, scheme_b)
+SELECT scheme_a, scheme_b, label_a, label_b, n AS n_customers,
+    n / sum(n) OVER (PARTITION BY scheme_a, scheme_b, label_a) AS share_of_a,
+    n / sum(n) OVER (PARTITION BY scheme_a, scheme_b, label_b) AS share_of_b,
+    coalesce((s - e) / nullif((a + b) / 2 - e, 0), 1) AS adjusted_rand
+FROM counts JOIN pairs USING (scheme_a, scheme_b) WHERE level = 0
+"""

@@ -171,7 +171,8 @@ def test_the_context_report_replaces_its_tables(lines, customers, outputs):
 def test_foreign_feature_tables_are_tidied(spark):
     schema = "customerid bigint, " + ", ".join(f"{name} string" for name in features.FEATURES)
     table = small_table(spark, [(1, "2", "5.5", "?", "0", None, "1"), (2, *"2?1111")], schema)
-    assert rows(tidy_features(table)) == [(1, 2.0, 5.5, 0.0, 0.0, 0.0, 1.0)]
+    tidy = tidy_features(table)
+    assert rows(tidy) == rows(tidy_features(tidy)) == [(1, 2.0, 5.5, None, 0.0, None, 1.0)]
 
 
 def test_only_complete_finite_vectors_are_usable(spark):
