@@ -15,53 +15,30 @@ No step drops a possible link. Shingles are compared by 64-bit hashes.
 """
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import AnalysisError
-from ledgerlens.llm.arrays import bounds_of, from_lists, to_lists, window_hashes
+from ledgerlens.llm.arrays import bounds_of, to_lists, window_hashes
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.divide_skip import InvertedIndex
 from ledgerlens.llm.documents import (
     ROW_KEY,
     finish_step,
     kept_once,
+    lookup,
     map_slices,
     spread,
     texts_by_key,
 )
+from ledgerlens.llm.jaccard_tiles import JoinSettings, all_links, spanning_links
 from ledgerlens.llm.words import AT_SPACES, split_words
-from ledgerlens.scratch import Materialized, as_lookup, materialize
-from ledgerlens.session import shuffle_partitions
+from ledgerlens.scratch import materialize
 
-# The probe of a set is long enough to hold this fraction of the overlap that any link needs.
+# The probe of a set is long enough to hold an eighth of the overlap that any link needs.
 _PROBED_PART = 8
-_TILE_PAIR = ["block", "low_tile", "high_tile"]
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Sets of ``width`` words link if their intersection is ``percent`` of their union or more.
-
-    ``tile_shingles`` bounds the memory of a task and has no effect on the result.
-    """
-
-    width: int = 5
-    percent: int = 80
-    tile_shingles: int = 250_000
-
-    def __post_init__(self):
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise AnalysisError(f"No join is defined by {self}")
-
-    def overlap(self, n_shingles):
-        """T: the fewest shingles that a set of this size shares with any partner."""
-        return (n_shingles * self.percent + 99) // 100
 
 
 def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -72,12 +49,16 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     nothing. ``component_id`` is the least id that links lead to, null only if none of those rows
     has one. ``n_links`` counts the other rows that a row links with, repeated rows included.
     """
-    return _groups(docs, settings).select("row_key.doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(docs, settings, all_links)
+    return groups.select("row_key.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of ``docs`` per component: that with the least id, once even if repeated."""
-    return kept_once(docs, _groups(docs, settings))
+    """One row of ``docs`` per component: that with the least id, once even if repeated.
+
+    Links are not counted here, so documents already known to be connected are not compared.
+    """
+    return kept_once(docs, _groups(docs, settings, spanning_links))
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -95,33 +76,26 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _groups(docs: DataFrame, settings: JoinSettings, search: Callable) -> DataFrame:
     texts = texts_by_key(docs)
-    sketches = finish_step(_sketches(texts, settings))
-    rows = _with_nodes(sketches.frame)
-    sets = finish_step(_whole_sets(texts, _candidates(rows), settings))
-    found = finish_step(_search_tiles(sets.frame, _tile_pairs(sets.frame, settings), settings))
-    sets.release()
-    roots = connected_components(found.frame.select("node", "partner"))
-    links = found.frame.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = (
-        rows.join(links, "node", "left")
-        .join(roots, "node", "left")
-        .select(
-            "row_key",
-            "n_shingles",
-            F.coalesce("root", "node").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    members = materialize(members).frame
-    sketches.release()
-    found.release()
-    ids_first = F.struct(F.isnull("row_key.doc_id"), "row_key")
-    leaders = members.groupBy("root").agg(F.min_by("row_key", ids_first).alias("leader"))
-    return members.join(leaders, "root").withColumns(
-        {"component_id": F.col("leader.doc_id"), "kept": F.col("row_key") == F.col("leader")}
-    )
+    with finish_step(_sketches(texts, settings)) as sketches:
+        rows = _with_nodes(sketches)
+        with finish_step(_whole_sets(texts, _candidates(rows), settings)) as sets:
+            found = search(sets, _places(sets, settings), settings)
+        links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = links.join(connected_components(found.select("node", "partner")), "node", "left")
+        members = materialize(
+            rows.join(lookup(linked), "node", "left").select(
+                "row_key",
+                "n_shingles",
+                F.coalesce("root", "node").alias("root"),
+                (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+            )
+        ).frame
+    leader = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("leader")
+    leaders = lookup(members.where("n_links > 0").groupBy("root").agg(leader))
+    led = members.join(leaders, "root", "left").withColumn("leader", F.coalesce("leader", "row_key"))
+    return led.withColumns({"component_id": F.col("leader.doc_id"), "kept": F.expr("row_key = leader")})
 
 
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -152,13 +126,13 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _with_nodes(sketches: DataFrame) -> DataFrame:
     """Add ``node``, the first row with the same set, and the number of ``copies`` of that set."""
     equal = sketches.groupBy("digest").agg(F.min("row_no").alias("node"), F.count("*").alias("copies"))
-    repeated = as_lookup(materialize(equal.where("digest IS NOT NULL AND copies > 1")))
+    repeated = lookup(equal.where("digest IS NOT NULL AND copies > 1"))
     return sketches.join(repeated, "digest", "left").withColumns(
         {"node": F.coalesce("node", "row_no"), "copies": F.coalesce("copies", F.lit(1))}
     )
 
 
-def _candidates(rows: DataFrame) -> Materialized:
+def _candidates(rows: DataFrame) -> DataFrame:
     """The nodes that share enough of their probe with other probes to have a partner."""
     nodes = rows.where("node = row_no AND n_shingles > 0")
     alone = (
@@ -170,101 +144,34 @@ def _candidates(rows: DataFrame) -> Materialized:
         .agg(F.count("*").alias("n_alone"))
     )
     hopeful = nodes.join(alone, "node", "left").where("coalesce(n_alone, 0) <= max_alone")
-    chosen = finish_step(hopeful.select("row_key", "node", "copies")).frame
-    return Materialized(chosen, chosen.count(), {})
+    with finish_step(hopeful.select("row_key", "node", "copies")) as candidates:
+        return lookup(candidates)
 
 
-def _whole_sets(texts: DataFrame, candidates: Materialized, settings: JoinSettings) -> DataFrame:
+def _whole_sets(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"].to_pylist(), settings.width)
         sizes = [len(own) for own in sets]
         shingles = to_lists(np.concatenate(sets), bounds_of(sizes))
         return {"node": batch["node"], "copies": batch["copies"], "size": sizes, "shingles": shingles}
 
-    chosen = texts.join(as_lookup(candidates), "row_key").drop("row_key").distinct()
+    chosen = texts.join(candidates, "row_key").drop("row_key").distinct()
     return map_slices(chosen, shingle, "node long, copies long, size long, shingles array<long>")
 
 
-def _tile_pairs(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row for every node and pair of tiles that it is searched in, with all of its ``blocks``."""
-    needed = F.expr(f"(size * {settings.percent} + 99) DIV 100")
+def _places(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row for every node and the ``block`` of each of its short lists, with all its ``blocks``."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("block"))
+    length, block = F.count("*").alias("length"), F.min("node").alias("block")
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("block"))
-    blocks = materialize(
-        postings.join(lists.where("length > 1"), "shingle")
-        .groupBy("node", "size", "length", "block")
-        .count()
-        .withColumn("n_longer", F.sum("count").over(longest_first))
-        .where(F.col("n_longer") >= needed)
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    )
-    places = blocks.frame.withColumn("block", F.explode("blocks"))
-    n_tiles = F.least(F.ceil(F.sum("size") / settings.tile_shingles), F.count("*"))
-    tiled = places.groupBy("block").agg(n_tiles.alias("n_tiles"), F.count("*").alias("n_nodes"))
-    return (
-        places.join(tiled.where("n_nodes > 1"), "block")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
-        .select("node", "blocks", "tile", *_TILE_PAIR)
-    )
-
-
-def _search_tiles(sets: DataFrame, tile_pairs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per pair of tiles and linked ``node``: its ``n_links`` there, and a connected ``partner``."""
-
-    def search_tile_pair(key: tuple, members: pa.Table) -> pa.Table:
-        block, low_tile, high_tile = (part.as_py() for part in key)
-        members = members.sort_by("tile")
-        n_indexed = int(np.searchsorted(members["tile"].to_numpy(), low_tile, side="right"))
-        first_query = 0 if low_tile == high_tile else n_indexed
-        n_links, partner = _link(members, block, n_indexed, first_query, settings)
-        node = members["node"]
-        result = pa.table({"node": node, "partner": node.take(partner), "n_links": n_links})
-        return result.filter(pc.greater(result["n_links"], 0))
-
-    # A fixed number of partitions: by their bytes, Spark would merge these into too few tasks.
-    return (
-        sets.join(tile_pairs, "node")
-        .repartition(shuffle_partitions(sets.sparkSession), *_TILE_PAIR)
-        .groupBy(*_TILE_PAIR)
-        .applyInArrow(search_tile_pair, "node long, partner long, n_links long")
-    )
-
-
-def _link(
-    members: pa.Table, block: int, n_indexed: int, first_query: int, settings: JoinSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each member's links, and the first member that they lead to.
-
-    The members from ``first_query`` on search the first ``n_indexed`` that stand before them. Two
-    nodes that meet in several blocks are linked in the least of those, so that they count once.
-    """
-    n_links, component = np.zeros(len(members), np.int64), np.arange(len(members))
-    if not n_indexed:
-        return n_links, component
-    copies, sizes = members["copies"].to_numpy(), members["size"].to_numpy()
-    shingles, bounds = from_lists(members["shingles"])
-    blocks, block_bounds = from_lists(members["blocks"])
-    by_shingle = InvertedIndex(shingles[: bounds[n_indexed]], bounds[: n_indexed + 1])
-    by_block = InvertedIndex(blocks[: block_bounds[n_indexed]], block_bounds[: n_indexed + 1])
-    percent, smallest = settings.percent, sizes[:n_indexed].min()
-    needed = np.maximum(settings.overlap(sizes), -(-percent * (sizes + smallest) // (100 + percent)))
-    for query in range(first_query, len(members)):
-        before = min(query, n_indexed)
-        own = shingles[bounds[query] : bounds[query + 1]]
-        found, overlap = by_shingle.search(own, needed[query], before)
-        linked = found[100 * overlap >= percent * (sizes[query] + sizes[found] - overlap)]
-        own_blocks = blocks[block_bounds[query] : block_bounds[query + 1]]
-        if len(linked) and own_blocks[0] < block:
-            met_earlier, _ = by_block.search(own_blocks[own_blocks < block], 1, before)
-            linked = np.setdiff1d(linked, met_earlier, assume_unique=True)
-        if len(linked):
-            n_links[query] += copies[linked].sum()
-            n_links[linked] += copies[query]
-            joined = np.zeros(len(members), bool)
-            joined[component[linked]] = joined[component[query]] = True
-            component[joined[component]] = joined.argmax()
-    return n_links, component
+    with finish_step(postings.groupBy("shingle").agg(length, block).where("length > 1")) as lists:
+        blocks = materialize(
+            postings.join(lists, "shingle")
+            .groupBy("node", "size", "length", "block")
+            .count()
+            .withColumn("n_as_long", F.sum("count").over(longest_first))
+            .where(100 * F.col("n_as_long") >= settings.percent * F.col("size"))
+            .groupBy("node", "size")
+            .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        )
+    return blocks.frame.withColumn("block", F.explode("blocks"))
