@@ -1,6 +1,6 @@
 """How the operators read a table of documents, and how their decisions return to it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -53,7 +53,7 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` exceeds ``slice_bytes`` by one text at most."""
     for batch in batches:

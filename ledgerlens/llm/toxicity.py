@@ -11,18 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, from_lists, owners, tally, to_lists
-from ledgerlens.llm.documents import (
-    ROW_KEY,
-    map_slices,
-    spread,
-    text_bytes,
-    texts_by_key,
-    without_rows,
-)
+from ledgerlens.llm.documents import ROW_KEY, map_slices, slices, spread, text_bytes, texts_by_key
 from ledgerlens.llm.pu_learning import SparseRows, fit_linear, sigmoid
 from ledgerlens.llm.words import plain_words
 from ledgerlens.scratch import Materialized, as_lookup, materialize
@@ -123,22 +116,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     The score depends on the text alone. Null and empty texts get that of a text without features.
     """
     predicted = (F.col("score") >= threshold).cast("int")
-    return _scores(docs, model).select("row_key.doc_id", "score", predicted.alias("predicted"))
+    texts = spread(docs.select(docs["doc_id"].cast("long"), "text"))
+    scores = texts.select("doc_id", _score(texts, model).alias("score"))
+    return scores.withColumn("predicted", predicted)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``."""
-    return without_rows(docs, _scores(docs, model).where(F.col("score") >= threshold))
+    """The rows of ``docs`` that score below ``threshold``, in one pass without a shuffle."""
+    return docs.where(_score(docs, model) < threshold)
 
 
-def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     featurize = _Featurizer(model.slots)
 
-    def score(batch: pa.RecordBatch) -> dict:
-        margin = featurize(batch["text"].to_pylist()).times(model.weights) + model.bias
-        return {"row_key": batch["row_key"], "score": sigmoid(margin)}
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        margins = [featurize(part["text"].to_pylist()).times(model.weights) for part in parts]
+        return pa.array(sigmoid(np.concatenate([[], *margins]) + model.bias))
 
-    return map_slices(spread(texts_by_key(docs)), score, f"{ROW_KEY}, score double")
+    return toxicity(text_bytes(docs))
 
 
 class _Featurizer:

@@ -34,6 +34,7 @@ def test_every_stage_takes_effect(spark, data_dir):
 
 def test_an_empty_table_keeps_its_columns_through_the_filters(spark, data_dir):
     nothing = documents(spark, [])
+    nothing.write.parquet(f"{data_dir}/documents.parquet")
     results = [stage(spark, nothing, data_dir) for _, stage in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == nothing.dtypes for result in results[:-1])
