@@ -19,8 +19,9 @@ from ledgerlens.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the confirmed toxic documents, rejects."""
-    return drop_toxic(docs, fit_toxicity_from_labels(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a classifier, learned from the folder's documents and their labels, rejects."""
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity_from_labels(corpus, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result passing through Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         written = Spool(stage(spark, docs, sf_dir))
