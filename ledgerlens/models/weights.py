@@ -13,9 +13,9 @@ from ledgerlens.sources.tables import SCHEMAS
 Weights = dict[str, np.ndarray]
 
 
-def load_weights(table: DataFrame, names: Sequence[str]) -> Weights:
+def load_weights(table: DataFrame, names: Sequence[str], optional: Sequence[str] = ()) -> Weights:
     """The named tensors of a table of ``tensor``, ``n_rows``, ``n_cols`` and ``weights``."""
-    rows = table.where(F.col("tensor").isin(*names)).take(len(names))
+    rows = table.where(F.col("tensor").isin(*names, *optional)).take(len(names) + len(optional))
     weights = {row.tensor: np.reshape(row.weights, (row.n_rows, row.n_cols)) for row in rows}
     missing = [name for name in names if name not in weights]
     if missing:

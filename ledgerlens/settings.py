@@ -58,11 +58,16 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class AutoencoderSettings:
-    """The network that reconstructs standardized customer features."""
+    """The network that reconstructs standardized customer features.
+
+    ``example_weight`` is a customer's own share in the statistics that normalize them when the
+    trained model is applied. It only matters beyond some tens of standard deviations.
+    """
 
     bottleneck: int = 8
     l2: float = 1e-4
     dropout: float = 0.1
+    example_weight: float = 1 / 4096
     training: TrainingSettings = TrainingSettings(epochs=200, patience=10)
 
 

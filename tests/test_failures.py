@@ -61,10 +61,10 @@ def test_training_repeats_itself_after_retries(spark):
 def test_lost_shards_are_rebuilt_and_no_cache_is_left_behind(spark):
     matrix = np.random.default_rng(0).normal(size=(9000, 3))
     with kmeans.point_set(points_frame(spark, matrix)) as points:
-        before = points.tally([matrix[:4]])
+        (before,) = points.tally([matrix[:4]])
         (shards,) = cached_data(spark)
         shards.unpersist(True)
-        assert all(map(np.array_equal, points.tally([matrix[:4]]), before))
+        assert all(map(np.array_equal, *points.tally([matrix[:4]]), before))
     with pytest.raises(ZeroDivisionError), kmeans.point_set(points_frame(spark, matrix)) as points:
         points.tally([matrix[:4]])
         raise ZeroDivisionError
