@@ -1,6 +1,7 @@
 """A table that changes over time, kept as a few plain Parquet folders."""
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ _LAYOUT = "_layout"
 
 
 class _Part(NamedTuple):
-    """The folder with the changes of the versions ``first`` to ``last``; from 0, the whole table."""
+    """A folder with the changes of versions ``first`` to ``last``; from 0, the whole table."""
 
     first: int
     last: int
@@ -40,12 +41,20 @@ class VersionedTable:
     removed if this object wrote them. ``obsolete_folders`` names those of earlier runs.
 
     ``sorted_by`` lays the rows out in ranges of a column, so that filters on it skip the rest.
+    ``condense`` is applied to rows that are merged, for instance to add up partial sums.
     """
 
-    def __init__(self, folder: OutputFolder, key: str | None = None, sorted_by: str | None = None):
+    def __init__(
+        self,
+        folder: OutputFolder,
+        key: str | None = None,
+        sorted_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.folder = folder
         self.key = key
         self._sorted_by = sorted_by
+        self._condense = condense
         self._written: set[_Part] = set()
         # Once known, the schema saves every later read the job that would infer it.
         self._schema: StructType | None = None
@@ -73,7 +82,8 @@ class VersionedTable:
             n_merged = _MAX_PARTS // 2 + 1
             while n_merged < len(parts) and sizes[-n_merged - 1] <= sum(sizes[-n_merged:]):
                 n_merged += 1
-            self._write(_Part(parts[-n_merged].first, version), self._combine(parts[-n_merged:]))
+            merged = self._condense(self._combine(parts[-n_merged:]))
+            self._write(_Part(parts[-n_merged].first, version), merged)
         self._retire()
         return written
 

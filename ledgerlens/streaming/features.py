@@ -21,6 +21,7 @@ from ledgerlens.sources.versions import VersionedTable
 from ledgerlens.streaming.feeds import Feed
 from ledgerlens.streaming.touched import Touched
 
+_SALE = ("invoice_no", "last_date")
 _ADDITIVE = ("n_lines", "n_items", "exact_spend", "item_qty_sum")
 _LINE_FIELDS = (
     "line_seq", "batch_no", "invoice_no", "stock_code", "quantity", "invoice_ts", "price",
@@ -36,7 +37,9 @@ class LiveFeatures:
         self._favor_recent = favor_recent
         within = self._folder.subfolder
         self._ledger = VersionedTable(within("ledger"), key="line_seq", sorted_by="line_seq")
-        self._invoices = VersionedTable(within("invoice_sums"), sorted_by="customerid")
+        self._invoices = VersionedTable(
+            within("invoice_sums"), sorted_by="customerid", condense=_netted
+        )
         self._customers = VersionedTable(within("customer_sums"), key="customerid")
         self.features = VersionedTable(within("customer_features"))
 
@@ -66,15 +69,9 @@ class LiveFeatures:
         withdrawn = _sums(replaced).withColumns({name: -F.col(name) for name in _ADDITIVE})
         changes = self._invoices.add(version, _sums(applied).union(withdrawn))
 
-        stands = F.col("n_lines") > 0
-        standing = (
-            Touched(changes, "customerid")
-            .rows_of(self._invoices.read(before=version + 1))
-            .groupBy("customerid", "invoice_no", "last_date")
-            .agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
-            .withColumns({name: F.when(stands, F.col(name)) for name in ("invoice_no", "last_date")})
-        )
-        self._publish(version, _per_customer(standing))
+        sums = Touched(changes, "customerid").rows_of(self._invoices.read(before=version + 1))
+        standing = {name: F.expr(f"if(n_lines > 0, {name}, NULL)") for name in _SALE}
+        self._publish(version, _per_customer(_netted(sums).withColumns(standing)))
 
     def _publish(self, version: int, changed: DataFrame) -> None:
         """A customer whose lines are all gone stays among the sums, with no invoice."""
@@ -87,5 +84,9 @@ def _sums(lines: DataFrame) -> DataFrame:
     return invoice_sums(clean_lines(lines), "invoice_ts").drop("invoice_ts")
 
 
+def _netted(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("customerid", *_SALE).agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
+
+
 def _per_customer(sums: DataFrame) -> DataFrame:
     return roll_up(sums, ["customerid"], F.count_distinct("invoice_no"))
