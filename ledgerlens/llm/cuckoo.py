@@ -107,7 +107,7 @@ class LiveDigests:
         return repeated
 
     def delete(self, keys: list[bytes], counts: list[int]) -> None:
-        """Take ``counts`` documents off each key; a key without any goes. Unknown keys are ignored."""
+        """Take ``counts`` documents off each known key. A key left without any goes."""
         for key, count, held in zip(keys, counts, self.holds(keys)):
             if held:
                 self.copies[key] -= count

@@ -33,7 +33,9 @@ class InvertedIndex:
         self._entries, entry = np.unique(list_no * self._n_pages + page, return_inverse=True)
         self._bitmaps = np.zeros((len(self._entries) + 1, self._page_size // 8), np.uint8)
         np.bitwise_or.at(self._bitmaps, (entry, bit // 8), (128 >> bit % 8).astype(np.uint8))
-        self._starts = np.searchsorted(self._entries, np.arange(len(self._tokens) + 1) * self._n_pages)
+        self._starts = np.searchsorted(
+            self._entries, np.arange(len(self._tokens) + 1) * self._n_pages
+        )
         self._pages = (self._entries % self._n_pages).tolist()
 
     def search(self, query: np.ndarray, needed: int, before: int) -> tuple[np.ndarray, np.ndarray]:

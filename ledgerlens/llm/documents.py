@@ -108,7 +108,9 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows with the same id and text only one stays, chosen by the values of the other columns.
     """
-    by_key = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    by_key = verdicts.groupBy("row_key").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    )
     affected = materialize(by_key.where("NOT kept OR n > 1"), n_repeated=F.count_if("kept"))
     keys = as_lookup(affected)
     same_key = row_key(docs) == keys["row_key"]

@@ -161,9 +161,10 @@ def _content(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """``row_key``, ``keep_id`` and ``group_size`` of the rows whose digest occurs more than once."""
+    """``row_key``, ``keep_id`` and ``group_size`` of the rows whose digest was hit."""
     spark = docs.sparkSession
-    _, hits = DigestIndex.empty(spark, task_count(spark, docs.count(), _MIN_SHARD_ROWS)).insert(docs)
+    n_shards = task_count(spark, docs.count(), _MIN_SHARD_ROWS)
+    _, hits = DigestIndex.empty(spark, n_shards).insert(docs)
     verdict = F.max("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     with (
         finish_step(_content(docs, lookup(hits))) as suspects,

@@ -63,12 +63,14 @@ _ENDS = {
 }
 
 # Words by which classes, ids and roles commonly name the parts of a page that are not its article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comment(?:s|list)?|complementary|consent"
-    r"|contentinfo|cookies?|copyright|dialog|discussion|disqus|foot|footer|gdpr|header|masthead|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|reply"
-    r"|share|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
-)
+_FURNITURE_WORDS = (
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo promotion related replies reply share side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget"
+).split()
+_FURNITURE_NAME = re.compile(f"(?<![a-z])(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 

@@ -65,7 +65,8 @@ class _Page:
         text = self._words(fewest, most)
         self._main_text.append(text)
         words = text.split()
-        n_linked = self._chance.randint(0, min(len(words) * 3 // 5, 8)) * (self._chance.random() < 0.4)
+        n_linked = self._chance.randint(0, min(len(words) * 3 // 5, 8))
+        n_linked *= self._chance.random() < 0.4
         link = f'<a href="/">{" ".join(words[:n_linked])}</a>'
         return f"<{tag}>{link} {' '.join(words[n_linked:])}</{tag}>"
 

@@ -31,7 +31,9 @@ def fit_block_classifier(
 
     complete = examples.dropna(subset=["html", "main_text"])
     pages = complete.select(text_bytes(complete, "html").alias("text"), "main_text")
-    labelled = map_slices(pages, label_blocks, "block string, features array<double>, is_main boolean")
+    labelled = map_slices(
+        pages, label_blocks, "block string, features array<double>, is_main boolean"
+    )
     sample = labelled.orderBy(F.xxhash64("block", "features")).limit(max_blocks).drop("block")
     table = sample.toArrow()
     rows = from_lists(table["features"])[0].reshape(-1, len(FEATURES))

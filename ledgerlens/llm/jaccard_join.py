@@ -94,8 +94,11 @@ def _groups(docs: DataFrame, settings: JoinSettings, search: Callable) -> DataFr
         ).frame
     leader = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("leader")
     leaders = lookup(members.where("n_links > 0").groupBy("root").agg(leader))
-    led = members.join(leaders, "root", "left").withColumn("leader", F.coalesce("leader", "row_key"))
-    return led.withColumns({"component_id": F.col("leader.doc_id"), "kept": F.expr("row_key = leader")})
+    return (
+        members.join(leaders, "root", "left")
+        .withColumn("leader", F.coalesce("leader", "row_key"))
+        .withColumns({"component_id": F.col("leader.doc_id"), "kept": F.expr("row_key = leader")})
+    )
 
 
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -125,7 +128,9 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _with_nodes(sketches: DataFrame) -> DataFrame:
     """Add ``node``, the first row with the same set, and the number of ``copies`` of that set."""
-    equal = sketches.groupBy("digest").agg(F.min("row_no").alias("node"), F.count("*").alias("copies"))
+    equal = sketches.groupBy("digest").agg(
+        F.min("row_no").alias("node"), F.count("*").alias("copies")
+    )
     repeated = lookup(equal.where("digest IS NOT NULL AND copies > 1"))
     return sketches.join(repeated, "digest", "left").withColumns(
         {"node": F.coalesce("node", "row_no"), "copies": F.coalesce("copies", F.lit(1))}
@@ -153,14 +158,16 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, settings: JoinSettings)
         sets = shingle_sets(batch["text"].to_pylist(), settings.width)
         sizes = [len(own) for own in sets]
         shingles = to_lists(np.concatenate(sets), bounds_of(sizes))
-        return {"node": batch["node"], "copies": batch["copies"], "size": sizes, "shingles": shingles}
+        return {
+            "node": batch["node"], "copies": batch["copies"], "size": sizes, "shingles": shingles
+        }
 
     chosen = texts.join(candidates, "row_key").drop("row_key").distinct()
     return map_slices(chosen, shingle, "node long, copies long, size long, shingles array<long>")
 
 
 def _places(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row for every node and the ``block`` of each of its short lists, with all its ``blocks``."""
+    """A row per node and ``block`` of one of its short lists, with all its ``blocks``."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     length, block = F.count("*").alias("length"), F.min("node").alias("block")
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("block"))

@@ -135,7 +135,9 @@ def _link(
     by_shingle = InvertedIndex(shingles[: bounds[n_indexed]], bounds[: n_indexed + 1])
     by_block = InvertedIndex(blocks[: block_bounds[n_indexed]], block_bounds[: n_indexed + 1])
     percent, smallest = settings.percent, sizes[:n_indexed].min()
-    needed = np.maximum(settings.overlap(sizes), -(-percent * (sizes + smallest) // (100 + percent)))
+    needed = np.maximum(
+        settings.overlap(sizes), -(-percent * (sizes + smallest) // (100 + percent))
+    )
     for query in range(first_query, len(members)):
         before = min(query, n_indexed)
         own = shingles[bounds[query] : bounds[query + 1]]

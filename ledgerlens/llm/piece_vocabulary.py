@@ -86,7 +86,9 @@ class PieceVocabulary:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text."""
-        spaced = [(text and self.prefix + text).replace(_SPACE_MARK, " ").encode() for text in texts]
+        spaced = [
+            (text and self.prefix + text).replace(_SPACE_MARK, " ").encode() for text in texts
+        ]
         text_bounds = bounds_of([len(text) for text in spaced])
         data = np.frombuffer(b"".join(spaced), np.uint8)
         is_cut = np.ones(len(data) + 1, bool)

@@ -73,7 +73,7 @@ def rewrite(
 
 
 def _replacements(line: str, cipher: Feistel, kinds: Collection[str]) -> list[tuple]:
-    """Start, end, kind and pseudonym of the valid values of a line, in order and not overlapping."""
+    """Start, end, kind and pseudonym of the valid values of a line, in order."""
     found, taken = [], bytearray(len(line))
     for kind, (pattern, rewriter) in FORMATS.items():
         for match in re.finditer(pattern, line) if kind in kinds else ():

@@ -55,7 +55,9 @@ def _permute_characters(value: str, classes: tuple[str, ...], cipher: Feistel, t
     lowered = [c.lower() if c.lower().upper() == c else c for c in value]
     alphabets = [next((chars for chars in classes if c in chars), [c]) for c in lowered]
     image = cipher.permute_symbols(lowered, alphabets, tweak)
-    return "".join(new if low == old else new.upper() for old, low, new in zip(value, lowered, image))
+    return "".join(
+        new if low == old else new.upper() for old, low, new in zip(value, lowered, image)
+    )
 
 
 def luhn_digit(body: str) -> str:

@@ -110,7 +110,9 @@ def fit_toxicity_from_labels(
     return fit_toxicity(positives, docs, prior, settings)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
     The score depends on the text alone. Null and empty texts get that of a text without features.
@@ -165,8 +167,8 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 def _positive_sample(positives: DataFrame, max_positives: int) -> Materialized:
     """The distinct texts with the lowest hashes. Only the hashes are sorted to find the cut."""
     text_hash = F.xxhash64(text_bytes(positives))
-    lowest = positives.select(text_hash.alias("hash")).distinct().orderBy("hash").limit(max_positives)
-    cut = lowest.agg(F.max("hash")).first()[0]
+    hashes = positives.select(text_hash.alias("hash")).distinct()
+    cut = hashes.orderBy("hash").limit(max_positives).agg(F.max("hash")).first()[0]
     drawn = positives.where(text_hash <= cut).withColumn("doc_id", F.lit(None))
     return materialize(texts_by_key(drawn).distinct())
 

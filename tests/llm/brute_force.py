@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+_BASE_PHRASES = {
+    "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+}
 
 
 def sha256(content: str | bytes | None) -> str:

@@ -69,7 +69,9 @@ def test_odd_rows_hot_groups_and_long_texts(spark, either_size):
     assert_same_rows(exact_duplicates(docs), expected)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == in_order({row for row, e in zip(texts, expected) if e[3]})
+    assert rows(kept, "doc_id", "text") == in_order(
+        {row for row, e in zip(texts, expected) if e[3]}
+    )
 
 
 def test_content_decides_when_digests_collide(spark, monkeypatch):

@@ -25,8 +25,10 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a></ul>'
 
 # Layouts made up for the test; none is among the examples that the tree learns from.
 LAYOUTS = [
-    f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}<aside>Buy this now</aside></article>"
-    f'<section id="comments"><article><p>{CHATTER * 9}</p></article></section></main><footer>Bye</footer>',
+    f"<header><h1>Site</h1>{MENU}</header>"
+    f"<main><article>{STORY}<aside>Buy this now</aside></article>"
+    f'<section id="comments"><article><p>{CHATTER * 9}</p></article></section></main>'
+    "<footer>Bye</footer>",
     f'<div id="topNav">{MENU}</div><div class="cookie-bar">We use cookies</div>'
     f'<div class="page with-sidebar"><div class="post">{STORY}</div>'
     f'<div class="sidebar"><p>{CHATTER}</p></div></div>',

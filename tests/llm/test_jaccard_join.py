@@ -23,7 +23,9 @@ def test_the_search_finds_what_counting_finds(seed, n_sets, needed):
     chance = random.Random(seed)
     *sets, query = ({int(chance.expovariate(0.03)) for _ in range(25)} for _ in range(n_sets + 1))
     tokens = np.array([token for own in sets for token in own])
-    index, before = InvertedIndex(tokens, bounds_of(list(map(len, sets))), 8), chance.randint(0, n_sets)
+    index, before = InvertedIndex(
+        tokens, bounds_of(list(map(len, sets))), 8
+    ), chance.randint(0, n_sets)
     found = index.search(np.array(list(query)), needed, before)
     overlaps = [(no, len(own & query)) for no, own in enumerate(sets[:before])]
     assert list(zip(*found)) == [pair for pair in overlaps if pair[1] >= needed]
@@ -81,7 +83,9 @@ def test_the_threshold_odd_rows_and_long_texts(spark):
     assert [row[2] for row in expected[-10:]] == [1, 1, 3, 4, 4, 4, 6, 7, 8, 8]
     assert_same_rows(jaccard_groups(docs), expected)
     kept = drop_near_duplicates(docs)
-    leaders = {row for row, (doc_id, _, component, _) in zip(texts, expected) if doc_id == component}
+    leaders = {
+        row for row, (doc_id, _, component, _) in zip(texts, expected) if doc_id == component
+    }
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == in_order(leaders)
 
 

@@ -34,7 +34,9 @@ def test_notices_may_vary_but_not_in_their_key_phrases(spark):
         "Licensed under CC BY-NC 4.0. Parts licensed under the Apache License, Version 2.0.",
         "He left MIT without a license",
     ]
-    scanned = rows(scan_licenses(documents(spark, list(enumerate(texts)))), "doc_id", "labels", "score")
+    scanned = rows(
+        scan_licenses(documents(spark, list(enumerate(texts)))), "doc_id", "labels", "score"
+    )
     labels = ["mit", "mit", "", "", "gpl,gpl-3.0", "apache-2.0,cc-by,cc-by-nc", ""]
     assert [row[1] for row in scanned] == labels
     assert scanned[0][2] == 1 > scanned[1][2] > 0.8 > scanned[2][2] == 0

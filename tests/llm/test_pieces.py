@@ -14,7 +14,9 @@ from tests.helpers import assert_same_rows, in_order, rows
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-PARTS = st.sampled_from([" ", " " * 19, "▁", "the", "ing", "a" * 31, "=" * 60, "<s>", "<0x41>", "\n"])
+PARTS = st.sampled_from(
+    [" ", " " * 19, "▁", "the", "ing", "a" * 31, "=" * 60, "<s>", "<0x41>", "\n"]
+)
 TEXTS = st.lists(PARTS | st.text(max_size=6), max_size=12).map("".join)
 IDS = st.integers(0, 270) | st.integers(0, 31_999) | st.just(28_705)
 

@@ -47,13 +47,17 @@ def test_equal_strings_share_a_bucket(texts, depth):
             covered += [(no, at) for at in range(start, start + size)]
             assert all(buckets.setdefault(string, anchor) == anchor for string in strings)
             assert recurs or len(set(strings)) == size
-        assert covered == [(no, at) for no, t in enumerate(texts) for at in range(len(t) - depth + 1)]
+        assert covered == [
+            (no, at) for no, t in enumerate(texts) for at in range(len(t) - depth + 1)
+        ]
 
 
 def assert_matches_brute_force(result, texts, length):
     found = brute_force.repeats([text for _, text in texts], length)
     expected = [(no, len((text or "").encode()), *own) for (no, text), own in zip(texts, found)]
-    actual = [(no, n, list(map(tuple, spans)), bytes(kept)) for no, n, spans, kept in result.collect()]
+    actual = [
+        (no, n, list(map(tuple, spans)), bytes(kept)) for no, n, spans, kept in result.collect()
+    ]
     assert in_order(actual) == in_order(expected)
 
 
@@ -77,10 +81,8 @@ def test_boundaries_odd_rows_and_long_texts(spark):
 @pytest.mark.parametrize("bucket_runs", [2, 4000])
 def test_splitting_crowded_buckets_changes_nothing(spark, as_if_huge, bucket_runs):
     chance, hot = random.Random(1), prose(40, 1)
-    texts = [
-        (no, prose(9, no, 3) + hot[chance.randrange(150) : -chance.randrange(1, 150)] + prose(9, -no))
-        for no in range(80)
-    ]
+    quotes = [hot[chance.randrange(150) : -chance.randrange(1, 150)] for _ in range(80)]
+    texts = [(no, prose(9, no, 3) + quote + prose(9, -no)) for no, quote in enumerate(quotes)]
     assert_matches_brute_force(remove_repeats(documents(spark, texts), 60, bucket_runs), texts, 60)
 
 
@@ -91,7 +93,13 @@ def test_empty_tables(spark):
 def test_the_sample_matches_brute_force(spark, medium_data):
     ids, texts = zip(*rows(read_table(spark, medium_data, "documents"), "doc_id", "text"))
     expected = [
-        (no, len(text.encode()), len(text.encode()) - len(kept), len(spans), brute_force.sha256(kept))
+        (
+            no,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            brute_force.sha256(kept),
+        )
         for no, text, (spans, kept) in zip(ids, texts, brute_force.repeats(texts, 400))
     ]
     assert_same_rows(queries.suffix_dedup(spark, medium_data), expected)

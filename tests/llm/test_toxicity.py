@@ -43,7 +43,9 @@ def test_steps_descend_the_risk_unless_its_negative_part_is_below_zero(shift, ov
         return -negative if overfitted else prior * sigmoid(-positive).mean() + negative
 
     nudges = 1e-6 * np.eye(12).reshape(12, 2, 6)
-    numeric = [(objective(*margins + nudge) - objective(*margins - nudge)) / 2e-6 for nudge in nudges]
+    numeric = [
+        (objective(*margins + nudge) - objective(*margins - nudge)) / 2e-6 for nudge in nudges
+    ]
     assert np.concatenate(risk_slopes(*margins, prior)) == pytest.approx(numeric, abs=1e-8)
 
 

@@ -6,7 +6,9 @@ from hypothesis import strategies as st
 from ledgerlens.llm.words import AT_PUNCTUATION, AT_SPACES, plain_words, split_words
 
 PATTERNS = {AT_SPACES: rb"[^\x20\x09-\x0D]+", AT_PUNCTUATION: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
-PARTS = st.sampled_from([b"a", b"A", b"aaaaaaaa", b"bbbbbbbb", b"\0", b" ", b"\v", b".", b"\xc3\xa9"])
+PARTS = st.sampled_from(
+    [b"a", b"A", b"aaaaaaaa", b"bbbbbbbb", b"\0", b" ", b"\v", b".", b"\xc3\xa9"]
+)
 
 
 @given(st.lists(st.lists(PARTS).map(b"".join)), st.sampled_from(list(PATTERNS)))
