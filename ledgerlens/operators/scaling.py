@@ -51,7 +51,7 @@ class Scaling:
         return small_table(spark, rows, "place int, measure string, mean double, deviation double")
 
     def apply(self, features: DataFrame) -> DataFrame:
-        """``customerid`` and ``point``. Gaps count as 0, and a column that was constant becomes 0."""
+        """``customerid`` and ``point``. Gaps count as 0; a column that was constant becomes 0."""
         scores = ", ".join(
             f"(`{name}` - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
             for name, (mean, deviation) in self.moments.items()
@@ -77,7 +77,7 @@ def fit_scaling(features: DataFrame, columns: Sequence[str]) -> tuple[Scaling, D
 
 
 def standardize(features: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``customerid`` and ``point``: the vector of z-scores of ``columns``, by default all numeric."""
+    """``customerid`` and ``point``: the z-scores of ``columns``, by default all numeric."""
     scaling, values = fit_scaling(features, columns or numeric_columns(features))
     return scaling.apply(values)
 

@@ -48,7 +48,9 @@ def fit_models(
     models.write_table(SCALING, scaling.to_table(spark).coalesce(1))
 
 
-def score_with_models(features: DataFrame, models: OutputFolder, outputs: OutputFolder) -> DataFrame:
+def score_with_models(
+    features: DataFrame, models: OutputFolder, outputs: OutputFolder
+) -> DataFrame:
     """Write and return every customer's z-scores, segment and anomaly scores. Nothing is refitted.
 
     ``previous_label`` is the customer's segment when the models were fitted, null for a new one.
@@ -60,7 +62,8 @@ def score_with_models(features: DataFrame, models: OutputFolder, outputs: Output
     labels = saved["labels"].ravel().astype(int).tolist()
     placed = assign_clusters(scaling.apply(features), saved["centres"], labels).drop("centre")
     z_scores = spread_vector("point", len(scaling.moments), "z", start=1)
-    isolated = IsolationForest.load(models.read_table(FOREST)).transform(placed.select("*", *z_scores))
+    forest = IsolationForest.load(models.read_table(FOREST))
+    isolated = forest.transform(placed.select("*", *z_scores))
     previous = models.read_table(FITTED_LABELS).withColumnRenamed("label", "previous_label")
     scored = stored_autoencoder(models).transform(isolated).join(previous, "customerid", "left")
     columns = [scored.colRegex(r"`z\d+`"), "label", "distance", "previous_label", *SCORE_COLUMNS]

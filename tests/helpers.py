@@ -121,4 +121,6 @@ def scanned_rows(frame: DataFrame) -> int:
     frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(i) for i in range(leaves.size())]
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    return sum(
+        s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName()
+    )

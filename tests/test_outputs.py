@@ -18,7 +18,9 @@ def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, outputs, write
     assert outputs.has("result") and rows(earlier) == [(0,), (1,), (2,)]
 
 
-def test_reruns_replace_the_outputs_under_the_root(spark, small_data, tmp_path, set_options, caplog):
+def test_reruns_replace_the_outputs_under_the_root(
+    spark, small_data, tmp_path, set_options, caplog
+):
     set_options({OUTPUT_ROOT: str(tmp_path)})
     caplog.set_level(logging.INFO, "ledgerlens")
     for _ in range(2):

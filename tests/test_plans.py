@@ -16,7 +16,9 @@ from tests.helpers import physical_plan
     [(cleaning.cleaning_audit, 1), (next_token_windows, 1), (sales.context_report, 2)],
 )
 def test_the_number_of_ledger_scans(spark, small_data, monkeypatch, set_options, query, n_scans):
-    lines, n_read = read_table(spark, small_data, "invoice_lines"), spark.sparkContext.accumulator(0)
+    lines, n_read = read_table(
+        spark, small_data, "invoice_lines"
+    ), spark.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
@@ -40,4 +42,6 @@ def test_the_vocabulary_sorts_only_the_lines_that_break_ties(spark, small_data,
     sequences.sku_vocabulary(cleaning.clean_transactions(spark, small_data))
     counting, tie_breaking = plans
     assert "SortAggregate" not in counting
-    assert "BroadcastHashJoin" in tie_breaking.rpartition("SortAggregate")[2].partition("FileScan")[0]
+    assert "BroadcastHashJoin" in tie_breaking.rpartition(
+        "SortAggregate"
+    )[2].partition("FileScan")[0]
