@@ -100,18 +100,18 @@ def _shared_runs(texts: DataFrame, depth: int) -> Spool:
         return {"row_key": row_key, "start": start, "anchor": anchor, "text": pieces}
 
     schema = f"{ROW_KEY}, start long, size long, anchor long, recurs boolean"
-    listed = finish_step(map_slices(spread(texts), list_runs, schema, 4 << 20))
-    occurrences = F.sum(1 + F.col("recurs").cast("int"))
-    shared = listed.frame.groupBy("anchor").agg(occurrences.alias("n")).where("n > 1")
-    wanted = finish_step(
-        listed.frame.join(shared, "anchor", "left_semi")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("runs"))
-    )
-    listed.release()
-    fetched = finish_step(map_slices(texts.join(wanted.frame, "row_key"), fetch_runs, _RUNS))
-    wanted.release()
-    return fetched
+    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("n")
+    with (
+        finish_step(map_slices(spread(texts), list_runs, schema, 4 << 20)) as listed,
+        finish_step(listed.groupBy("anchor").agg(occurrences).where("n > 1")) as shared,
+    ):
+        wanted = finish_step(
+            listed.join(shared, "anchor", "left_semi")
+            .groupBy("row_key")
+            .agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("runs"))
+        )
+    with wanted as runs:
+        return finish_step(map_slices(texts.join(runs, "row_key"), fetch_runs, _RUNS))
 
 
 def _split_crowded(runs: Spool, depth: int, bucket_runs: int) -> tuple[DataFrame, list[Spool]]:
@@ -171,7 +171,9 @@ def _tied_stretches(runs: DataFrame, depth: int) -> DataFrame:
             last = np.flatnonzero(repeated & ~np.roll(continues, -1))
             run = np.searchsorted(bounds, first, side="right") - 1
             digest, offset = block["digest"].take(run), bounds[run]
-            yield pa.record_batch({"digest": digest, "first": first - offset, "last": last - offset})
+            yield pa.record_batch(
+                {"digest": digest, "first": first - offset, "last": last - offset}
+            )
 
     # A fixed number of partitions: by their bytes, Spark would merge these into too few tasks.
     return (
