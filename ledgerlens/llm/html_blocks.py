@@ -73,6 +73,8 @@ _FURNITURE_WORDS = (
 _FURNITURE_NAME = re.compile(f"(?<![a-z])(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -146,7 +148,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        """A page that was cut off within a comment or a tag ends before it, as in a browser."""
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_block()
         while self._open:
             self._pop()
@@ -183,7 +187,7 @@ def _names_furniture(attrs: list) -> bool:
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The non-empty blocks of a page in order, and a row of ``FEATURES`` for each."""
     reader = _BlockReader()
-    reader.feed(_without_unfinished_end(html))
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     reader.close()
     n_blocks = len(reader.texts)
     if not n_blocks:
@@ -230,14 +234,6 @@ def _core(holders: list[_Element], prose: np.ndarray, is_headline: np.ndarray) -
     return core
 
 
-def _without_unfinished_end(html: str) -> str:
-    """A page that was cut off within a comment or a tag ends before it, as in a browser."""
-    for opening, closing in ((r"<!--", "-->"), (r"<[A-Za-z/!?]", ">")):
-        if unfinished := re.compile(opening).search(html, html.rfind(closing) + 1):
-            html = html[: unfinished.start()]
-    return html
-
-
 def _true_furniture(marked: list[_Element], prose: np.ndarray, heading_level: np.ndarray) -> list:
     """Leave out wrappers such as ``<div class="with-sidebar">``: headline and most of the prose."""
     prose_before = [0, *prose.cumsum().tolist()]

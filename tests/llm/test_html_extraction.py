@@ -50,6 +50,8 @@ def classifier(spark):
         ("<p>a <button>b</button> c<div hidden><p>d</div><select><option>e</select>", ["a c"]),
         ("<p><b>a<br><p>&lt;b&gt;</i></p><![if x]>c<a href='", ["a", "<b>", "c"]),
         ("a<!-- never closed <p>b</p>", ["a"]),
+        ("<script>'<!--'</script>a < b &c", ["a < b &c"]),
+        (f"a&#{'9' * 5000};b&#0;&#xD800;", ["a\ufffdb\ufffd\ufffd"]),
     ],
 )
 def test_blocks(markup, blocks):
