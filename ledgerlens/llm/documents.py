@@ -3,15 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.arrays import run_bounds
+from ledgerlens.llm.arrays import bounds_of, run_bounds
 from ledgerlens.scratch import Spool, as_lookup, materialize
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
@@ -20,6 +19,7 @@ ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 
 _SLICE_BYTES = 1 << 19
 _SMALLEST_SPLIT = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,12 +52,22 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if size < cores * _SMALLEST_SPLIT else frame
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` exceeds ``slice_bytes`` by one text at most."""
     for batch in batches:
-        bounds = run_bounds(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // slice_bytes)
+        offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        bounds = run_bounds(offsets // slice_bytes)
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)
 
@@ -72,8 +82,10 @@ def map_slices(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, slice_bytes):
             yield pa.RecordBatch.from_pydict(kernel(batch), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = kernel.__name__
+    bound_batches(frame.sparkSession)
     return frame.mapInArrow(apply, struct)
 
 

@@ -20,7 +20,7 @@ from ledgerlens.llm.piece_vocabulary import PieceVocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Large slices repeat more of their words, and each distinct word is merged once per slice.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 _NORMALIZATION_PROBE = "  Two  spaces,\ta ﬁne café Ａ\n"
 
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, from_lists, owners, tally, to_lists
-from ledgerlens.llm.documents import ROW_KEY, map_slices, slices, spread, text_bytes, texts_by_key
+from ledgerlens.llm.documents import (
+    ROW_KEY,
+    bound_batches,
+    map_slices,
+    slices,
+    spread,
+    text_bytes,
+    texts_by_key,
+)
 from ledgerlens.llm.pu_learning import SparseRows, fit_linear, sigmoid
 from ledgerlens.llm.words import plain_words
 from ledgerlens.scratch import Materialized, as_lookup, materialize
@@ -137,6 +145,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
         margins = [featurize(part["text"].to_pylist()).times(model.weights) for part in parts]
         return pa.array(sigmoid(np.concatenate([[], *margins]) + model.bias))
 
+    bound_batches(docs.sparkSession)
     return toxicity(text_bytes(docs))
 
 
