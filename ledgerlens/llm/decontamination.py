@@ -90,6 +90,9 @@ def flag_contamination(
 
     The last two describe the longest overlap, on ties that of the smallest item; a clean row has 0
     and null. Null and empty texts on either side overlap nothing, nor does an empty benchmark.
+
+    Texts of any length are read whole. Repeated rows and null ids each get their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     longest_first = F.struct(-F.col("n_words"), "item_id")
     found = (

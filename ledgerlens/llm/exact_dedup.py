@@ -124,6 +124,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal if their bytes are, and null equals empty. The largest id of a group stays.
     Repeated rows all count in ``group_size`` and share their verdict. A row without an id is kept
     only if its group has no id at all.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     groups = lookup(_copies(docs).distinct())
     rows = docs.select(row_key(docs).alias("row_key"), F.sha2(text_bytes(docs), 256).alias("sha"))

@@ -46,6 +46,9 @@ def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page that is null, empty or all boilerplate gives the empty text. Broken
     markup is read as far as it goes. There is no shuffle.
+
+    Pages of any length are read whole. Repeated rows and null ids or addresses each get their row,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> dict:

@@ -48,6 +48,9 @@ def jaccard_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     shingle has them as its one shingle. One without words, or null, has none and links with
     nothing. ``component_id`` is the least id that links lead to, null only if none of those rows
     has one. ``n_links`` counts the other rows that a row links with, repeated rows included.
+
+    A similarity right on the threshold links. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, settings, all_links)
     return groups.select("row_key.doc_id", "n_shingles", "component_id", "n_links")

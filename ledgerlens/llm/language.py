@@ -100,6 +100,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     ``score`` is the winner's share of the corrected hits of all languages, 0 if there are none.
     Ties go to the language that was learned from more text. A text that is null or has no letter
     is ``und`` with score 0, and so is every text if no language was learned.
+
+    Texts of any length are read whole. Repeated rows and null ids each get their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     chance = filters.false_positive_rates()
     names = pa.array([UNDETERMINED, *filters.languages])

@@ -94,6 +94,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     smallest and largest start, null without any. ``base_labels`` and ``labels`` are the distinct
     labels of the base phrases and of all notices, sorted and joined by commas. ``score`` is that
     of the best notice, 0 without any.
+
+    A null text has no words. Texts of any length are read whole. Repeated rows and null ids each
+    get their row, other columns are ignored, and an empty table gives no rows.
     """
 
     def joined(labels: Column) -> Column:

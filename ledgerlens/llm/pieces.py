@@ -68,6 +68,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
 
     ``with_decoded`` adds ``decoded``, the text that the ids stand for, in the same pass. Null and
     empty texts have no ids. Bytes that are not UTF-8 are read as U+FFFD.
+
+    Of pairs with equal scores the leftmost merges first. Texts of any length are read whole.
+    Repeated rows and null ids each get their row, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def encode(batch: pa.RecordBatch) -> dict:

@@ -34,6 +34,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     A span has its ``kind``, ``start`` and ``end``, in code points. Values that fail validation,
     such as a wrong check digit or February 30, stay as they are. A null text becomes empty, and
     bytes that are not UTF-8 become U+FFFD.
+
+    Texts of any length are read whole. Repeated rows and null ids each get their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     return _rewrite_all(docs, Feistel(key), kinds)
 

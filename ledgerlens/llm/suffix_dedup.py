@@ -41,6 +41,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 400
 
     ``bucket_runs`` is the number of distinct runs above which a bucket is split. It bounds the
     memory of a task and has no effect on the result.
+
+    A row without an id is treated like any other. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def cut_out(batch: pa.RecordBatch) -> dict:

@@ -124,6 +124,9 @@ def score_toxicity(
     """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
     The score depends on the text alone. Null and empty texts get that of a text without features.
+
+    Texts of any length are read whole. Repeated rows and null ids each get their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     predicted = (F.col("score") >= threshold).cast("int")
     texts = spread(docs.select(docs["doc_id"].cast("long"), "text"))
