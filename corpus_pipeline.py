@@ -19,28 +19,45 @@ from ledgerlens.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the folder's documents and their labels, rejects."""
+    """Drop what a classifier, learned from the folder's documents and their labels, rejects.
+
+    A score of exactly 0.3 is rejected. Null and empty texts have no toxic word, and null labels are
+    ignored.
+    """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, fit_toxicity_from_labels(corpus, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    Null and empty texts are one group. A row without an id stays only if its group has no id.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a shingle similarity of 0.8, keep the document with the least id."""
+    """Of each group linked by a shingle similarity of 0.8, keep the document with the least id.
+
+    Texts without words link with nothing and stay. A row without an id stays only if its group has
+    no id.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item."""
+    """Drop the documents that overlap a benchmark item.
+
+    Null and empty texts overlap nothing. Rows that share an id are judged each by its own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the SentencePiece ``ids`` and the ``text`` that they decode to."""
+    """``doc_id``, ``n_tokens``, the SentencePiece ``ids`` and the ``text`` that they decode to.
+
+    Every row gives one. Null and empty texts have no ids, and other columns are left out.
+    """
     encoded = encode_pieces(docs, PieceModel.load(), with_decoded=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "ids", F.col("decoded").alias("text"))
