@@ -9,7 +9,8 @@ lists. Spark narrows down where such documents can be, and DivideSkip finds them
 3. Count the lists of all shingles of the others. Set aside each node's T - 1 longest; a partner
    must be in one of the rest, so the node joins the block of the first node of each of those.
 4. Search every block, a large one in pairs of tiles. Tasks return a link count and one spanning
-   edge per node, never the pairs, and the edges are joined into components.
+   edge per node, never the pairs, and the edges are joined into components. The near copies that
+   crowd a block are not compared with one another if a bound proves that they all link.
 
 No step drops a possible link. Shingles are compared by 64-bit hashes.
 """

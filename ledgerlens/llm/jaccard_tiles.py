@@ -16,6 +16,8 @@ from ledgerlens.llm.arrays import from_lists
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.divide_skip import InvertedIndex
 from ledgerlens.llm.documents import finish_step, lookup
+from ledgerlens.llm.jaccard_cliques import find_cliques
+from ledgerlens.scratch import materialize
 from ledgerlens.session import shuffle_partitions
 
 _TILE_PAIR = ["block", "low_tile", "high_tile"]
@@ -44,10 +46,15 @@ class JoinSettings:
 def all_links(sets: DataFrame, places: DataFrame, settings: JoinSettings) -> DataFrame:
     """``node``, a connected ``partner`` and ``n_links``, which add up to all links of the node.
 
-    Every two tiles of a block meet, since counting the links of a group takes all its pairs.
+    The links within a clique follow from its size. Only the nodes outside it are compared with it.
     """
-    tiles = _tiles(places.withColumn("settled", F.lit(False)), settings)
-    return _search(sets, tiles, F.expr("sequence(0, n_open - 1)"), settings)
+    tiles = _open_tiles(places, settings)
+    crowded = tiles.where("n_open > 1")
+    if crowded.isEmpty():
+        return _search(sets, tiles, F.array("tile"), settings)
+    cliques = find_cliques(sets, crowded, settings.percent)
+    across = _search_across(sets, places, cliques.select("node", "clique"), settings)
+    return across.unionByName(cliques.withColumnRenamed("clique", "partner"))
 
 
 def spanning_links(sets: DataFrame, places: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -56,19 +63,36 @@ def spanning_links(sets: DataFrame, places: DataFrame, settings: JoinSettings) -
     First each tile meets itself and its neighbours in a binary tree, which connects such a group.
     The largest component of a block is then settled, and only the other nodes meet all the rest.
     """
-    tiles = _tiles(places.withColumn("settled", F.lit(False)), settings)
+    tiles = _open_tiles(places, settings)
     family = "array_distinct(array(tile, tile DIV 2, 2 * tile, 2 * tile + 1))"
     edges = _search(sets, tiles, F.expr(f"filter({family}, other -> other < n_open)"), settings)
     unfinished = tiles.where("n_open > 2").select(*places.columns)
     if unfinished.isEmpty():
         return edges
     roots = connected_components(edges.select("node", "partner"))
-    rooted = unfinished.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    by_block = lookup(rooted.groupBy("block", "root").count().groupBy("block").agg(largest))
-    sides = rooted.join(by_block, "block").withColumn("settled", F.expr("root = largest"))
+    return edges.union(_search_across(sets, unfinished, roots, settings))
+
+
+def _search_across(
+    sets: DataFrame, places: DataFrame, teams: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The links between nodes of different teams. The largest team of a block never meets itself.
+
+    ``teams`` has a node and the member that stands for its team. Any other node stands for itself.
+    """
+    teamed = places.join(teams.toDF("node", "team"), "node", "left")
+    teamed = materialize(teamed.withColumn("team", F.coalesce("team", "node"))).frame
+    largest = F.max(F.struct("count", "team"))["team"].alias("largest")
+    together = teamed.groupBy("block", "team").count().where("count > 1")
+    sides = teamed.join(lookup(together.groupBy("block").agg(largest)), "block", "left")
+    tiles = _tiles(sides.withColumn("settled", F.expr("team <=> largest")), settings)
     others = F.expr("sequence(0, n_open - 1 + if(settled, 0, n_settled))")
-    return edges.union(_search(sets, _tiles(sides, settings), others, settings))
+    return _search(sets, tiles, others, settings)
+
+
+def _open_tiles(places: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The tiles while nothing is known of any link."""
+    return _tiles(places.withColumns({"team": F.col("node"), "settled": F.lit(False)}), settings)
 
 
 def _tiles(places: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -103,6 +127,7 @@ def _search(sets: DataFrame, tiles: DataFrame, others: Column, settings: JoinSet
 
     meetings = tiles.withColumn("other", F.explode(others)).select(
         "node",
+        "team",
         "blocks",
         "tile",
         "block",
@@ -125,11 +150,12 @@ def _link(
 
     The members from ``first_query`` on search the first ``n_indexed`` that stand before them. Two
     nodes that meet in several blocks are linked in the least of those, so that they count once.
+    Links within a team are left out.
     """
     n_links, component = np.zeros(len(members), np.int64), np.arange(len(members))
     if not n_indexed:
         return n_links, component
-    copies, sizes = members["copies"].to_numpy(), members["size"].to_numpy()
+    copies, sizes, team = (members[name].to_numpy() for name in ("copies", "size", "team"))
     shingles, bounds = from_lists(members["shingles"])
     blocks, block_bounds = from_lists(members["blocks"])
     by_shingle = InvertedIndex(shingles[: bounds[n_indexed]], bounds[: n_indexed + 1])
@@ -143,6 +169,7 @@ def _link(
         own = shingles[bounds[query] : bounds[query + 1]]
         found, overlap = by_shingle.search(own, needed[query], before)
         linked = found[100 * overlap >= percent * (sizes[query] + sizes[found] - overlap)]
+        linked = linked[team[linked] != team[query]]
         own_blocks = blocks[block_bounds[query] : block_bounds[query + 1]]
         if len(linked) and own_blocks[0] < block:
             met_earlier, _ = by_block.search(own_blocks[own_blocks < block], 1, before)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import jaccard_tiles, queries
 from ledgerlens.llm.arrays import bounds_of
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.divide_skip import InvertedIndex
@@ -23,9 +23,8 @@ def test_the_search_finds_what_counting_finds(seed, n_sets, needed):
     chance = random.Random(seed)
     *sets, query = ({int(chance.expovariate(0.03)) for _ in range(25)} for _ in range(n_sets + 1))
     tokens = np.array([token for own in sets for token in own])
-    index, before = InvertedIndex(
-        tokens, bounds_of(list(map(len, sets))), 8
-    ), chance.randint(0, n_sets)
+    index = InvertedIndex(tokens, bounds_of(list(map(len, sets))), 8)
+    before = chance.randint(0, n_sets)
     found = index.search(np.array(list(query)), needed, before)
     overlaps = [(no, len(own & query)) for no, own in enumerate(sets[:before])]
     assert list(zip(*found)) == [pair for pair in overlaps if pair[1] >= needed]
@@ -58,6 +57,31 @@ def test_groups_and_links_match_brute_force(spark, as_if_huge, join):
     assert_same_rows(jaccard_groups(documents(spark, texts), join), expected)
 
 
+def test_close_copies_are_counted_without_meeting_in_tiles(spark, monkeypatch):
+    base, search, n_searched = prose(300, 1), jaccard_tiles._search, []
+
+    def counted_search(sets, tiles, others, join):
+        n_searched.append(tiles.count())
+        return search(sets, tiles, others, join)
+
+    monkeypatch.setattr(jaccard_tiles, "_search", counted_search)
+    texts = [(no, edited(base, [no % 300, no // 10])) for no in range(3000)]
+    groups = jaccard_groups(documents(spark, texts + texts[:50]))
+    assert set(rows(groups, "component_id", "n_links")) == {(0, 3049)}
+    assert n_searched == [0]
+
+
+def test_links_between_cliques_and_their_fringes_count_once(spark):
+    chance, first = random.Random(5), prose(200, 1)
+    bases = [first, edited(first, [20, 90, 160]), prose(200, 2)]
+    texts = [
+        (no, edited(chance.choice(bases), chance.sample(range(200), chance.randint(0, 4))))
+        for no in range(240)
+    ]
+    groups = jaccard_groups(documents(spark, texts), JoinSettings(tile_shingles=1500))
+    assert_same_rows(groups, brute_force.jaccard_groups(texts))
+
+
 def test_one_document_of_each_crowded_group_stays(spark):
     texts = crowded_corpus()
     leaders = {(component,) for _, _, component, _ in brute_force.jaccard_groups(texts)}
