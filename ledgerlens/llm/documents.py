@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlens.llm.arrays import bounds_of, run_bounds
-from ledgerlens.scratch import Spool, as_lookup, materialize
+from ledgerlens.llm.screens import Screened, screen
+from ledgerlens.scratch import Materialized, Spool, as_lookup, materialize
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
@@ -109,10 +110,16 @@ def lookup(narrow: DataFrame) -> DataFrame:
     return as_lookup(materialize(narrow))
 
 
+def screen_by_id(frame: DataFrame, keyed: Materialized, id_column: str = "doc_id") -> Screened:
+    """The rows whose id may be that of a ``row_key`` of ``keyed``, and the others."""
+    return screen(frame, frame[id_column].cast("long"), keyed, "row_key.doc_id")
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not a ``row_key`` of ``unwanted``."""
-    keys = lookup(unwanted.select("row_key").distinct())
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+    stored = materialize(unwanted.select("row_key").distinct())
+    keys, (suspects, cleared) = as_lookup(stored), screen_by_id(docs, stored)
+    return suspects.join(keys, row_key(suspects) == keys["row_key"], "left_anti").union(cleared)
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -124,12 +131,12 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.bool_or("kept").alias("kept"), F.count("*").alias("n")
     )
     affected = materialize(by_key.where("NOT kept OR n > 1"), n_repeated=F.count_if("kept"))
-    keys = as_lookup(affected)
-    same_key = row_key(docs) == keys["row_key"]
-    unaffected = docs.join(keys, same_key, "left_anti")
+    keys, (suspects, cleared) = as_lookup(affected), screen_by_id(docs, affected)
+    same_key = row_key(suspects) == keys["row_key"]
+    unaffected = suspects.join(keys, same_key, "left_anti").union(cleared)
     if not affected.stats["n_repeated"]:
         return unaffected
-    repeated = docs.join(keys, same_key & keys["kept"], "left_semi")
+    repeated = suspects.join(keys, same_key & keys["kept"], "left_semi")
     packed = repeated.select(row_key(repeated).alias("key"), F.struct("*").alias("row"))
     chosen = packed.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return unaffected.union(chosen.select("row.*"))

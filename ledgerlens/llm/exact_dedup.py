@@ -25,7 +25,8 @@ from ledgerlens.llm.documents import (
     texts_by_key,
     without_rows,
 )
-from ledgerlens.scratch import Spool, materialize
+from ledgerlens.llm.screens import screen
+from ledgerlens.scratch import Materialized, Spool, as_lookup, materialize
 from ledgerlens.session import small_table, task_count
 
 _SHARDS = "shard int, filter binary, digests array<binary>, copies array<long>"
@@ -147,7 +148,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_known(arrivals: DataFrame, index: DigestIndex, corpus: DataFrame) -> DataFrame:
     """The rows of ``arrivals`` whose text is not in ``corpus``, the documents of ``index``."""
-    hits = lookup(index.probe(arrivals))
+    hits = materialize(index.probe(arrivals))
     known = _content(arrivals, hits).join(_content(corpus, hits), ["digest", "text"], "left_semi")
     return without_rows(arrivals, known)
 
@@ -156,10 +157,11 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _content(docs: DataFrame, hits: DataFrame) -> DataFrame:
+def _content(docs: DataFrame, hits: Materialized) -> DataFrame:
     """``digest``, ``row_key`` and ``text`` of the documents whose digest was hit."""
     texts = texts_by_key(docs).withColumn("digest", _digest(F.col("text")))
-    return texts.join(hits, "digest", "left_semi")
+    suspects = screen(texts, texts["digest"], hits, "digest").suspects
+    return suspects.join(as_lookup(hits), "digest", "left_semi")
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def _copies(docs: DataFrame) -> DataFrame:
     _, hits = DigestIndex.empty(spark, n_shards).insert(docs)
     verdict = F.max("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     with (
-        finish_step(_content(docs, lookup(hits))) as suspects,
+        finish_step(_content(docs, materialize(hits))) as suspects,
         finish_step(suspects.groupBy("digest", "text").agg(*verdict)) as groups,
     ):
         verified = suspects.join(groups, ["digest", "text"])

@@ -31,12 +31,13 @@ from ledgerlens.llm.documents import (
     kept_once,
     lookup,
     map_slices,
+    screen_by_id,
     spread,
     texts_by_key,
 )
 from ledgerlens.llm.jaccard_tiles import JoinSettings, all_links, spanning_links
 from ledgerlens.llm.words import AT_SPACES, split_words
-from ledgerlens.scratch import materialize
+from ledgerlens.scratch import Materialized, as_lookup, materialize
 
 # The probe of a set is long enough to hold an eighth of the overlap that any link needs.
 _PROBED_PART = 8
@@ -141,7 +142,7 @@ def _with_nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame) -> Materialized:
     """The nodes that share enough of their probe with other probes to have a partner."""
     nodes = rows.where("node = row_no AND n_shingles > 0")
     alone = (
@@ -154,10 +155,10 @@ def _candidates(rows: DataFrame) -> DataFrame:
     )
     hopeful = nodes.join(alone, "node", "left").where("coalesce(n_alone, 0) <= max_alone")
     with finish_step(hopeful.select("row_key", "node", "copies")) as candidates:
-        return lookup(candidates)
+        return materialize(candidates)
 
 
-def _whole_sets(texts: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _whole_sets(texts: DataFrame, candidates: Materialized, settings: JoinSettings) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"].to_pylist(), settings.width)
         sizes = [len(own) for own in sets]
@@ -166,7 +167,8 @@ def _whole_sets(texts: DataFrame, candidates: DataFrame, settings: JoinSettings)
             "node": batch["node"], "copies": batch["copies"], "size": sizes, "shingles": shingles
         }
 
-    chosen = texts.join(candidates, "row_key").drop("row_key").distinct()
+    suspects = screen_by_id(texts, candidates, "row_key.doc_id").suspects
+    chosen = suspects.join(as_lookup(candidates), "row_key").drop("row_key").distinct()
     return map_slices(chosen, shingle, "node long, copies long, size long, shingles array<long>")
 
 

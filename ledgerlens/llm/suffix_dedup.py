@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, ranges
-from ledgerlens.llm.documents import ROW_KEY, finish_step, map_slices, slices, spread, texts_by_key
+from ledgerlens.llm.documents import (
+    ROW_KEY,
+    finish_step,
+    map_slices,
+    screen_by_id,
+    slices,
+    spread,
+    texts_by_key,
+)
 from ledgerlens.llm.suffix_buckets import anchor_lengths, cut_runs
 from ledgerlens.llm.suffix_sorting import SuffixSorter
 from ledgerlens.scratch import Materialized, Spool, as_lookup, materialize
@@ -57,7 +65,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_runs: int = 400
         return {"doc_id": doc_id, "n_bytes": list(map(len, texts)), "spans": spans, "kept": kept}
 
     texts = texts_by_key(docs)
-    marked = texts.join(as_lookup(_spans(texts, min_bytes, bucket_runs)), "row_key", "left")
+    removals = _spans(texts, min_bytes, bucket_runs)
+    suspects, cleared = screen_by_id(texts, removals, "row_key.doc_id")
+    marked = suspects.join(as_lookup(removals), "row_key", "left")
+    marked = marked.unionByName(cleared, allowMissingColumns=True)
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_slices(marked, cut_out, schema, 4 << 20)
 
@@ -114,7 +125,9 @@ def _shared_runs(texts: DataFrame, depth: int) -> Spool:
             .agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("runs"))
         )
     with wanted as runs:
-        return finish_step(map_slices(texts.join(runs, "row_key"), fetch_runs, _RUNS))
+        counted = Materialized(runs, runs.count(), {})
+        suspects = screen_by_id(texts, counted, "row_key.doc_id").suspects
+        return finish_step(map_slices(suspects.join(runs, "row_key"), fetch_runs, _RUNS))
 
 
 def _split_crowded(runs: Spool, depth: int, bucket_runs: int) -> tuple[DataFrame, list[Spool]]:
