@@ -3,7 +3,8 @@
 Moderation yields confirmed cases but no trustworthy negatives, so no document is taken for clean.
 Words are chosen by how much more common they are in the confirmed cases than in the whole corpus.
 Every shard of the corpus then trains a linear classifier on those words against the confirmed cases
-(``pu_learning``), and the classifiers are averaged. All unlabelled text takes part.
+(``pu_learning``), and the classifiers are averaged. Every distinct text takes part, and only once:
+copies of a toxic text would otherwise count against its own words.
 """
 
 import math
@@ -18,6 +19,7 @@ from ledgerlens.llm.arrays import bounds_of, from_lists, owners, tally, to_lists
 from ledgerlens.llm.documents import (
     ROW_KEY,
     bound_batches,
+    lookup,
     map_slices,
     slices,
     spread,
@@ -25,6 +27,7 @@ from ledgerlens.llm.documents import (
     texts_by_key,
 )
 from ledgerlens.llm.pu_learning import SparseRows, fit_linear, sigmoid
+from ledgerlens.llm.screens import screen
 from ledgerlens.llm.words import plain_words
 from ledgerlens.scratch import Materialized, as_lookup, materialize
 
@@ -40,8 +43,8 @@ class ToxicitySettings:
     """Bounds of the model and of its training.
 
     ``max_positives`` bounds the sample of confirmed cases, drawn by a hash of the text, that every
-    shard receives. A word is a feature if at least ``min_precision`` of the documents with it are
-    likely to be toxic; the ``max_words`` that explain most cases are used, 32,767 at most.
+    shard receives. A word is a feature if at least ``min_precision`` of the distinct texts with it
+    are likely to be toxic; the ``max_words`` that explain most cases are used, 32,767 at most.
     """
 
     max_positives: int = 20_000
@@ -68,15 +71,15 @@ def fit_toxicity(
     prior: float,
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Learn from the ``text`` of two tables of documents. ``prior`` of the unlabelled are toxic.
+    """Learn from the ``text`` of two tables of documents, in each of which equal texts count once.
 
-    Equal texts count once among the positives. Without positives, unlabelled rows or any telling
-    word, the model gives every text the prior.
+    ``prior`` is the toxic share of the distinct unlabelled texts. Without positives, unlabelled
+    rows or any telling word, the model gives every text the prior.
     """
     prior = float(np.clip(prior, *_PRIOR_RANGE))
     log_odds = math.log(prior / (1 - prior))
     sample = _positive_sample(positives, settings.max_positives)
-    texts, n_unlabelled = spread(texts_by_key(unlabelled)), unlabelled.count()
+    texts, n_unlabelled = _distinct_texts(unlabelled)
     slots = np.zeros(0, np.int64)
     if sample.n_rows and n_unlabelled:
         slots = _telling_words(sample, texts, n_unlabelled, prior, settings)
@@ -109,10 +112,14 @@ def fit_toxicity_from_labels(
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 1.
 
-    The other labels serve only to estimate the prior, as the toxic share of all labels. Null labels
-    are ignored. All of ``docs``, labelled or not, is the unlabelled sample.
+    The other labels serve only to estimate the prior, as the toxic share of the distinct labelled
+    texts; a text is toxic if any of its copies is marked so. Null labels and labels without a
+    document are ignored. All of ``docs``, labelled or not, is the unlabelled sample.
     """
-    prior = labels.agg(F.avg((labels["toxic"] == 1).cast("int"))).first()[0] or 0.0
+    marks = lookup(labels.where(labels["toxic"].isNotNull()).select("doc_id", "toxic"))
+    labelled = texts_by_key(docs).select("row_key.*").join(marks, "doc_id")
+    by_text = labelled.groupBy("text_hash").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    prior = by_text.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     confirmed = materialize(labels.where(labels["toxic"] == 1).select("doc_id"))
     positives = docs.select("doc_id", "text").join(as_lookup(confirmed), "doc_id", "left_semi")
     return fit_toxicity(positives, docs, prior, settings)
@@ -176,6 +183,24 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every text once, keyed by its hash alone, and their number.
+
+    Copies are found by their hashes, so that the texts without one need not be shuffled.
+    """
+    texts = texts_by_key(docs.withColumn("doc_id", F.lit(None)))
+    text_hash = F.col("row_key.text_hash")
+    tallies = texts.groupBy(text_hash.alias("hash")).agg((F.count("*") - 1).alias("n_spare"))
+    copied = materialize(tallies.where("n_spare > 0"), n_spare=F.sum("n_spare"))
+    if not copied.n_rows:
+        return spread(texts), docs.count()
+    suspects, cleared = screen(texts, text_hash, copied, "hash")
+    hashes, is_copied = as_lookup(copied), text_hash == F.col("hash")
+    single = suspects.join(hashes, is_copied, "left_anti").union(cleared)
+    one_of_each = materialize(suspects.join(hashes, is_copied, "left_semi").distinct()).frame
+    return spread(single.union(one_of_each)), docs.count() - copied.stats["n_spare"]
+
+
 def _positive_sample(positives: DataFrame, max_positives: int) -> Materialized:
     """The distinct texts with the lowest hashes. Only the hashes are sorted to find the cut."""
     text_hash = F.xxhash64(text_bytes(positives))

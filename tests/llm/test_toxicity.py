@@ -6,6 +6,7 @@ import pytest
 from ledgerlens.llm import queries
 from ledgerlens.llm.pu_learning import risk_slopes, sigmoid
 from ledgerlens.llm.toxicity import (
+    THRESHOLD,
     ToxicitySettings,
     drop_toxic,
     fit_toxicity,
@@ -69,6 +70,32 @@ def test_a_long_text_that_is_toxic_throughout_is_caught(spark, model):
     assert rows(score_toxicity(documents(spark, [(1, long)]), model), "predicted") == [(1,)]
 
 
+def scores_with_copies(spark, n_copies: int, labelled: bool) -> list[float]:
+    """The scores of 900 texts, a third of them labelled, and of copies of the toxic text 0."""
+    copies = range(1000, 1000 + n_copies)
+    texts = [(no, text_of(no)) for no in range(900)] + [(no, text_of(0)) for no in copies]
+    marks = [(no, int(no % 5 == 0)) for no in range(0, 900, 3)]
+    marks += [(no, 1) for no in copies if labelled]
+    docs, labels = documents(spark, texts), small_table(spark, marks, "doc_id long, toxic int")
+    scored = score_toxicity(docs, fit_toxicity_from_labels(docs, labels))
+    return [score for _, score in rows(scored, "doc_id", "score")]
+
+
+@pytest.fixture(scope="module")
+def plain_scores(spark):
+    return scores_with_copies(spark, 0, False)
+
+
+@pytest.mark.parametrize(("n_copies", "labelled"), [(100, False), (450, False), (450, True)])
+def test_copies_of_a_toxic_text_change_no_score(
+    spark, plain_scores, either_size, n_copies, labelled
+):
+    scores = scores_with_copies(spark, n_copies, labelled)
+    toxic = [no % 5 == 0 for no in range(900)] + [True] * n_copies
+    assert [score >= THRESHOLD for score in scores] == toxic
+    assert scores == pytest.approx(plain_scores + plain_scores[:1] * n_copies)
+
+
 def test_nothing_to_learn_from(spark):
     docs, nobody = documents(spark, ODD_ROWS), documents(spark, [])
     labels = small_table(spark, [(901, None), (902, 0), (None, 0)], "doc_id long, toxic int")
