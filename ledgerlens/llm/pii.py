@@ -26,6 +26,7 @@ _SCHEMA = "doc_id long, text string, spans array<struct<kind: string, start: lon
 
 # Every format lies within a line that has one of these marks. Other lines need no closer look.
 _REST_OF_TELLING_LINE = re.compile(r"[0-9@K](?:(?<!K)|(?<=AK)IA).*")
+_NOT_TAKEN = re.compile(rb"\x00+")
 
 
 def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
@@ -80,8 +81,10 @@ def _replacements(line: str, cipher: Feistel, kinds: Collection[str]) -> list[tu
     found, taken = [], bytearray(len(line))
     for kind, (pattern, rewriter) in FORMATS.items():
         for match in re.finditer(pattern, line) if kind in kinds else ():
-            start, end = match.span(match.lastindex or 0)
-            if not any(taken[start:end]) and (pseudonym := rewriter(line[start:end], cipher)):
-                taken[start:end] = b"\1" * (end - start)
-                found.append((start, end, kind, pseudonym))
+            whole = match.span(match.lastindex or 0)
+            for start, end in [free.span() for free in _NOT_TAKEN.finditer(taken, *whole)]:
+                replaceable = kind == "secret" or (start, end) == whole
+                if replaceable and (pseudonym := rewriter(line[start:end], cipher)):
+                    taken[start:end] = b"\1" * (end - start)
+                    found.append((start, end, kind, pseudonym))
     return sorted(found)

@@ -7,6 +7,7 @@ validation. A pseudonym is valid in turn, so the inverse cipher brings the value
 import re
 import string
 from datetime import date
+from itertools import pairwise
 
 from ledgerlens.llm.feistel import Feistel
 
@@ -36,6 +37,9 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _NAME_CLASSES = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý")
 _TOKEN_CLASSES = (string.digits, string.ascii_lowercase[:6], string.ascii_lowercase[6:])
 
+# The most characters of a secret that are permuted as one number, at a cost of their square.
+_SECRET_CHUNK = 512
+
 
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
@@ -162,8 +166,20 @@ def _email(value: str, cipher: Feistel) -> str:
 
 
 def _secret(value: str, cipher: Feistel) -> str | None:
-    """The value assigned to a key, token or password. One without a digit is taken for a word."""
-    return _permute_characters(value, _TOKEN_CLASSES, cipher, "secret") if _digits(value) else None
+    """The value assigned to a key, token or password. One without a digit is taken for a word.
+
+    A long value is permuted in chunks, each under a tweak of its own. They are of even size, as a
+    remainder of a few characters would often map to itself.
+    """
+    if not _digits(value):
+        return None
+    n_chunks = -(-len(value) // _SECRET_CHUNK)
+    bounds = [len(value) * no // n_chunks for no in range(n_chunks + 1)]
+    tweaks = ["secret", *(f"secret {no}" for no in range(1, n_chunks))]
+    return "".join(
+        _permute_characters(value[start:end], _TOKEN_CLASSES, cipher, tweak)
+        for (start, end), tweak in zip(pairwise(bounds), tweaks)
+    )
 
 
 def _access_key(value: str, cipher: Feistel) -> str:
@@ -177,12 +193,13 @@ def _alone(pattern: str) -> str:
 
 
 # Each format's pattern and rewriter. A group, if the pattern has one, marks the value within the
-# match. Where values overlap, the format listed first has the text.
+# match. Where values overlap, the format listed first has the text; the rest of a secret is
+# still replaced.
 FORMATS = {
     "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     "access_key": (_alone("AKIA[0-9A-Z]{16}"), _access_key),
     "secret": (
-        r"(?i:key|token|secret|password)[\"']? ?[:=] ?[\"']?([0-9A-Za-z_+/-]{16,512})",
+        r"(?i:key|token|secret|password)[\"']? ?[:=] ?[\"']?([0-9A-Za-z_+/-]{16,})",
         _secret,
     ),
     "iban": (_alone(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?"), _iban),
