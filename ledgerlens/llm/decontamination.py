@@ -9,6 +9,7 @@ Documents test their seeds against a Bloom filter of the benchmark's first, so t
 around likely hits reach the join, and no text does.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -37,13 +38,16 @@ _FILTER_PROBES = 4
 _FILTER_BITS_PER_SEED = 64
 _MAX_SLOT_BITS = 29
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
     """``window`` consecutive words of which at most ``substitutions`` differ.
 
-    Case and punctuation are ignored. An item that is shorter than a window must occur whole and
-    unchanged. One of fewer than ``min_words`` words could occur by chance and overlaps nothing.
+    Case and punctuation are ignored. An item that is shorter than a window must occur whole: with at
+    most one substitution if it has ``min_words`` words, and otherwise unchanged. A warning counts
+    the items below ``min_words``, which may occur by chance, and those with no word to search for.
     """
 
     window: int = 13
@@ -54,21 +58,25 @@ class OverlapRule:
         if not (0 <= self.substitutions <= self.window - 2 and 0 < self.min_words <= self.window):
             raise AnalysisError(f"No seeds can find the overlaps of {self}")
 
-    def masks(self) -> list[list[int]]:
-        """The positions that each mask reads.
+    def tolerance(self, size: int) -> int:
+        """How many words may differ in a window, or in a shorter item, of ``size`` words."""
+        if size == self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if size >= max(self.min_words, 2) else 0
+
+    def masks(self, size: int | None = None) -> list[list[int]]:
+        """The positions that each mask reads, in a window or in a shorter item of ``size`` words.
 
         The positions are dealt round into two more hands than there are substitutions. Two hands
         are then free of substitutions, and there is a mask for every two hands.
         """
-        n_hands = self.substitutions + 2
+        size = size or self.window
+        n_hands = self.tolerance(size) + 2
         return [
-            [position for position in range(self.window) if position % n_hands in hands]
+            [position for position in range(size) if position % n_hands in hands]
             for hands in combinations(range(n_hands), 2)
         ]
 
-    def short_item_mask(self) -> list[int]:
-        return list(range(self.min_words))
-
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -122,18 +130,15 @@ def drop_contaminated(
 
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The pairs of windows that share a seed and meet the rule, once per shared seed."""
-    items = materialize(
-        _benchmark_seeds(benchmark, rule), shortest=F.min(F.size("item_window"))
-    )
-    has_short_items = (items.stats["shortest"] or rule.window) < rule.window
-    masks = rule.masks() + [rule.short_item_mask()] * has_short_items
+    masks = [mask for size in _window_sizes(benchmark, rule) for mask in rule.masks(size)]
+    items = materialize(_benchmark_seeds(benchmark, rule))
     hits = _document_seeds(docs, items, masks, rule.window).join(as_lookup(items), "seed")
     size = F.size("item_window")
     differing = sum(
         F.when(F.get("item_window", place) != F.get("doc_window", place), 1).otherwise(0)
         for place in range(rule.window)
     )
-    allowed = F.when(size == rule.window, rule.substitutions).otherwise(0)
+    allowed = F.get(F.lit([rule.tolerance(n) for n in range(rule.window + 1)]), size)
     verified = hits.where((F.size("doc_window") >= size) & (differing <= allowed))
     return verified.select("row_key", "item_id", "doc_word", "item_word", size.alias("size"))
 
@@ -157,16 +162,34 @@ def _overlaps(windows: DataFrame) -> DataFrame:
     )
 
 
+def _window_sizes(benchmark: DataFrame, rule: OverlapRule) -> list[int]:
+    """The lengths at which the items are searched. Warns of those that are short or empty."""
+
+    def measure_items(batch: pa.RecordBatch) -> dict:
+        return {"size": np.minimum(plain_words(batch["text"].to_pylist()).counts, rule.window)}
+
+    texts = benchmark.select(text_bytes(benchmark).alias("text"))
+    n_items = dict(map_slices(texts, measure_items, "size long").groupBy("size").count().collect())
+    if n_empty := n_items.pop(0, 0):
+        log.warning("Benchmark items too short to search, as they have no word: %d", n_empty)
+    if n_short := sum(n for size, n in n_items.items() if size < rule.min_words):
+        message = "Benchmark items of fewer than %d words, which may match by chance: %d"
+        log.warning(message, rule.min_words, n_short)
+    return sorted(n_items) or [rule.window]
+
+
 def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Every seed of every distinct window of the benchmark."""
 
     def seed_items(batch: pa.RecordBatch) -> dict:
         words = plain_words(batch["text"].to_pylist())
         item = owners(words.bounds)
-        full = np.flatnonzero(words.bounds[item + 1] - np.arange(len(item)) >= rule.window)
-        short = words.bounds[:-1][(words.counts >= rule.min_words) & (words.counts < rule.window)]
-        masks = [*rule.masks(), rule.short_item_mask()]
-        places = [full] * (len(masks) - 1) + [short]
+        sizes = np.minimum(words.counts, rule.window)[item]
+        fits = words.bounds[item + 1] - np.arange(len(item)) >= sizes
+        masks, places = [], []
+        for size in np.union1d(sizes, [rule.window]).tolist():
+            masks += rule.masks(size)
+            places += [np.flatnonzero(fits & (sizes == size))] * (len(masks) - len(places))
         seeds = [seeds[at] for seeds, at in zip(_seeds(words, masks, rule.window), places)]
         at = np.concatenate(places)
         return {

@@ -60,11 +60,32 @@ def test_odd_rows_short_items_and_shared_windows(spark):
     flagged = rows(flag_contamination(docs, items))
     assert len(flagged) == len(ODD_ROWS + extra)
     assert [row for row in flagged if row[1:] != (False, 0, 0, None)] == [
-        (None, True, 1, 20, 3), (1, True, 1, 20, 3), (2, True, 1, 9, 4),
+        (None, True, 1, 20, 3), (1, True, 1, 20, 3), (2, True, 1, 9, 4), (3, True, 1, 9, 4),
+        (907, True, 1, 2, 5),
     ]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == in_order(ODD_ROWS + extra[2:5])
+    clean = [row for row in ODD_ROWS if row != (907, "the other")] + extra[3:5]
+    assert rows(kept, "doc_id", "text") == in_order(clean)
+
+
+def test_short_items_are_searched_at_their_own_length(spark, caplog):
+    items = [(size, prose(size, size)) for size in range(1, 14)]
+    passages = []
+    for size, item in items:
+        changes = [[], *([place] for place in range(size)), [0, size - 1]]
+        passages += [edited(item, places) for places in changes] + [item.rpartition(" ")[0]]
+    docs = [(no, f"{prose(no % 3, 100 + no)} {passage}") for no, passage in enumerate(passages)]
+    allowed = {size: (size >= 8) + (size >= 13) for size, _ in items}
+    expected = [
+        (doc_id, size, *overlap)
+        for doc_id, doc in docs
+        for size, item in items
+        for overlap in brute_force.overlaps(doc.split(), item.split(), size, allowed[size])
+    ]
+    table = benchmark(spark, items + [(20, None), (21, "?!")])
+    assert_same_rows(find_overlaps(documents(spark, docs), table), expected)
+    assert "have no word: 2" in caplog.text and "by chance: 7" in caplog.text
 
 
 def test_empty_tables(spark):
