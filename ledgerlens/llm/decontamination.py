@@ -6,7 +6,8 @@ The masks are chosen so that one of them ignores all the substitutions, wherever
 the seeds of both sides therefore misses no overlap. Each hit is then verified word by word.
 
 Documents test their seeds against a Bloom filter of the benchmark's first, so that only the windows
-around likely hits reach the join, and no text does.
+around likely hits reach the join, and no text does. A window that the benchmark repeats is joined
+and verified once, and then credited to every place that holds it.
 """
 
 import logging
@@ -25,6 +26,7 @@ from ledgerlens.llm.arrays import owners, to_lists
 from ledgerlens.llm.bitsets import gather_bits, slot_column, slots
 from ledgerlens.llm.documents import (
     ROW_KEY,
+    lookup,
     map_slices,
     spread,
     text_bytes,
@@ -84,10 +86,10 @@ def find_overlaps(
     """The maximal overlaps: ``doc_id``, ``item_id``, ``doc_word``, ``item_word`` and ``n_words``.
 
     ``benchmark`` has an integer ``item_id`` and ``text``. Words count from 0. A window that the
-    benchmark holds more than once is credited to its first place in the item with the smallest id,
-    so a shared instruction does not multiply the result. Repeated rows give their overlaps once.
+    benchmark holds more than once is credited to each of its places, so a document that quotes a
+    shared instruction overlaps every item that has it. Repeated rows give their overlaps once.
     """
-    overlaps = _overlaps(_verified_windows(docs, benchmark, rule))
+    overlaps = _overlaps(_item_hits(docs, benchmark, rule))
     return overlaps.select("row_key.doc_id", "item_id", "doc_word", "item_word", "n_words")
 
 
@@ -104,7 +106,7 @@ def flag_contamination(
     """
     longest_first = F.struct(-F.col("n_words"), "item_id")
     found = (
-        _overlaps(_verified_windows(docs, benchmark, rule))
+        _overlaps(_item_hits(docs, benchmark, rule))
         .groupBy("row_key")
         .agg(
             F.count("*").alias("n_overlaps"),
@@ -125,13 +127,25 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows of ``docs`` that overlap no item. Each row is judged by its own text."""
-    return without_rows(docs, _verified_windows(docs, benchmark, rule))
+    seeds, sizes = _benchmark_seeds(benchmark, rule), _window_sizes(benchmark, rule)
+    return without_rows(docs, _verified_windows(docs, seeds, sizes, rule))
 
 
-def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The pairs of windows that share a seed and meet the rule, once per shared seed."""
-    masks = [mask for size in _window_sizes(benchmark, rule) for mask in rule.masks(size)]
-    items = materialize(_benchmark_seeds(benchmark, rule))
+def _item_hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each verified window of a document, once for every place in an item that it matches."""
+    seeds = materialize(_benchmark_seeds(benchmark, rule)).frame
+    places = lookup(seeds.select("window_id", "item_id", "item_word").distinct())
+    verified = _verified_windows(docs, seeds, _window_sizes(benchmark, rule), rule)
+    # Stored, so that Spark can split the join of a window that many documents quote.
+    return materialize(verified.distinct()).frame.join(places, "window_id").drop("window_id")
+
+
+def _verified_windows(
+    docs: DataFrame, seeds: DataFrame, sizes: list[int], rule: OverlapRule
+) -> DataFrame:
+    """Where documents match a distinct window of the benchmark, once per shared seed."""
+    masks = [mask for size in sizes for mask in rule.masks(size)]
+    items = materialize(seeds.select("seed", "window_id", "item_window").distinct())
     hits = _document_seeds(docs, items, masks, rule.window).join(as_lookup(items), "seed")
     size = F.size("item_window")
     differing = sum(
@@ -140,7 +154,7 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule)
     )
     allowed = F.get(F.lit([rule.tolerance(n) for n in range(rule.window + 1)]), size)
     verified = hits.where((F.size("doc_window") >= size) & (differing <= allowed))
-    return verified.select("row_key", "item_id", "doc_word", "item_word", size.alias("size"))
+    return verified.select("row_key", "doc_word", "window_id", size.alias("size"))
 
 
 def _overlaps(windows: DataFrame) -> DataFrame:
@@ -149,8 +163,7 @@ def _overlaps(windows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*alignment).orderBy("doc_word")
     end = F.col("doc_word") + F.col("size")
     return (
-        windows.distinct()
-        .withColumn("shift", F.col("doc_word") - F.col("item_word"))
+        windows.withColumn("shift", F.col("doc_word") - F.col("item_word"))
         .withColumn("after_gap", F.col("doc_word") > F.lag(end).over(in_order))
         .withColumn("overlap_no", F.count_if("after_gap").over(in_order))
         .groupBy(*alignment, "overlap_no")
@@ -179,7 +192,7 @@ def _window_sizes(benchmark: DataFrame, rule: OverlapRule) -> list[int]:
 
 
 def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Every seed of every distinct window of the benchmark."""
+    """Every seed of every window of the benchmark. Equal windows have the same ``window_id``."""
 
     def seed_items(batch: pa.RecordBatch) -> dict:
         words = plain_words(batch["text"].to_pylist())
@@ -202,12 +215,8 @@ def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     item_id = benchmark["item_id"].cast("long")
     items = benchmark.select(item_id.alias("item_id"), text_bytes(benchmark).alias("text"))
     schema = "item_id long, item_word long, seed long, item_window array<long>"
-    return (
-        map_slices(items, seed_items, schema, 1 << 17)
-        .groupBy("seed", "item_window")
-        .agg(F.min(F.struct("item_id", "item_word")).alias("first"))
-        .select("seed", "item_window", "first.*")
-    )
+    seeded = map_slices(items, seed_items, schema, 1 << 17)
+    return seeded.withColumn("window_id", F.xxhash64("item_window"))
 
 
 def _document_seeds(

@@ -60,7 +60,7 @@ def test_odd_rows_short_items_and_shared_windows(spark):
     flagged = rows(flag_contamination(docs, items))
     assert len(flagged) == len(ODD_ROWS + extra)
     assert [row for row in flagged if row[1:] != (False, 0, 0, None)] == [
-        (None, True, 1, 20, 3), (1, True, 1, 20, 3), (2, True, 1, 9, 4), (3, True, 1, 9, 4),
+        (None, True, 2, 20, 3), (1, True, 2, 20, 3), (2, True, 1, 9, 4), (3, True, 1, 9, 4),
         (907, True, 1, 2, 5),
     ]
     kept = drop_contaminated(docs, items)
@@ -88,6 +88,20 @@ def test_short_items_are_searched_at_their_own_length(spark, caplog):
     assert "have no word: 2" in caplog.text and "by chance: 7" in caplog.text
 
 
+def test_a_shared_window_counts_for_every_place_that_holds_it(spark, either_size):
+    shared = prose(30, 1)
+    around = f"{prose(10, 2)} {shared} {prose(10, 3)}"
+    texts = [(1, shared), (2, around), (3, f"{shared} {shared}")]
+    docs, items = documents(spark, [(8, around)]), benchmark(spark, texts + texts[:1])
+    expected = [
+        (8, item_id, *overlap)
+        for item_id, item in texts
+        for overlap in brute_force.overlaps(around.split(), item.split(), 13, 2)
+    ]
+    assert_same_rows(find_overlaps(docs, items), expected)
+    assert rows(flag_contamination(docs, items)) == [(8, True, 4, 50, 2)]
+
+
 def test_empty_tables(spark):
     text = prose(20, 1)
     flagged = flag_contamination(documents(spark, [(1, text)]), benchmark(spark, []))
