@@ -47,8 +47,8 @@ log = logging.getLogger(__name__)
 class OverlapRule:
     """``window`` consecutive words of which at most ``substitutions`` differ.
 
-    Case and punctuation are ignored. An item that is shorter than a window must occur whole: with at
-    most one substitution if it has ``min_words`` words, and otherwise unchanged. A warning counts
+    Case and punctuation are ignored. An item that is shorter than a window must occur whole: with
+    at most one substitution if it has ``min_words`` words, otherwise unchanged. A warning counts
     the items below ``min_words``, which may occur by chance, and those with no word to search for.
     """
 
