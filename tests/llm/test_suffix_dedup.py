@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import queries, suffix_dedup
+from ledgerlens.llm.documents import texts_by_key
 from ledgerlens.llm.suffix_buckets import anchor_lengths, cut_runs
 from ledgerlens.llm.suffix_dedup import remove_repeats
 from ledgerlens.llm.suffix_sorting import COVER, PERIOD, SuffixSorter
@@ -86,6 +88,27 @@ def test_splitting_crowded_buckets_changes_nothing(spark, as_if_huge, bucket_run
     assert_matches_brute_force(remove_repeats(documents(spark, texts), 60, bucket_runs), texts, 60)
 
 
+def test_copies_of_a_run_are_cut_out_once(spark, monkeypatch):
+    split_crowded, cut_out = suffix_dedup._split_crowded, []
+
+    def recording(runs, *settings):
+        cut_out.extend(bytes(row.text) for row in runs.frame.collect())
+        return split_crowded(runs, *settings)
+
+    monkeypatch.setattr(suffix_dedup, "_split_crowded", recording)
+    common = prose(400, 1)
+    texts = [(no, common) for no in range(50)] + [(50, f"{common[:900]}#{common[900:1500]}")]
+    assert_matches_brute_force(remove_repeats(documents(spark, texts)), texts, 400)
+    assert 0 < len(cut_out) == len(set(cut_out))
+
+
+def test_crowded_runs_from_one_file_are_split_by_many_tasks(spark):
+    texts = texts_by_key(documents(spark, [(no, prose(20, no)) for no in range(100)]))
+    runs = texts.withColumn("start", F.lit(0).cast("long")).coalesce(1)
+    tasks = suffix_dedup._recut(runs, 60, 55).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == 8
+
+
 def test_empty_tables(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
 
