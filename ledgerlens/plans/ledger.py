@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import KEPT, OUTCOMES, with_outcome
-from ledgerlens.session import rows_per_task, small_table
+from ledgerlens.session import scans_split_into, small_table, task_count
 from ledgerlens.sources.outputs import OutputFolder
 from ledgerlens.sources.versions import VersionedTable
 
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 
-_TASKS_PER_BUCKET = 16
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
+_MIN_BUCKETS = 8
 
 
 def audit_cleaning(lines: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -37,15 +36,17 @@ def ledger_table(outputs: OutputFolder) -> VersionedTable:
 def store_ledger(lines: DataFrame, outputs: OutputFolder) -> VersionedTable:
     """Store ``lines`` as the ledger, unless one is stored already.
 
-    A large ledger is shuffled into buckets this once, rather than again with every merge.
+    A large ledger is shuffled into buckets this once, rather than again with every merge. A task
+    sorts a whole bucket, now and in every merge, so a bucket holds no more than a task's rows.
     """
     ledger = ledger_table(outputs)
     if ledger.latest_version() is not None:
         return ledger
-    n_buckets = lines.count() // (_TASKS_PER_BUCKET * rows_per_task(outputs.spark))
-    if n_buckets >= _MIN_BUCKETS:
-        ledger.use_buckets(min(n_buckets, _MAX_BUCKETS))
-    ledger.replace(0, as_loaded(lines))
+    n_tasks = task_count(outputs.spark, lines.count())
+    if n_tasks >= _MIN_BUCKETS:
+        ledger.use_buckets(n_tasks)
+    with scans_split_into(outputs.spark, n_tasks):
+        ledger.replace(0, as_loaded(lines))
     return ledger
 
 
