@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.segments import SEGMENT, attach_labels
 from ledgerlens.operators.sequences import purchases
+from ledgerlens.session import task_count
 
 _PAIR = ["scheme_a", "scheme_b"]
+_MIN_TASK_LINES = 50_000
 
 
 def buying_habits(lines: DataFrame) -> DataFrame:
     """Per customer: ``habit``, the share of lines that rebuy a SKU, and ``variety``, their SKUs.
 
-    A line is a rebuy unless it is from the first time at which the customer bought that SKU. Every
-    step aggregates before it shuffles, so no task gathers a large customer's lines.
+    A line is a rebuy unless it is from the first time at which the customer bought that SKU. The
+    first two steps have nearly a group per line, so their tasks are sized by the number of lines.
+    Neither is keyed by the customer alone, so no task gathers a large customer's lines.
     """
+    n_tasks = task_count(lines.sparkSession, lines.count(), _MIN_TASK_LINES)
     return (
         purchases(lines)
+        .repartition(n_tasks, "customerid", "sku", "invoice_ts")
         .groupBy("customerid", "sku", "invoice_ts")
         .agg(F.count("*").alias("n"))
+        .repartition(n_tasks, "customerid", "sku")
         .groupBy("customerid", "sku")
         .agg(F.sum("n").alias("n_lines"), F.min_by("n", "invoice_ts").alias("n_first"))
         .groupBy("customerid")
